@@ -1,9 +1,7 @@
 """Building, cleaning and testing the text columns that identify journals and accounts."""
 
-import operator
 import string
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +15,12 @@ def journal_id(unit: Column | str, document: Column | str, year: Column | str) -
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" and ".join(f"{name} is not null" for name in columns))
+
+
+def renamed(sources: Iterable[str], names: Iterable[str]) -> list[Column]:
+    """Columns or SQL expressions under other names, position by position."""
+    return [F.expr(f"{source} as {name}") for source, name in zip(sources, names, strict=True)]
 
 
 def is_blank(text: str) -> Column:

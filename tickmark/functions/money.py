@@ -5,76 +5,76 @@ would be reported on one run and not on the next. Here every amount is first rou
 decimals, halves away from zero, and then added exactly.
 
 Summing Spark decimals would do that too, but halves the speed of a scan. Instead an amount is split
-into whole units and millionths, the two are added as 64-bit integers, and a decimal is formed once
-per group. That holds totals up to 9.2e18 over trillions of rows; beyond it Spark raises an overflow
-error.
+into whole units and millionths, the two are added as 64-bit integers, and they are put together
+once per group. That holds totals up to 9.2e18 over trillions of rows; beyond it Spark raises an
+overflow error.
+
+Amounts are passed as SQL text, which is usually just a column name.
 """
 
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(28, 6)
+MONEY = "decimal(28,6)"
 
 # The two audit thresholds: the least amount that rounds to a cent, and the most that is noise.
 HALF_CENT = Decimal("0.005")
 EPSILON = 0.00001
 
-_MILLIONTH = Decimal("0.000001")
-_INFINITY = float("inf")
-
-# Below this magnitude a double lies within an eighth of a millionth of the decimal it stands for.
-_FINELY_SPACED = 1e9
-
 
-def is_finite(amount: Column | str) -> Column:
+def is_finite(amount: str) -> Column:
     """False for NaN and infinities, null for null."""
-    return F.abs(amount) < _INFINITY
+    return F.expr(_is_finite(amount))
 
 
-def finite_or_zero(amount: Column | str) -> Column:
-    """The amount, with null, NaN and infinities replaced by 0."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(is_finite(amount), amount).otherwise(0.0)
+def exact(amount: str) -> Column:
+    """One amount as a decimal of six places; null, NaN and infinities give 0."""
+    return F.expr(_as_decimal(*_split(amount)))
 
 
-def without_nan(amount: Column | str) -> Column:
-    """The amount, with NaN replaced by null so that sums skip it."""
-    return F.nanvl(amount, F.lit(None).cast("double"))
+def rounded(amount: str) -> Column:
+    """`exact` as the nearest double, for comparing and hashing amounts without adding them."""
+    return F.expr(_as_double(*_split(amount)))
 
 
-def exact(amount: Column | str) -> Column:
-    """One amount as a decimal of six places; null, NaN and infinities give 0."""
-    return _to_decimal(*_split(amount))
+def exact_sum(amount: str, times: str = "1") -> Column:
+    """Aggregate: the exact decimal sum. Null, NaN and infinite amounts count as 0.
+
+    `times` is a whole number by which each rounded amount is multiplied.
+    """
+    return F.expr(_as_decimal(*_sums(amount, times)))
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact decimal sum. Null, NaN and infinite amounts count as 0."""
-    units, millionths = _split(amount)
-    return F.coalesce(_to_decimal(F.sum(units), F.sum(millionths)), F.lit(0))
+def finite_sum(amount: str) -> Column:
+    """Aggregate: `exact_sum` as the nearest double."""
+    return F.expr(_as_double(*_sums(amount)))
 
 
-def non_finite_sum(amount: Column | str) -> Column:
+def non_finite_sum(amount: str) -> Column:
     """Aggregate: what `exact_sum` leaves out, which is NaN, an infinity or 0."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(F.when(~is_finite(amount), amount).otherwise(0.0))
+    return F.expr(f"sum(if(not {_is_finite(amount)}, {amount}, 0D))")
 
 
-def propagating_sum(amount: Column | str) -> Column:
+def propagating_sum(amount: str) -> Column:
     """Aggregate: the exact sum as a double, turned NaN or infinite by any such amount."""
-    return exact_sum(amount).cast("double") + non_finite_sum(amount)
+    return finite_sum(amount) + non_finite_sum(amount)
+
+
+def debits(amount: str) -> str:
+    """The amount where it is positive, to pass to one of the sums."""
+    return f"greatest({amount}, 0D)"
 
 
-def debit_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of the positive amounts."""
-    return exact_sum(F.greatest(amount, F.lit(0.0)))
+def credits(amount: str) -> str:
+    """The amount where it is negative, to pass to one of the sums."""
+    return f"least({amount}, 0D)"
 
 
-def credit_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of the negative amounts, keeping the sign."""
-    return exact_sum(F.least(amount, F.lit(0.0)))
+def without_nan(amount: str) -> str:
+    """The amount with 0 for NaN, to pass to one of the sums."""
+    return f"nanvl({amount}, 0D)"
 
 
 def is_off(total: Column | str) -> Column:
@@ -87,20 +87,41 @@ def in_cents(total: Column | str) -> Column:
     return F.round(total, 2)
 
 
-def _split(amount: Column | str) -> tuple[Column, Column]:
+def as_doubles(*totals: str) -> list[Column]:
+    """Decimal columns as the doubles that reports show, under the same names."""
+    return [F.expr(f"double({name}) as {name}") for name in totals]
+
+
+def _is_finite(amount: str) -> str:
+    return f"(abs({amount}) < double('Infinity'))"
+
+
+def _split(amount: str) -> tuple[str, str]:
     """Whole units and millionths of an amount, both carrying its sign.
 
-    Floating point decides the rounding unless the amount is near a tie or too large to resolve a
-    millionth; only those rare rows pay for Spark's conversion through the amount's decimal text.
+    Below 1e9 a double lies within an eighth of a millionth of the decimal it stands for, so
+    floating point decides the rounding unless the amount is near a tie. Only the rare other rows
+    pay for Spark's conversion through the amount's decimal text.
     """
-    value = finite_or_zero(amount)
-    units = value.cast("long")
-    fraction = (value - units) * 1e6
-    nearest = F.rint(fraction)
-    clear = (F.abs(value) < _FINELY_SPACED) & (F.abs(fraction - nearest) < 0.25)
-    through_text = ((value.cast(MONEY) - units) * 1_000_000).cast("long")
-    return units, F.when(clear, nearest.cast("long")).otherwise(through_text)
+    value = f"if({_is_finite(amount)}, {amount}, 0D)"
+    units = f"bigint({value})"
+    fraction = f"(({value} - {units}) * 1e6)"
+    is_clear = f"abs({value}) < 1e9 and abs({fraction} - rint({fraction})) < 0.25D"
+    through_text = f"bigint((cast({value} as {MONEY}) - {units}) * 1000000)"
+    return units, f"if({is_clear}, bigint(rint({fraction})), {through_text})"
+
+
+def _sums(amount: str, times: str = "1") -> list[str]:
+    factor = "" if times == "1" else f" * ({times})"
+    return [f"coalesce(sum({part}{factor}), 0)" for part in _split(amount)]
+
+
+def _as_decimal(units: str, millionths: str) -> str:
+    return f"({units} + {millionths} * 0.000001BD)"
 
 
-def _to_decimal(units: Column, millionths: Column) -> Column:
-    return units + millionths * _MILLIONTH
+def _as_double(units: str, millionths: str) -> str:
+    """While the millionths of the whole fit a double's 53 bits, one division rounds correctly."""
+    fits = f"abs({units}) < 4e9 and abs({millionths}) < 4e15"
+    through_decimal = f"double({_as_decimal(units, millionths)})"
+    return f"if({fits}, ({units} * 1000000 + {millionths}) / 1e6, {through_decimal})"

@@ -1,21 +1,19 @@
 """Joins that stay fast when one side is the whole ledger and one key holds a third of it.
 
 Most reports sum the ledger per journal or account, pick some of those groups, and fetch their
-lines. The picked groups are written out and measured first, and the join is chosen from the
-measurements:
+lines. Spark would shuffle the whole ledger for that join before it learns how few groups were
+picked. So the picked groups are checkpointed and measured first:
 
-* groups that fit the session's broadcast threshold are broadcast, so no line is shuffled;
-* otherwise a Bloom filter of bounded size drops most unwanted lines before the shuffle,
+* groups that fit the session's broadcast threshold are broadcast, and no line is shuffled;
+* otherwise a hash screen of bounded size drops most unwanted lines before the shuffle,
 * and the lines of very large groups are salted over many tasks.
 """
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,12 +26,11 @@ from tickmark.sources import scratch
 HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 100_000
 
-# The Bloom filter is a table of at most this many 64-bit words. Past MAX_KEYS_PER_WORD it would let
-# nearly every row through, and is not built.
-MAX_FILTER_WORDS = 1 << 20
+# The screen is a table of at most this many 64-bit words, in which each key sets three bits.
+# Past MAX_KEYS_PER_WORD it would let half of all rows through, and is not built.
+MAX_SCREEN_WORDS = 1 << 20
 KEYS_PER_WORD = 6
 MAX_KEYS_PER_WORD = 32
-BITS_PER_KEY = 3
 
 # Rows of one key that meet in one task of a many-to-many join.
 BLOCK_ROWS = 1_000
@@ -41,9 +38,10 @@ BLOCK_ROWS = 1_000
 
 @dataclass(frozen=True)
 class Groups:
-    """A written table with one row per key, and its measurements.
+    """A checkpointed table of scalars with one row per key, and its measurements.
 
-    `size` names the column that tells how many rows of the other side carry the key.
+    `size` names the column that tells how many rows of the other side carry the key. Without it,
+    splitting a hot key is left to adaptive execution.
     """
 
     table: DataFrame
@@ -57,23 +55,19 @@ class Groups:
     @classmethod
     def of(cls, groups: DataFrame, keys: Sequence[str], size: str | None = None) -> "Groups":
         """Compute and measure the groups. Those with a null in their key can match nothing."""
-        sizes = F.col(size) if size else F.lit(1)
-        table, measured = scratch.materialize_measured(
+        table, measured = scratch.measured(
+            scratch.checkpoint,
             groups.where(all_present(keys)),
-            count=F.count(F.lit(1)),
-            size_in_bytes=F.sum(_row_bytes(groups)),
-            largest=F.max(sizes),
-            covered_rows=F.sum(sizes),
+            count="count(*)",
+            size_in_bytes=f"sum({_row_bytes(groups)})",
+            largest=f"max({size or 1})",
+            covered_rows=f"sum({size or 1})",
         )
         return cls(table, list(keys), size, **{name: n or 0 for name, n in measured.items()})
 
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size_in_bytes <= session.broadcast_limit(self.table.sparkSession)
-
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is among the groups."""
-        return self._join(self._candidates(rows), "left_semi")
+        return self._join(self._candidates(rows), "left_semi").select(rows.columns)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is among the groups, each with its group's columns."""
@@ -85,28 +79,31 @@ class Groups:
 
     def excluding(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not among the groups."""
-        if self.fits_broadcast or not self._can_filter:
+        if not self._needs_screen:
             return self._join(rows, "left_anti").select(rows.columns)
         screened = self._screened(rows)
-        untouched = screened.where(~F.col("_candidate")).select(rows.columns)
+        untouched = screened.where("not _candidate").select(rows.columns)
         candidates = screened.where("_candidate").select(rows.columns)
         return untouched.unionByName(self._join(candidates, "left_anti"))
 
     @property
-    def _can_filter(self) -> bool:
-        return self.count <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD
+    def _fits_broadcast(self) -> bool:
+        return self.size_in_bytes <= session.broadcast_limit(self.table.sparkSession)
+
+    @property
+    def _needs_screen(self) -> bool:
+        return not self._fits_broadcast and self.count <= MAX_SCREEN_WORDS * MAX_KEYS_PER_WORD
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
-        if self.fits_broadcast or not self._can_filter:
+        if not self._needs_screen:
             return rows.where(all_present(self.keys))
         return self._screened(rows).where("_candidate").select(rows.columns)
 
     def _screened(self, rows: DataFrame) -> DataFrame:
         """Add `_candidate`, which is false only for rows that cannot match."""
-        word_count = min(MAX_FILTER_WORDS, self.count // KEYS_PER_WORD + 1)
-        digest = F.col("_digest")
-        word = F.shiftrightunsigned(digest, 32) % word_count
-        bits = reduce(Column.bitwiseOR, [_one_bit(digest, n) for n in range(BITS_PER_KEY)])
+        word_count = min(MAX_SCREEN_WORDS, self.count // KEYS_PER_WORD + 1)
+        word = F.expr(f"(_digest >>> 32) % {word_count}")
+        bits = F.expr(" | ".join(f"(1L << int((_digest >> {at}) & 63))" for at in (0, 6, 12)))
         words = (
             self.table.select(F.xxhash64(*self.keys).alias("_digest"))
             .groupBy(word.alias("_word"))
@@ -120,27 +117,27 @@ class Groups:
         )
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.fits_broadcast:
+        if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        table, keys, ways = self.table, self.keys, F.lit(1)
         rows_per_task = max(HOT_GROUP_ROWS, math.ceil(self.covered_rows / MAX_HOT_GROUPS))
-        salted = rows
+        ways = F.expr(f"greatest(ceil({self.size or 1} / {rows_per_task}), 1)")
         if self.largest > rows_per_task:
-            ways = F.greatest(F.ceil(F.col(self.size) / rows_per_task), F.lit(1))
-            hot = table.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
-            salted = rows.join(F.broadcast(hot), keys, "left")
+            hot = self.table.select(*self.keys, ways.alias("_ways")).where("_ways > 1")
+            marked = rows.join(F.broadcast(hot), self.keys, "left")
         else:
-            salted = rows.withColumn("_ways", F.lit(None).cast("long"))
+            marked = rows.withColumn("_ways", F.lit(None).cast("long"))
         # Null keys match nothing, but would all meet in one task. The partition id tells exact
         # copies apart and, unlike a random number, is the same when a task is run again.
         scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
         salt = (
             F.when(F.col("_ways").isNotNull(), F.pmod(scatter, "_ways"))
-            .when(all_present(keys), 0)
+            .when(all_present(self.keys), 0)
             .otherwise(scatter)
         )
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
-        joined = salted.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        joined = marked.withColumn("_salt", salt).join(
+            copies.hint("merge"), [*self.keys, "_salt"], how
+        )
         return joined.drop("_salt", "_ways")
 
 
@@ -150,15 +147,14 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     Both sides carry `left_rows` and `right_rows`, the key's number of rows on either. A large key
     is cut into a grid of blocks, each joined by its own task, so the work spreads like the output.
     """
-    blocks = {
-        side: F.greatest(F.ceil(F.col(f"{side}_rows") / BLOCK_ROWS), F.lit(1))
-        for side in ("left", "right")
-    }
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (
+            F.expr(f"greatest(ceil({side}_rows / {BLOCK_ROWS}), 1)") for side in (own, other)
+        )
         return (
-            rows.withColumn(f"_{own}_block", F.pmod(F.xxhash64(*rows.columns), blocks[own]))
-            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            rows.withColumn(f"_{own}_block", F.pmod(F.xxhash64(*rows.columns), own_blocks))
+            .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("left_rows", "right_rows")
         )
 
@@ -167,13 +163,8 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return pairs.drop(*grid)
 
 
-def _one_bit(digest: Column, number: int) -> Column:
-    position = F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> str:
     """The size of a row of scalars in memory, which compressed files understate many times over."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    return reduce(operator.add, lengths, F.lit(16 * len(rows.columns)))
+    lengths = [f"coalesce(octet_length({name}), 0)" for name in texts]
+    return " + ".join([str(16 * len(rows.columns)), *lengths])

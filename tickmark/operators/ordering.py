@@ -74,7 +74,7 @@ def _running(
     samples the boundaries anew each time it runs a plan.
     """
     ranged = sort_rows(rows, [*groups, *order])
-    sliced = scratch.materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = scratch.checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_group", F.struct(F.lit(0), *groups))
 
     def over_earlier(column: Column, within: Sequence[str], along: Sequence[str]) -> Column:

@@ -1,6 +1,6 @@
-"""The unbalanced-journal report: every line of the journals whose debits and credits don't cancel."""
+"""The unbalanced-journal report: all lines of the journals whose debits and credits don't cancel."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +43,7 @@ HALF_EVEN = BalanceRule(
 
 # The cents rule with NaN and infinite amounts left out.
 FINITE_CENTS = BalanceRule(
-    keeps=lambda amount: (amount != 0) & money.is_finite(amount), flags=money.is_off
+    keeps=lambda amount: (amount != 0) & (F.abs(amount) < float("inf")), flags=money.is_off
 )
 
 # Any total but zero, for ledgers whose amounts are decimals.
@@ -57,21 +57,19 @@ def kept_lines(ledger: DataFrame, rule: BalanceRule = CENTS) -> DataFrame:
 
 def journal_totals(ledger: DataFrame) -> DataFrame:
     """Per journal id, null included: its non-zero lines, their total, and its size in cents."""
-    exact, non_finite = money.exact_sum(AMOUNT), money.non_finite_sum(AMOUNT)
+    in_cents = money.in_cents(money.exact_sum(AMOUNT)).cast("double")
     return (
         kept_lines(ledger)
         .groupBy(JOURNAL)
         .agg(
             F.count("*").alias("line_count"),
-            (exact.cast("double") + non_finite).alias("total"),
-            F.abs(money.in_cents(exact).cast("double") + non_finite).alias("magnitude"),
+            money.propagating_sum(AMOUNT).alias("total"),
+            F.abs(in_cents + money.non_finite_sum(AMOUNT)).alias("magnitude"),
         )
     )
 
 
-def judged_journals(
-    ledger: DataFrame, rule: BalanceRule = CENTS, within: Sequence[str] = ()
-) -> DataFrame:
+def judged_journals(ledger: DataFrame, rule: BalanceRule = CENTS, *within: str) -> DataFrame:
     """Per journal: `line_count`, `total` and whether the rule finds it `unbalanced`.
 
     Lines without a journal id belong to no journal. With `within`, a journal is judged separately
@@ -86,25 +84,20 @@ def judged_journals(
     )
 
 
-def unbalanced_journals(
-    ledger: DataFrame, rule: BalanceRule = CENTS, within: Sequence[str] = ()
-) -> DataFrame:
+def unbalanced_journals(ledger: DataFrame, rule: BalanceRule = CENTS, *within: str) -> DataFrame:
     """The journals that the rule flags, with their `line_count` and `total`."""
-    return judged_journals(ledger, rule, within).where("unbalanced").drop("unbalanced")
+    return judged_journals(ledger, rule, *within).where("unbalanced").drop("unbalanced")
 
 
-def unbalanced_lines(
-    ledger: DataFrame, rule: BalanceRule = CENTS, within: Sequence[str] = ()
-) -> DataFrame:
+def unbalanced_lines(ledger: DataFrame, rule: BalanceRule = CENTS, *within: str) -> DataFrame:
     """The lines of the journals that the rule flags, in no particular order.
 
     The ledger is read twice, first only ids and amounts. That costs far less than a window, which
     would shuffle every line and put the largest journal into one task.
     """
-    journals = unbalanced_journals(ledger, rule, within).drop("total")
+    journals = unbalanced_journals(ledger, rule, *within).drop("total")
     lines = kept_lines(ledger, rule).select(*REPORT_COLUMNS, *within)
-    flagged = Groups.of(journals, [JOURNAL, *within], "line_count")
-    return flagged.matching(lines).select(lines.columns)
+    return Groups.of(journals, [JOURNAL, *within], "line_count").matching(lines)
 
 
 def _total(ledger: DataFrame, rule: BalanceRule) -> Column:

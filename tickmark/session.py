@@ -1,14 +1,78 @@
 """Creating a Spark session for the jobs, and reading and changing its settings."""
 
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tickmark.sources import folders
+
+T = TypeVar("T")
+
+# Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
+DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
+# Stored input per shuffle partition. Ledgers compress about tenfold.
+INPUT_BYTES_PER_PARTITION = 16 << 20
+MAX_PARTITIONS = 200_000
+
+
+def create(name: str) -> SparkSession:
+    """Get a session with `DEFAULTS`. Master and resources are left to spark-submit."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    for key, value in DEFAULTS.items():
+        set_default(spark, key, value)
+    return spark
+
+
+def set_default(spark: SparkSession, key: str, value: str) -> None:
+    """Change a setting unless it was given explicitly."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
+def partitions_for(spark: SparkSession, inputs: Sequence[str]) -> int:
+    """A number of shuffle partitions that suits the size of the inputs and occupies every core."""
+    size = sum(folders.size_in_bytes(spark, path) for path in inputs)
+    by_size = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
     text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run Spark actions at the same time. Returns or raises only after all of them have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,47 +1,58 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
-
-A written table outlives any executor, cuts the lineage of iterative jobs, and gives the planner a
-true size where it would otherwise guess. Each one gets a new folder, which is removed when the
-application ends.
-"""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickmark.sources import folders
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty folder that every executor can reach."""
+    """Create an empty folder that every executor can reach. It goes when the application ends."""
     folder = folders.child(_shared_root(spark), f"tickmark-{purpose}-{uuid.uuid4().hex}")
     folders.create_temporary(spark, folder)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return a reader of them."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for a result that several later steps read."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def table(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet and return a reader of them.
+
+    A checkpoint inherits the planner's size estimate, which grows without limit in a loop of joins.
+    A table starts again from its true size, and is smaller and prunes columns as well.
+    """
     spark = rows.sparkSession
     path = folders.child(new_folder(spark, "step"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also returning aggregates that are taken during the same pass."""
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows by `checkpoint` or `table`, taking SQL aggregates of them in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    named = [F.expr(f"{measure} as {name}") for name, measure in measures.items()]
+    return store(rows.observe(observation, *named)), observation.get
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickmark-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="tickmark-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
