@@ -1,9 +1,12 @@
 """Dates and years, which the ledger stores as unchecked text."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+_MICROSECONDS_PER_DAY = 24 * _MICROSECONDS_PER_HOUR
 
 
 def valid_date(text: str) -> Column:
@@ -31,4 +34,19 @@ def year_text(number: Column) -> Column:
 
 def utc_date(instant: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / _MICROSECONDS_PER_DAY))
+    days = _start_of_period(instant, _MICROSECONDS_PER_DAY) / _MICROSECONDS_PER_DAY
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def utc_hour(instant: str) -> Column:
+    """The start of a timestamp's UTC clock hour, whatever the session's time zone."""
+    return F.timestamp_micros(_start_of_period(instant, _MICROSECONDS_PER_HOUR))
+
+
+def is_within(earlier: str, later: str, span: timedelta) -> Column:
+    """Whether at most `span` passes between two timestamps, untouched by daylight saving."""
+    return F.unix_micros(later) - F.unix_micros(earlier) <= span // timedelta(microseconds=1)
+
+
+def _start_of_period(instant: str, microseconds: int) -> Column:
+    return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), microseconds)

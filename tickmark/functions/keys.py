@@ -36,3 +36,8 @@ def cleaned(text: str) -> Column:
     """
     capitals = F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
     return F.nullif(capitals, F.lit(""))
+
+
+def null_as_value(text: str) -> Column:
+    """A stand-in for the text that is never null, so that in joins and hashes null equals null."""
+    return F.expr(f"coalesce('=' || {text}, '')")

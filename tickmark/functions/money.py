@@ -29,14 +29,22 @@ def is_finite(amount: str) -> Column:
     return F.expr(_is_finite(amount))
 
 
+def is_unusable(amount: str) -> Column:
+    """Whether the amount is null, NaN or infinite."""
+    return F.expr(f"{_is_finite(amount)} is not true")
+
+
 def exact(amount: str) -> Column:
     """One amount as a decimal of six places; null, NaN and infinities give 0."""
-    return F.expr(_as_decimal(*_split(amount)))
+    return F.expr(f"coalesce({_as_decimal(*_split(amount))}, 0)")
 
 
 def rounded(amount: str) -> Column:
     """`exact` as the nearest double, for comparing and hashing amounts without adding them."""
-    return F.expr(_as_double(*_split(amount)))
+    return F.expr(
+        f"case when {_rounds_clearly(amount)} then rint({amount} * 1e6) / 1e6"
+        f" when {_is_finite(amount)} then double(cast({amount} as {MONEY})) else 0D end"
+    )
 
 
 def exact_sum(amount: str, times: str = "1") -> Column:
@@ -47,9 +55,9 @@ def exact_sum(amount: str, times: str = "1") -> Column:
     return F.expr(_as_decimal(*_sums(amount, times)))
 
 
-def finite_sum(amount: str) -> Column:
+def finite_sum(amount: str, times: str = "1") -> Column:
     """Aggregate: `exact_sum` as the nearest double."""
-    return F.expr(_as_double(*_sums(amount)))
+    return F.expr(_as_double(*_sums(amount, times)))
 
 
 def non_finite_sum(amount: str) -> Column:
@@ -96,24 +104,31 @@ def _is_finite(amount: str) -> str:
     return f"(abs({amount}) < double('Infinity'))"
 
 
-def _split(amount: str) -> tuple[str, str]:
-    """Whole units and millionths of an amount, both carrying its sign.
+def _rounds_clearly(amount: str) -> str:
+    """Whether floating point can be trusted to round the amount to millionths.
 
-    Below 1e9 a double lies within an eighth of a millionth of the decimal it stands for, so
-    floating point decides the rounding unless the amount is near a tie. Only the rare other rows
-    pay for Spark's conversion through the amount's decimal text.
+    Below 1e9 a double lies within an eighth of a millionth of the decimal it stands for, so it can
+    unless the amount is near a tie. Only the rare other rows pay for Spark's conversion through the
+    amount's decimal text.
     """
-    value = f"if({_is_finite(amount)}, {amount}, 0D)"
-    units = f"bigint({value})"
-    fraction = f"(({value} - {units}) * 1e6)"
-    is_clear = f"abs({value}) < 1e9 and abs({fraction} - rint({fraction})) < 0.25D"
-    through_text = f"bigint((cast({value} as {MONEY}) - {units}) * 1000000)"
-    return units, f"if({is_clear}, bigint(rint({fraction})), {through_text})"
+    return f"abs({amount}) < 1e9 and abs({amount} * 1e6 - rint({amount} * 1e6)) < 0.25D"
 
 
-def _sums(amount: str, times: str = "1") -> list[str]:
+def _split(amount: str) -> tuple[str, str]:
+    """Whole units and millionths of a finite amount, both carrying its sign; else two nulls."""
+    units = f"bigint({amount})"
+    in_binary = f"bigint(rint({amount} * 1e6)) - {units} * 1000000L"
+    through_text = f"bigint((cast({amount} as {MONEY}) - {units}) * 1000000)"
+    return (
+        f"if({_is_finite(amount)}, {units}, null)",
+        f"case when {_rounds_clearly(amount)} then {in_binary}"
+        f" when {_is_finite(amount)} then {through_text} end",
+    )
+
+
+def _sums(amount: str, times: str) -> list[str]:
     factor = "" if times == "1" else f" * ({times})"
-    return [f"coalesce(sum({part}{factor}), 0)" for part in _split(amount)]
+    return [f"coalesce(sum({part}{factor}), 0L)" for part in _split(amount)]
 
 
 def _as_decimal(units: str, millionths: str) -> str:
@@ -124,4 +139,4 @@ def _as_double(units: str, millionths: str) -> str:
     """While the millionths of the whole fit a double's 53 bits, one division rounds correctly."""
     fits = f"abs({units}) < 4e9 and abs({millionths}) < 4e15"
     through_decimal = f"double({_as_decimal(units, millionths)})"
-    return f"if({fits}, ({units} * 1000000 + {millionths}) / 1e6, {through_decimal})"
+    return f"if({fits}, ({units} * 1000000L + {millionths}) / 1e6, {through_decimal})"

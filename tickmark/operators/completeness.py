@@ -1,7 +1,7 @@
 """The completeness report: does opening balance plus ledger activity give the ending balance?
 
-Both tables are summed per account before they meet, so the join sees one row per key however many
-lines an account has.
+The rows of both tables are put in one stream and summed per account. That gives what an outer join
+of two summaries would, with one shuffle of partial sums, however many lines an account has.
 """
 
 from dataclasses import dataclass, replace
@@ -15,6 +15,8 @@ from tickmark.functions.keys import all_present, renamed
 from tickmark.sources.schemas import ACCOUNT_KEY, AMOUNT, BALANCE_KEY, ENDING, LEDGER_KEY, OPENING
 
 FIGURES = ["opening_balance", "activity", "ending_balance"]
+DIFFERENCE = "opening_balance + activity - ending_balance"
+REPORT_FIGURES = [*FIGURES, "difference"]
 REPORT_ORDER = ACCOUNT_KEY
 
 
@@ -45,14 +47,14 @@ BALANCE_ACCOUNTS = Reconciliation(ledger_only="omitted", missing="blank")
 
 
 def ledger_by_account(ledger: DataFrame) -> DataFrame:
-    """Per account, null being a value: `line_count`, and `activity` unless no line has an amount."""
+    """Per account, null being a value: `line_count`, and `activity` if any line has an amount."""
     return ledger.groupBy(*renamed(LEDGER_KEY, ACCOUNT_KEY)).agg(
         F.count("*").alias("line_count"), _sum_or_null(AMOUNT).alias("activity")
     )
 
 
 def balance_by_account(balance: DataFrame) -> DataFrame:
-    """Per account, null being a value: `row_count`, and each balance unless no row has one."""
+    """Per account, null being a value: `row_count`, and each balance if any row has one."""
     return balance.groupBy(*renamed(BALANCE_KEY, ACCOUNT_KEY)).agg(
         F.count("*").alias("row_count"),
         _sum_or_null(OPENING).alias("opening_balance"),
@@ -60,49 +62,71 @@ def balance_by_account(balance: DataFrame) -> DataFrame:
     )
 
 
+def entries(ledger: DataFrame, balance: DataFrame, *carried: str) -> DataFrame:
+    """The rows of both tables under the report's column names, told apart by `is_line`.
+
+    `carried` names further ledger columns to keep. What a row's table lacks is null.
+    """
+    posted = renamed([*LEDGER_KEY, AMOUNT, "true"], [*ACCOUNT_KEY, "activity", "is_line"])
+    stated = renamed(
+        [*BALANCE_KEY, OPENING, ENDING, "false"],
+        [*ACCOUNT_KEY, "opening_balance", "ending_balance", "is_line"],
+    )
+    return ledger.select(*posted, *carried).unionByName(
+        balance.select(stated), allowMissingColumns=True
+    )
+
+
 def reconcile(ledger: DataFrame, balance: DataFrame, how: Reconciliation = COALESCED) -> DataFrame:
     """Every account, reconciled or not, with its three figures and their `difference`."""
-    posted = _summed(ledger, LEDGER_KEY, {"activity": AMOUNT}, how)
-    stated = _summed(balance, BALANCE_KEY, {"opening_balance": OPENING, "ending_balance": ENDING}, how)
-    key_pairs = list(zip(BALANCE_KEY, LEDGER_KEY))
-    accounts = stated.join(
-        posted,
-        F.expr(" and ".join(f"{ours} = {theirs}" for ours, theirs in key_pairs)),
-        "left" if how.ledger_only == "omitted" else "full",
+    return as_report(reconciled_accounts(ledger, balance, how), how)
+
+
+def reconciled_accounts(ledger: DataFrame, balance: DataFrame, how: Reconciliation) -> DataFrame:
+    """The accounts of either table, all with their keys, and whether each `has_balance` rows."""
+    rows = entries(ledger, balance)
+    is_whole = all_present(ACCOUNT_KEY)
+    if not how.null_keys:
+        rows = rows.where(is_whole)
+    # A key with a null in it is summed apart for each table, so that it matches nothing.
+    summed = rows.groupBy(*ACCOUNT_KEY, is_whole | F.col("is_line")).agg(
+        F.expr("bool_or(is_line) as has_lines"),
+        F.expr("bool_or(not is_line) as has_balance"),
+        *[part for figure in FIGURES for part in _sum_in_parts(figure, how)],
     )
 
-    def difference(suffix: str) -> str:
-        terms = [name + suffix for name in FIGURES]
-        if how.missing != "unknown":
-            terms = [f"coalesce({term}, 0)" for term in terms]
-        return "double({} + {} - {})".format(*terms)
-
-    shown = [f"double({name}) + {name}_non_finite" for name in FIGURES]
-    if how.missing == "zero":
-        shown = [f"coalesce({figure}, 0D)" for figure in shown]
-    keys = BALANCE_KEY
-    if how.ledger_only == "keyed":
-        keys = [f"coalesce({ours}, {theirs})" for ours, theirs in key_pairs]
-    return accounts.select(
-        *renamed(keys, ACCOUNT_KEY),
-        *renamed(shown, FIGURES),
-        F.expr(f"{difference('')} + {difference('_non_finite')} as difference"),
+    shown = {name: f"double({name}) + {name}_rest" for name in FIGURES}
+    shown["difference"] = "double({} + {} - {})".format(*FIGURES) + (
+        " + ({}_rest + {}_rest - {}_rest)".format(*FIGURES)
     )
-
-
-def _summed(rows: DataFrame, key: list[str], amounts: dict[str, str], how: Reconciliation) -> DataFrame:
-    """Per key and figure: the exact sum of the finite amounts, and apart from it the rest."""
-    sums = []
-    for name, column in amounts.items():
-        amount = money.without_nan(column) if how.nan == "skipped" else column
-        exact, non_finite = money.exact_sum(amount), money.non_finite_sum(amount)
-        if how.in_cents:
-            exact = money.in_cents(exact)
-        if how.nan == "zeroes":
-            exact, non_finite = (F.when(~F.isnan(non_finite), part) for part in (exact, non_finite))
-        sums += [exact.alias(name), non_finite.alias(f"{name}_non_finite")]
-    keyed = rows if how.null_keys else rows.where(all_present(key))
-    return keyed.groupBy(*key).agg(*sums)
+    known_if = dict.fromkeys(shown, "true")
+    if how.missing != "zero":
+        known_if.update(zip(FIGURES, ["has_balance", "has_lines", "has_balance"]))
+    if how.missing == "unknown":
+        known_if["difference"] = "has_balance and has_lines"
+    figures = [f"if({known_if[name]}, {shown[name]}, null) as {name}" for name in shown]
+    return summed.selectExpr(*ACCOUNT_KEY, *figures, "has_balance")
+
+
+def as_report(accounts: DataFrame, how: Reconciliation) -> DataFrame:
+    """Give `reconciled_accounts` the report's columns, treating ledger-only ones as `how` says."""
+    if how.ledger_only == "omitted":
+        accounts = accounts.where("has_balance")
+    keys = ACCOUNT_KEY
+    if how.ledger_only == "unkeyed":
+        keys = [f"if(has_balance, {name}, null) as {name}" for name in ACCOUNT_KEY]
+    return accounts.selectExpr(*keys, *REPORT_FIGURES)
+
+
+def _sum_in_parts(figure: str, how: Reconciliation) -> list[Column]:
+    """The exact sum of a figure's finite amounts, and as `<figure>_rest` that of the others."""
+    exact = money.exact_sum(figure)
+    rest = money.non_finite_sum(money.without_nan(figure) if how.nan == "skipped" else figure)
+    if how.in_cents:
+        exact = money.in_cents(exact)
+    if how.nan == "zeroes":
+        exact, rest = [F.when(F.isnan(rest), 0).otherwise(part) for part in (exact, rest)]
+    return [exact.alias(figure), rest.alias(f"{figure}_rest")]
 
 
 def _sum_or_null(amount: str) -> Column:

@@ -4,7 +4,7 @@ Most reports sum the ledger per journal or account, pick some of those groups, a
 lines. Spark would shuffle the whole ledger for that join before it learns how few groups were
 picked. So the picked groups are checkpointed and measured first:
 
-* groups that fit the session's broadcast threshold are broadcast, and no line is shuffled;
+* groups that fit the broadcast limit are broadcast, and no line is shuffled;
 * otherwise a hash screen of bounded size drops most unwanted lines before the shuffle,
 * and the lines of very large groups are salted over many tasks.
 """
@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tickmark import session
 from tickmark.functions.keys import all_present
@@ -38,7 +37,7 @@ BLOCK_ROWS = 1_000
 
 @dataclass(frozen=True)
 class Groups:
-    """A checkpointed table of scalars with one row per key, and its measurements.
+    """A checkpointed table with one row per key, and its measurements.
 
     `size` names the column that tells how many rows of the other side carry the key. Without it,
     splitting a hot key is left to adaptive execution.
@@ -67,11 +66,15 @@ class Groups:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is among the groups."""
-        return self._join(self._candidates(rows), "left_semi").select(rows.columns)
+        return self._join(self._narrowed(rows), "left_semi").select(rows.columns)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The `matching` rows, and as few others as can be had without a shuffle."""
+        return self.matching(rows) if self._fits_broadcast else self._narrowed(rows)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is among the groups, each with its group's columns."""
-        return self._join(self._candidates(rows), "inner")
+        return self._join(self._narrowed(rows), "inner")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """All rows, each with its group's columns or nulls. Meant for when most rows match."""
@@ -79,6 +82,8 @@ class Groups:
 
     def excluding(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not among the groups."""
+        if self.count == 0:
+            return rows
         if not self._needs_screen:
             return self._join(rows, "left_anti").select(rows.columns)
         screened = self._screened(rows)
@@ -94,7 +99,7 @@ class Groups:
     def _needs_screen(self) -> bool:
         return not self._fits_broadcast and self.count <= MAX_SCREEN_WORDS * MAX_KEYS_PER_WORD
 
-    def _candidates(self, rows: DataFrame) -> DataFrame:
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
         if not self._needs_screen:
             return rows.where(all_present(self.keys))
         return self._screened(rows).where("_candidate").select(rows.columns)
@@ -136,17 +141,25 @@ class Groups:
         )
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         joined = marked.withColumn("_salt", salt).join(
-            copies.hint("merge"), [*self.keys, "_salt"], how
+            copies.hint(self._shuffled_strategy), [*self.keys, "_salt"], how
         )
         return joined.drop("_salt", "_ways")
 
+    @property
+    def _shuffled_strategy(self) -> str:
+        """A hash join spares sorting the lines, but cannot spill, so each share must be small."""
+        share = self.size_in_bytes / session.shuffle_partitions(self.table.sparkSession)
+        return "shuffle_hash" if share <= session.BROADCAST_BYTES else "merge"
+
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     Both sides carry `left_rows` and `right_rows`, the key's number of rows on either. A large key
     is cut into a grid of blocks, each joined by its own task, so the work spreads like the output.
+    The number of partitions is fixed, as adaptive execution would merge blocks that look small.
     """
+    cell = [*keys, "_left_block", "_right_block"]
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_blocks, other_blocks = (
@@ -156,15 +169,19 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
             rows.withColumn(f"_{own}_block", F.pmod(F.xxhash64(*rows.columns), own_blocks))
             .withColumn(f"_{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
             .drop("left_rows", "right_rows")
+            .repartition(session.shuffle_partitions(rows.sparkSession), *cell)
         )
 
-    grid = ["_left_block", "_right_block"]
-    pairs = placed(left, "left", "right").join(placed(right, "right", "left"), [*keys, *grid])
-    return pairs.drop(*grid)
+    pairs = placed(left, "left", "right").join(placed(right, "right", "left").hint("merge"), cell)
+    return pairs.drop("_left_block", "_right_block")
 
 
 def _row_bytes(rows: DataFrame) -> str:
-    """The size of a row of scalars in memory, which compressed files understate many times over."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lengths = [f"coalesce(octet_length({name}), 0)" for name in texts]
-    return " + ".join([str(16 * len(rows.columns)), *lengths])
+    """The size of a row in memory, which compressed files understate many times over."""
+    lengths = [str(16 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            lengths.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith(("array", "struct", "map")):
+            lengths.append(f"coalesce(2 * octet_length(to_json({name})), 0)")
+    return " + ".join(lengths)

@@ -1,4 +1,8 @@
-"""Sorting, and running figures along an order, without sending any group to a single task."""
+"""Sorting, and running figures along an order, without sending any group to a single task.
+
+A window would hand a whole group to one task. Here the rows are cut into successive slices of equal
+size, each slice runs its own window, and what the earlier slices add up to is carried in.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -9,15 +13,8 @@ from tickmark.sources import scratch
 
 
 def sort_rows(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Sort into partitions that cover successive ranges, ascending with nulls first.
-
-    Rows that tie are told apart by the partition they came from, so a key that repeats a billion
-    times runs over adjacent partitions instead of filling one.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    count = [partitions] if partitions else []
-    ranged = tagged.repartitionByRange(*count, *order, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*order)
+    """Sort into partitions that cover successive ranges, ascending with nulls first."""
+    return _in_ranges(rows, order, partitions).sortWithinPartitions(*order)
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,17 +26,16 @@ def with_sum_before(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of `value` over the rows of the group that come earlier, 0 for the first."""
-    running, within, carried = _running(rows, groups, order, value, F.sum)
-    total = F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
-    return running.select(*rows.columns, total.alias(name))
+    total = F.expr("coalesce(_within, 0) + coalesce(_carried, 0)")
+    return _running(rows, groups, order, value, F.sum).select(*rows.columns, total.alias(name))
 
 
 def with_max_before(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add the largest `value` among the rows of the group that come earlier, null for the first."""
-    running, within, carried = _running(rows, groups, order, value, F.max)
-    return running.select(*rows.columns, F.greatest(within, carried).alias(name))
+    largest = F.greatest("_within", "_carried")
+    return _running(rows, groups, order, value, F.max).select(*rows.columns, largest.alias(name))
 
 
 def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
@@ -50,44 +46,61 @@ def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[
     """
     member = F.struct(*order)
     return (
-        with_position(rows, [*groups, side], order)
+        with_position(rows.select(*groups, side, *order), [*groups, side], order)
         .groupBy(*groups, "position")
         .agg(
             F.max(F.when(F.col(side), member)).alias("plus"),
             F.max(F.when(~F.col(side), member)).alias("minus"),
         )
-        .where(F.col("plus").isNotNull() & F.col("minus").isNotNull())
+        .where("plus is not null and minus is not null")
         .drop("position")
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Partition into successive ranges of about equal size.
+
+    Rows that tie are told apart by the partition they came from, so a key that repeats a billion
+    times runs over adjacent partitions instead of filling one.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    count = [partitions] if partitions else []
+    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
+
+
 def _running(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],
     value: Column,
     aggregate: Callable[[Column], Column],
-) -> tuple[DataFrame, Column, Column]:
-    """Aggregate the earlier rows in two parts: those in the row's own slice, and those before it.
+) -> DataFrame:
+    """Aggregate the earlier rows in two parts: `_within` the row's slice, and `_carried` into it.
 
-    The rows are cut into successive ranges of equal size. The cut is written down, because Spark
-    samples the boundaries anew each time it runs a plan.
+    The cut is written down, because Spark samples the boundaries anew each time it runs a plan.
     """
-    ranged = sort_rows(rows, [*groups, *order])
-    sliced = scratch.checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(F.lit(0), *groups))
+    sliced, measured = scratch.measured(
+        scratch.checkpoint,
+        _in_ranges(rows, [*groups, *order]).withColumn("_slice", F.spark_partition_id()),
+        slices="coalesce(max(_slice), 0) + 1",
+    )
 
     def over_earlier(column: Column, within: Sequence[str], along: Sequence[str]) -> Column:
         window = Window.partitionBy(*within).orderBy(*along)
         return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    running = sliced.repartitionById(measured["slices"], "_slice").withColumn(
+        "_within", over_earlier(value, ["_slice", *groups], order)
+    )
+    if measured["slices"] == 1:
+        return running.withColumn("_carried", F.lit(None))
+
     # Only a slice's first group can have begun in an earlier slice: at most one row per slice.
+    group = F.struct(F.lit(0), *groups).alias("_group")
     carried = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(group, "_slice")
         .agg(aggregate(value).alias("_subtotal"))
         .withColumn("_carried", over_earlier(F.col("_subtotal"), ["_group"], ["_slice"]))
-        .where(F.col("_carried").isNotNull())
+        .where("_carried is not null")
     )
-    running = sliced.withColumn("_within", over_earlier(value, ["_slice", *groups], order))
-    joined = running.join(F.broadcast(carried), ["_group", "_slice"], "left")
-    return joined, F.col("_within"), F.col("_carried")
+    return running.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")

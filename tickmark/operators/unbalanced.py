@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tickmark.functions import money
+from tickmark.functions.keys import null_as_value
 from tickmark.operators.joins import Groups
 from tickmark.sources.schemas import ACCOUNT, AMOUNT, DATE, JOURNAL, LINE
 
@@ -95,9 +96,11 @@ def unbalanced_lines(ledger: DataFrame, rule: BalanceRule = CENTS, *within: str)
     The ledger is read twice, first only ids and amounts. That costs far less than a window, which
     would shuffle every line and put the largest journal into one task.
     """
-    journals = unbalanced_journals(ledger, rule, *within).drop("total")
-    lines = kept_lines(ledger, rule).select(*REPORT_COLUMNS, *within)
-    return Groups.of(journals, [JOURNAL, *within], "line_count").matching(lines)
+    scopes = {f"_{name}": null_as_value(name) for name in within}
+    scoped = ledger.select(*REPORT_COLUMNS, *within).withColumns(scopes)
+    journals = unbalanced_journals(scoped, rule, *scopes).drop("total")
+    flagged = Groups.of(journals, [JOURNAL, *scopes], "line_count")
+    return flagged.matching(kept_lines(scoped, rule)).drop(*scopes)
 
 
 def _total(ledger: DataFrame, rule: BalanceRule) -> Column:

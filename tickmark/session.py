@@ -5,73 +5,78 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tickmark.sources import folders
 
-T = TypeVar("T")
-
 # Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
 DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Ledgers compress about tenfold, so even a megabyte of Parquet is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
     "spark.sql.unionOutputPartitioning": "false",
 }
 
-# Stored input per shuffle partition. Ledgers compress about tenfold.
+# Stored input per shuffle partition.
 INPUT_BYTES_PER_PARTITION = 16 << 20
 MAX_PARTITIONS = 200_000
 
+# Spark's own threshold is low because it judges by estimates. This one is for measured sizes.
+BROADCAST_BYTES = 64 << 20
+
 
-def create(name: str) -> SparkSession:
-    """Get a session with `DEFAULTS`. Master and resources are left to spark-submit."""
+def create(name: str, inputs: Sequence[str] = ()) -> SparkSession:
+    """Get a session set up for the inputs. Master and resources are left to spark-submit."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in DEFAULTS.items():
-        set_default(spark, key, value)
+    set_defaults(spark, DEFAULTS | sized_for(spark, inputs))
     return spark
 
 
-def set_default(spark: SparkSession, key: str, value: str) -> None:
-    """Change a setting unless it was given explicitly."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def set_defaults(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    """Change the settings that were not given explicitly, and return their names."""
+    changed = [key for key in values if spark.conf.get(key, None) is None]
+    for key in changed:
+        spark.conf.set(key, values[key])
+    return changed
+
+
+@contextmanager
+def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the length of a `with` block."""
+    changed = set_defaults(spark, values)
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
 
 
-def partitions_for(spark: SparkSession, inputs: Sequence[str]) -> int:
-    """A number of shuffle partitions that suits the size of the inputs and occupies every core."""
+def sized_for(spark: SparkSession, inputs: Sequence[str]) -> dict[str, str]:
+    """The number of shuffle partitions that suits the inputs' size and occupies every core."""
     size = sum(folders.size_in_bytes(spark, path) for path in inputs)
     by_size = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
-    return max(by_size, spark.sparkContext.defaultParallelism)
+    partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast: the session's threshold if one was set. Negative for none."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if text is None:
+        return BROADCAST_BYTES
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower()).groups()
+    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions at the same time. Returns or raises only after all of them have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -17,12 +17,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    system, path = _resolve(spark, folder)
+    entries = system.listStatus(path) if system.exists(path) else []
+    return sorted(status.getPath().getName() for status in entries)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything lies at a path or matches a glob."""
     system, path = _resolve(spark, pattern)
     return len(system.globStatus(path) or []) > 0
 
 
+def is_file(spark: SparkSession, text: str) -> bool:
+    """Whether the path is that of a single file."""
+    system, path = _resolve(spark, text)
+    return system.isFile(path)
+
+
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The stored size of a file, a folder or everything that matches a glob."""
     system, path = _resolve(spark, pattern)
@@ -49,16 +62,16 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
-def require_apart(spark: SparkSession, targets: Iterable[str], inputs: Iterable[str]) -> None:
-    """Raise if writing a target would replace an input or put files inside one."""
-    sources = [found for pattern in inputs for found in matching(spark, pattern)]
-    for target in targets:
-        system, path = _resolve(spark, target)
-        written = child(system.makeQualified(path).toString(), "")
-        for source in sources:
+def target(spark: SparkSession, output: str, name: str, inputs: Iterable[str]) -> str:
+    """Where a job writes a dataset. Raises if that would replace an input or add files to one."""
+    system, path = _resolve(spark, child(output, name))
+    written = child(system.makeQualified(path).toString(), "")
+    for pattern in inputs:
+        for source in matching(spark, pattern):
             read = child(source, "")
             if read.startswith(written) or written.startswith(read):
-                raise ValueError(f"the output {target} overlaps the input {source}")
+                raise ValueError(f"the output {written} overlaps the input {source}")
+    return child(output, name)
 
 
 def _resolve(spark: SparkSession, text: str) -> tuple[Any, Any]:

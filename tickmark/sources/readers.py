@@ -1,21 +1,30 @@
 """Parquet readers. A path may be a file, a folder or a glob, on any file system Spark knows."""
 
-from dataclasses import dataclass
-
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickmark.sources import folders, schemas
+from tickmark.sources import schemas
 
 
 def read_as_found(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with whatever columns its files have."""
+    """Read a table with whatever columns its first file has."""
     return spark.read.parquet(str(path))
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table whose schema is known, without opening any file beforehand."""
+    return spark.read.schema(schema).parquet(str(path))
+
+
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with the columns of all its files, not only those of the first."""
-    return spark.read.parquet(str(path), mergeSchema=True)
+    """Read a table with the columns of all its files. They must agree on the columns' types."""
+    try:
+        return spark.read.parquet(str(path), mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise schemas.SchemaMismatch(f"the files of {path} disagree on a column's type") from error
 
 
 def read_checked(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
@@ -37,27 +46,4 @@ def read_balance(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read changes to ledger lines."""
-    return spark.read.schema(schemas.FEED).parquet(str(path))
-
-
-@dataclass(frozen=True)
-class Books:
-    """A folder that holds a group's tables, each as `<name>.parquet`."""
-
-    spark: SparkSession
-    folder: str
-
-    def path(self, name: str) -> str:
-        return folders.child(self.folder, f"{name}.parquet")
-
-    def table(self, name: str) -> DataFrame:
-        return read_as_found(self.spark, self.path(name))
-
-    def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.path("general_ledger"))
-
-    def balance(self) -> DataFrame:
-        return read_balance(self.spark, self.path("trial_balance"))
-
-    def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.path("ledger_feed"))
+    return read_declared(spark, path, schemas.FEED)

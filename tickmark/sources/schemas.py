@@ -34,7 +34,8 @@ ENDING = "tb_amount_ending_balance"
 # What identifies an account in the ledger, in the trial balance and in reports.
 LEDGER_KEY = [UNIT, YEAR, ACCOUNT]
 BALANCE_KEY = [TB_UNIT, TB_YEAR, TB_ACCOUNT]
-ACCOUNT_KEY = ["business_unit_code", "fiscal_year", "account_number"]
+UNIT_YEAR = ["business_unit_code", "fiscal_year"]
+ACCOUNT_KEY = [*UNIT_YEAR, "account_number"]
 
 # What a change in the feed points at.
 ADDRESS = [JOURNAL, LINE]
@@ -83,6 +84,23 @@ REVIEWS = StructType(
     ]
 )
 
+CHART = StructType(
+    [
+        StructField("account_number", StringType()),
+        StructField("parent_account_number", StringType()),
+        StructField("account_name", StringType()),
+        StructField("account_type", StringType()),
+    ]
+)
+
+UNITS = StructType(
+    [
+        StructField("business_unit_code", StringType()),
+        StructField("parent_unit_code", StringType()),
+        StructField("unit_name", StringType()),
+    ]
+)
+
 
 class SchemaMismatch(ValueError):
     """A table's column names, types or order differ from the declared ones."""

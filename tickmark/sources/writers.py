@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from tickmark.sources.readers import read_declared
+
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of an earlier run's, and return a reader of the written files."""
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_declared(rows.sparkSession, path, rows.schema)
