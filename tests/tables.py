@@ -68,10 +68,10 @@ def journal(name: str | None, *amounts: float | None, **columns: str | None) ->
     ]
 
 
-def change(change_id: int, kind: str | None, line: Line, made: float = 0, delay: float = 0) -> tuple:
+def change(number: int, kind: str | None, line: Line, made: float = 0, delay: float = 0) -> tuple:
     """A row of the feed that was made some hours into the new year and received some later."""
     changed_at = NEW_YEAR + timedelta(hours=made)
-    return change_id, changed_at, changed_at + timedelta(hours=delay), kind, *line
+    return number, changed_at, changed_at + timedelta(hours=delay), kind, *line
 
 
 def arrow(name: str, rows: Sequence[Sequence]) -> pa.Table:

@@ -31,7 +31,7 @@ def answer(folder, statement):
 
 
 def chance_of_outscoring(folder, scores):
-    """How often a journal later found irregular outscores one found in order, ties counting half."""
+    """How often a journal later found irregular outscores one found in order; ties are half."""
     held_out = answer(
         folder,
         f"""select gl_journal_id, arg_max(is_irregular, review_id) from journal_reviews
@@ -155,7 +155,7 @@ def test_journals_unlike_their_own_unit_score_highest_for_the_right_reason(spark
     habits = {"account": "666", "date": "2023-03-05"}
     lines = [
         *[Line(journal=f"usual {n}", amount=rng.uniform(50, 500)) for n in range(200)],
-        *[Line("U2", journal=f"U2 {n}", amount=rng.uniform(5e6, 5e7), **habits) for n in range(200)],
+        *[Line("U2", journal=str(n), amount=rng.uniform(5e6, 5e7), **habits) for n in range(200)],
         *journal("account", 160.5, account=habits["account"]),
         *journal("amount", 16_000_000.5),
         *journal("timing", 160.5, date=habits["date"]),
@@ -167,5 +167,5 @@ def test_journals_unlike_their_own_unit_score_highest_for_the_right_reason(spark
 
 def test_anomalous_journals_tend_to_be_those_that_auditors_reject(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    scores = analytics.journal_anomaly_scores(spark, folder).select("gl_journal_id", "anomaly_score")
-    assert chance_of_outscoring(folder, dict(rows_of(scores))) > 0.75
+    rows = analytics.journal_anomaly_scores(spark, folder).collect()
+    assert chance_of_outscoring(folder, {r.gl_journal_id: r.anomaly_score for r in rows}) > 0.75

@@ -63,7 +63,8 @@ def test_sums_equal_decimal_sums_to_the_last_bit(spark):
 )
 def test_unusable_amounts_are_skipped_or_propagate(spark, amounts, finite, propagating):
     rows = spark.createDataFrame([(amount,) for amount in amounts], "x double")
-    assert_rows(rows.agg(money.finite_sum("x"), money.propagating_sum("x")), [(finite, propagating)])
+    sums = rows.agg(money.finite_sum("x"), money.propagating_sum("x"))
+    assert_rows(sums, [(finite, propagating)])
 
 
 def test_a_total_too_large_to_hold_is_an_error_and_not_a_wrong_figure(spark):
@@ -74,7 +75,8 @@ def test_a_total_too_large_to_hold_is_an_error_and_not_a_wrong_figure(spark):
 def test_only_real_days_written_in_full_are_valid(spark):
     # Made-up misspellings.
     bad = ["2023-02-29", "2023-3-01", "2023-03-1 ", "2023-03-1T", " 2023-03-01", "2023-03-01\n"]
-    bad += ["+023-03-01", "2023-13-01", "2023-00-10", "2023", "２０２３-03-01", "2023-03-01 00", "", None]
+    bad += ["+023-03-01", "2023-13-01", "2023-00-10", "2023", "2023-03-01 00", "", None]
+    bad += ["２０２３-03-01"]
     found = evaluated(spark, "string", ["2024-02-29", *bad], dates.valid_date("x"))
     assert found == [date(2024, 2, 29)] + [None] * len(bad)
 

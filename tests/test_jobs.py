@@ -55,8 +55,8 @@ def test_audit_replaces_earlier_reports_with_ordered_ones(
     tables.write(tmp_path / audit.UNBALANCED / "stale.parquet", "general_ledger", [Line()])
     inputs = ["--gl", f"{books.gl}/*.parquet", "--tb", books.tb]
     cli.main(["audit", *inputs, "--output", str(tmp_path), "--variant", variant])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/{audit.UNBALANCED}"), books.folder, lines)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/{audit.COMPLETENESS}"), books.folder, accounts)
+    for name, statement in [(audit.UNBALANCED, lines), (audit.COMPLETENESS, accounts)]:
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), books.folder, statement)
     assert_ordered(files_of(tmp_path / audit.UNBALANCED), 0, 1)
     assert_ordered(files_of(tmp_path / audit.COMPLETENESS), 0, 1, 2)
 
@@ -181,7 +181,7 @@ def test_a_stopped_yearly_audit_keeps_finished_years_and_redoes_the_rest(
     assert spark.read.parquet(str(output / audit.UNBALANCED)).count() == len(lines)
 
 
-def test_an_upsert_is_the_same_when_applied_twice_and_sets_bad_changes_aside(spark, books, tmp_path):
+def test_an_upsert_can_be_repeated_and_sets_bad_changes_aside(spark, books, tmp_path):
     feed = books.path("ledger_feed")
     once = rows_of(updating.upsert_ledger(spark, books.gl, feed, f"{tmp_path}/a"))
     merged = updating.stored_ledger(spark, f"{tmp_path}/a").versions()[0].path

@@ -89,10 +89,10 @@ def check_running_figures(rows, groups):
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     term = F.expr("value * 37 % 1001")
     for ours, plain in [
-        (ordering.with_sum_before, F.coalesce(F.sum(term).over(earlier), F.lit(0))),
-        (ordering.with_max_before, F.max(term).over(earlier)),
+        (ordering.with_sums_before, F.coalesce(F.sum(term).over(earlier), F.lit(0))),
+        (ordering.with_maxima_before, F.max(term).over(earlier)),
     ]:
-        assert_rows(ours(rows, groups, ["value"], term, "x"), rows_of(rows.withColumn("x", plain)))
+        assert_rows(ours(rows, groups, ["value"], x=term), rows_of(rows.withColumn("x", plain)))
 
 
 @pytest.mark.parametrize("groups", [[], ["key"]])

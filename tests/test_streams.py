@@ -106,7 +106,8 @@ def test_a_journal_leaves_the_list_when_it_balances_and_returns_if_it_breaks(
 def test_accounts_show_what_is_missing_until_their_lines_arrive(spark, deliver, tmp_path):
     tb = tables.write(tmp_path / "tb.parquet", "trial_balance", [Balance(ending=5.0)])
     for lines, activity in [([], 0.0), (journal("J", 5.0), 5.0)]:
-        report = ledger.completeness(spark, deliver("general_ledger", *lines), tb, f"{tmp_path}/out")
+        files = deliver("general_ledger", *lines)
+        report = ledger.completeness(spark, files, tb, f"{tmp_path}/out")
         assert_rows(report, [("U1", "2023", "100", 0.0, activity, 5.0, activity - 5)])
 
 

@@ -1,4 +1,4 @@
-"""Audit jobs over a general ledger and a trial balance. Inputs are Parquet files, folders or globs."""
+"""Audit jobs over a ledger and a trial balance. Inputs are Parquet files, folders or globs."""
 
 import argparse
 import inspect
@@ -88,8 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickmark", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.split("\n")[0], description=text)
         for parameter in _parameters(job):
             _add_option(command, parameter)
     return parser

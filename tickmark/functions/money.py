@@ -47,6 +47,11 @@ def rounded(amount: str) -> Column:
     )
 
 
+def parts(amount: str) -> dict[str, Column]:
+    """The `units` and the `millionths` of a finite amount, for totals that a window keeps."""
+    return dict(zip(["units", "millionths"], map(F.expr, _split(amount))))
+
+
 def exact_sum(amount: str, times: str = "1") -> Column:
     """Aggregate: the exact decimal sum. Null, NaN and infinite amounts count as 0.
 

@@ -1,4 +1,4 @@
-"""Jobs that write working papers: evidence, proposed corrections and the report on an old export."""
+"""Jobs that write working papers: evidence, corrections and the report on an old export."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -43,7 +43,8 @@ def run(
     done = finished_years(spark, output).selectExpr("fiscal_year as done")
     pending = sizes.join(done, F.expr("fiscal_year <=> done"), "left_anti")
     for years in _steps(pending, rows_per_step):
-        audit_years(ledger.where(_among(YEAR, years)), balance.where(_among(TB_YEAR, years)), output)
+        lines, balances = ledger.where(_among(YEAR, years)), balance.where(_among(TB_YEAR, years))
+        audit_years(lines, balances, output)
     return finished_years(spark, output)
 
 

@@ -11,7 +11,7 @@ from tickmark import session
 from tickmark.functions import money
 from tickmark.operators import accounts, changes
 from tickmark.operators.completeness import DIFFERENCE, REPORT_FIGURES
-from tickmark.sources import folders, readers
+from tickmark.sources import folders, readers, scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, ADDRESS
 from tickmark.sources.stored import StoredTable
 from tickmark.sources.writers import write_dataset
@@ -47,7 +47,7 @@ def upsert_ledger(spark: SparkSession, gl: str, feed: str, output: str) -> DataF
 def refresh_completeness(
     spark: SparkSession, gl: str, tb: str, feed: str, output: str
 ) -> DataFrame:
-    """Upsert the accounts that the feed changes into the stored report, and return those that moved.
+    """Upsert the accounts that the feed changes into the stored report; return those that moved.
 
     The first run stores the report of the exported ledger. Later runs sum only the lines that the
     feed points at.
@@ -69,24 +69,20 @@ def refresh_completeness(
         stored_report,
         lambda: changes.account_movements(ledger, readers.read_feed(spark, feed)),
     )
-    changed = (
+    touched = scratch.checkpoint(
         stored.withColumnsRenamed({"fed_activity": "was_activity", "fed_lines": "was_lines"})
         .join(movements, ACCOUNT_KEY, "full")
-        .where(
-            "zeroifnull(fed_activity) != zeroifnull(was_activity)"
-            " or zeroifnull(fed_lines) != zeroifnull(was_lines)"
-        )
+        .where("fed_lines is not null or was_activity != 0 or was_lines != 0")
     )
-    table.upsert(_storable(changed))
+    is_stale = " or ".join(
+        f"zeroifnull(fed_{name}) != zeroifnull(was_{name})" for name in ("activity", "lines")
+    )
+    table.upsert(_storable(touched.where(is_stale)))
     table.compact_if_due()
-    return (
-        _with_figures(table.read())
-        .where("fed_activity != 0")
-        .selectExpr(
-            *ACCOUNT_KEY,
-            "double(difference - fed_activity) as old_difference",
-            "double(difference) as new_difference",
-        )
+    return _with_figures(_storable(touched.where("fed_activity != 0"))).selectExpr(
+        *ACCOUNT_KEY,
+        "double(difference - fed_activity) as old_difference",
+        "double(difference) as new_difference",
     )
 
 

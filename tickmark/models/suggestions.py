@@ -1,8 +1,8 @@
 """Learning posting habits, to fill in missing accounts and to question unusual ones.
 
-A line's situation is its unit, its side, its place in the journal and the accounts of some other
-lines there. The suggestion is the account posted most often in that situation, or, where it has not
-been seen, in the next looser description of it. A line's own account is no part of its situation.
+A line's situation is its unit, its side, its place in the journal and the first account on the
+journal's other side. The suggestion is the account posted most often in that situation, or, where
+it has not been seen, in the next looser description of it. A line's own account plays no part.
 """
 
 from collections.abc import Sequence
@@ -18,18 +18,16 @@ from tickmark.sources.schemas import ACCOUNT, ADDRESS, AMOUNT, JOURNAL, LINE, UN
 
 # Descriptions of a situation, from the closest to the loosest.
 DESCRIPTIONS = [
-    ["unit", "side", "place", "opposite", "leader"],
     ["unit", "side", "place", "opposite"],
     ["unit", "side", "opposite"],
     ["side", "place", "opposite"],
-    ["unit", "side", "place"],
     [],
 ]
 SITUATION = DESCRIPTIONS[0]
 
 
 def suggest_accounts(ledger: DataFrame, training_years: Sequence[str], year: str) -> DataFrame:
-    """The posted and the suggested account of each line of a year that has an address of its own."""
+    """The posted and the suggested account of each of a year's lines whose address is unique."""
     if year in training_years:
         raise ValueError(f"{year} cannot be a training year too")
     is_new = F.col(YEAR) == year
@@ -50,41 +48,28 @@ def suggest_accounts(ledger: DataFrame, training_years: Sequence[str], year: str
 
 
 def _in_situation(ledger: DataFrame) -> DataFrame:
-    """Add the `SITUATION`. Old and new lines of one journal don't see each other.
-
-    `opposite` stands for the first account on the journal's other side, and `leader` for the first
-    on the line's own side if that comes before the line.
-    """
+    """Add the `SITUATION`. Old and new lines of one journal don't see each other."""
     lines = ledger.select(
-        *ADDRESS,
+        *[F.expr(f"if(is_new, {name}, null) as {name}") for name in ADDRESS],
         ACCOUNT,
         "is_new",
+        F.expr(f"if({JOURNAL} is null, null, xxhash64({JOURNAL}, is_new)) as entry"),
         F.xxhash64(UNIT).alias("unit"),
         F.signum(money.rounded(AMOUNT)).cast("int").alias("side"),
         F.expr(f"coalesce(try_cast({LINE} as int), 0) as number"),
     )
     # With the line number above the account's hash, the smallest value marks the first account.
     numbered = f"(bigint(number) << 32) | (hash({ACCOUNT}) & 4294967295)"
-    outlines = lines.groupBy(JOURNAL, "is_new").agg(
+    outlines = lines.groupBy("entry").agg(
         F.count("*").alias("line_count"),
-        F.max("number").alias("last_number"),
-        F.expr(f"min({numbered}) filter (where side > 0) as first_debit"),
-        F.expr(f"min({numbered}) filter (where side < 0) as first_credit"),
+        F.expr(f"min({numbered}) filter (where side > 0) << 32 as first_debit"),
+        F.expr(f"min({numbered}) filter (where side < 0) << 32 as first_credit"),
     )
     return (
-        Groups.of(outlines, [JOURNAL, "is_new"], "line_count")
+        Groups.of(outlines, ["entry"], "line_count")
         .look_up(lines)
-        .withColumn("own_first", F.expr("if(side > 0, first_debit, first_credit)"))
-        .selectExpr(
-            *ADDRESS,
-            ACCOUNT,
-            "is_new",
-            "unit",
-            "side",
-            "hash(least(number, 3), number <=> last_number) as place",
-            "coalesce(if(side > 0, first_credit, first_debit) << 32, 0) as opposite",
-            "if((own_first >> 32) < number, own_first << 32, 0) as leader",
-        )
+        .withColumn("place", F.expr("hash(least(number, 3), number >= line_count)"))
+        .withColumn("opposite", F.expr("coalesce(if(side > 0, first_credit, first_debit), 0)"))
     )
 
 

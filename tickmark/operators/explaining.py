@@ -1,39 +1,31 @@
 """Searching a failing account's lines for a small set that adds up exactly to its difference.
 
 Every single line and every pair of lines is tried, however many the account has, in time that grows
-only with their number. Larger sets are tried where they have a common cause. Arbitrary larger sets
-are not: among a few hundred lines, some three add up to almost any figure by chance.
+only with their number. Larger sets are tried where they have a common cause: the lines of one
+journal, and all lines of the account. Arbitrary larger sets are not, because among a few hundred
+lines some three add up to almost any figure by chance.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmark.functions import money
 from tickmark.functions.keys import renamed
 from tickmark.operators import accounts
 from tickmark.operators.joins import Groups
-from tickmark.sources import scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, AMOUNT, DATE, JOURNAL, LEDGER_KEY, LINE
 
 LINE_COLUMNS = [JOURNAL, LINE, DATE, AMOUNT]
 
-# Per basis, how many copies of a distinct line belong to the chosen set.
-_COPIES_IN_SET = {
-    "one_line": "int(id = one)",
-    "repeated_lines": "copies - 1",
-    "one_journal": f"if({JOURNAL} = journal, copies, 0)",
-    "all_lines": "copies",
-    "two_lines": "int(id = one) + int(id = other)",
-}
-BASES = list(_COPIES_IN_SET)
+# The kinds of set, in order of preference among sets of one size.
+BASES = ["one_line", "one_journal", "all_lines", "two_lines"]
 
 
 def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10) -> DataFrame:
     """Per failing account, the smallest set found whose removal would reconcile it: a row per line.
 
-    `basis` says what the set is; among sets of one size it follows the order of `BASES`. A set of
-    more than `max_lines` is no explanation. An account without one has a single row, with the basis
-    'unexplained', a `set_size` of 0 and no line.
+    `basis` is one of `BASES`, and `set_size` the number of lines. A set of more than `max_lines` is
+    no explanation. An account without one has one row, with the basis 'unexplained' and no line.
     """
     failing = Groups.of(
         accounts.failing_accounts(ledger, balance).select(
@@ -45,28 +37,23 @@ def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10)
         LEDGER_KEY,
         "line_count",
     )
-    lines = scratch.checkpoint(
+    lines = (
         failing.attach(ledger.select(*LEDGER_KEY, *LINE_COLUMNS))
-        .where(money.rounded(AMOUNT) != 0)
-        .groupBy("account", "line_count", "difference", *LINE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-    ).withColumn("id", F.struct(AMOUNT, (-F.col("copies")).alias("rarity"), JOURNAL, LINE, DATE))
-
-    order = F.array_position(F.lit(BASES), F.col("basis")).alias("order")
+        .select("account", *LINE_COLUMNS, money.rounded(AMOUNT).alias("amount"))
+        .where("amount != 0")
+    )
+    differences = Groups.of(failing.table.drop(*LEDGER_KEY), ["account"], "line_count")
+    preference = F.array_position(F.lit(BASES), F.col("basis")).alias("preference")
+    candidate = F.struct("set_size", preference, "basis", "low", "high", "journal")
     best = (
-        _sets(lines)
+        _by_amounts(lines, differences)
+        .unionByName(_by_cause(lines, differences), allowMissingColumns=True)
         .where(F.col("set_size") <= max_lines)
         .groupBy("account", "line_count")
-        .agg(F.min(F.struct("set_size", order, "basis", "one", "other", "journal")).alias("best"))
-        .select("account", "line_count", "best.*")
-    )
-    cases = " ".join(f"when '{basis}' then {copies}" for basis, copies in _COPIES_IN_SET.items())
-    members = (
-        Groups.of(best, ["account"], "line_count")
-        .attach(lines.drop("line_count"))
-        .withColumn("copy", F.expr(f"explode(array_repeat(0, int(case basis {cases} end)))"))
-        .select("account", "basis", "set_size", *LINE_COLUMNS)
+        .agg(F.min(candidate).alias("set"))
+        .select("account", "line_count", "set.*")
     )
+    members = _members(Groups.of(best, ["account"], "line_count").attach(lines), max_lines)
     return failing.table.join(members, "account", "left").select(
         *renamed(LEDGER_KEY, ACCOUNT_KEY),
         *money.as_doubles("difference"),
@@ -76,36 +63,57 @@ def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10)
     )
 
 
-def _sets(lines: DataFrame) -> DataFrame:
-    """Every tried set that adds up to its account's difference, described by `basis`."""
-    account = ["account", "line_count", "difference"]
-    valued = lines.withColumn("amount", money.exact(AMOUNT))
-    singles = valued.where("amount = difference").selectExpr(
-        *account, "'one_line' as basis", "1L as set_size", "id as one"
-    )
-    # Two amounts add up to the difference if they lie equally far on either side of its half.
-    pairs = (
-        valued.withColumn("offset", F.expr("amount + amount - difference"))
-        .groupBy(*account, F.abs("offset"))
+def _by_amounts(lines: DataFrame, differences: Groups) -> DataFrame:
+    """The single amounts, and the pairs of a `low` and a `high` one, that give the difference.
+
+    Two amounts add up to it if they lie equally far on either side of its half, so grouping by that
+    distance brings them together without a join of lines with lines.
+    """
+    amounts = differences.look_up(lines.groupBy("account", "amount").count())
+    return (
+        amounts.withColumn("exact", money.exact("amount"))
+        .withColumn("distance", F.expr("abs(exact + exact - difference)"))
+        .groupBy("account", "line_count", "distance")
         .agg(
-            F.expr("min(id) filter (where offset <= 0) as one"),
-            F.expr("max(id) filter (where offset >= 0) as other"),
-            F.sum("copies").alias("copies"),
+            F.expr("max(amount) filter (where exact = difference) as alone"),
+            F.min("amount").alias("low"),
+            F.max("amount").alias("high"),
+            F.sum("count").alias("lines"),
         )
-        .where("one is not null and other is not null and copies > 1")
-        .selectExpr(*account, "'two_lines' as basis", "2L as set_size", "one", "other")
+        .where("alone is not null or low != high or (distance = 0 and lines > 1)")
+        .selectExpr(
+            "account",
+            "line_count",
+            "if(alone is null, 'two_lines', 'one_line') as basis",
+            "if(alone is null, 2L, 1L) as set_size",
+            "coalesce(alone, low) as low",
+            "coalesce(alone, high) as high",
+        )
+    )
+
+
+def _by_cause(lines: DataFrame, differences: Groups) -> DataFrame:
+    """Each `journal`, and each whole account, whose lines there add up to the difference."""
+    journals = lines.groupBy("account", F.col(JOURNAL).alias("journal")).agg(
+        F.lit("one_journal").alias("basis"),
+        F.count("*").alias("set_size"),
+        money.exact_sum(AMOUNT).alias("total"),
     )
-    causes = (
-        f"stack(3, 'repeated_lines', null, copies - 1, 'one_journal', {JOURNAL},"
-        f" if({JOURNAL} is null, 0, copies), 'all_lines', null, copies) as (basis, journal, times)"
+    wholes = journals.groupBy("account").agg(
+        F.lit("all_lines").alias("basis"),
+        F.sum("set_size").alias("set_size"),
+        F.sum("total").alias("total"),
     )
-    bundles = (
-        lines.selectExpr(*account, AMOUNT, causes)
-        .where("times > 0")
-        .groupBy(*account, "basis", "journal")
-        .agg(F.sum("times").alias("set_size"), money.exact_sum(AMOUNT, "times").alias("total"))
-        .where("total = difference")
-        .drop("total")
+    sets = differences.look_up(journals.unionByName(wholes, allowMissingColumns=True))
+    return sets.where("if(journal is not null or basis = 'all_lines', total, 0) = difference")
+
+
+def _members(lines: DataFrame, max_lines: int) -> DataFrame:
+    """The lines of each account's chosen set. Of several with a wanted amount, the first ones."""
+    # With a constant limit Spark cuts each group before the shuffle, so none is gathered whole.
+    alike = Window.partitionBy("account", "amount").orderBy(*LINE_COLUMNS)
+    return (
+        lines.where(f"amount in (low, high) or {JOURNAL} = journal or basis = 'all_lines'")
+        .withColumn("copy", F.row_number().over(alike))
+        .where(f"copy <= {max_lines} and copy <= if(low != high, 1, set_size)")
     )
-    lone = singles.unionByName(pairs, allowMissingColumns=True)
-    return lone.unionByName(bundles, allowMissingColumns=True)

@@ -59,6 +59,8 @@ def _large_journal_flows(lines: DataFrame) -> DataFrame:
         F.expr("sum(least(net, 0D)) as all_credits"),
     )
     sized = nets.join(sides, JOURNAL)
-    debits = sized.where("net > 0").withColumnsRenamed({ACCOUNT: "debit_account", "net": "debit"})
-    credits = sized.where("net < 0").withColumnsRenamed({ACCOUNT: "credit_account", "net": "credit"})
+    debits, credits = (
+        sized.where(condition).withColumnsRenamed({ACCOUNT: f"{side}_account", "net": side})
+        for side, condition in [("debit", "net > 0"), ("credit", "net < 0")]
+    )
     return blocked_join(debits.drop("all_credits"), credits, [JOURNAL]).drop(JOURNAL)

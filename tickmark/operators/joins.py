@@ -26,10 +26,12 @@ HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 100_000
 
 # The screen is a table of at most this many 64-bit words, in which each key sets three bits.
-# Past MAX_KEYS_PER_WORD it would let half of all rows through, and is not built.
+# Past MAX_KEYS_PER_WORD it would let half of all rows through, and is not built. It also pays in
+# front of a broadcast table of more than CACHED_KEYS, which is too large for the processor's cache.
 MAX_SCREEN_WORDS = 1 << 20
 KEYS_PER_WORD = 6
 MAX_KEYS_PER_WORD = 32
+CACHED_KEYS = 200_000
 
 # Rows of one key that meet in one task of a many-to-many join.
 BLOCK_ROWS = 1_000
@@ -84,7 +86,7 @@ class Groups:
         """The rows whose key is not among the groups."""
         if self.count == 0:
             return rows
-        if not self._needs_screen:
+        if self._fits_broadcast or not self._is_worth_a_screen:
             return self._join(rows, "left_anti").select(rows.columns)
         screened = self._screened(rows)
         untouched = screened.where("not _candidate").select(rows.columns)
@@ -96,11 +98,12 @@ class Groups:
         return self.size_in_bytes <= session.broadcast_limit(self.table.sparkSession)
 
     @property
-    def _needs_screen(self) -> bool:
-        return not self._fits_broadcast and self.count <= MAX_SCREEN_WORDS * MAX_KEYS_PER_WORD
+    def _is_worth_a_screen(self) -> bool:
+        is_slow = self.count > CACHED_KEYS or not self._fits_broadcast
+        return is_slow and self.count <= MAX_SCREEN_WORDS * MAX_KEYS_PER_WORD
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
-        if not self._needs_screen:
+        if not self._is_worth_a_screen:
             return rows.where(all_present(self.keys))
         return self._screened(rows).where("_candidate").select(rows.columns)
 

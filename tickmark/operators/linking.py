@@ -49,10 +49,11 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def exception_groups(ledger: DataFrame, balance: DataFrame) -> DataFrame:
     """Per unbalanced journal, the group of journals that failing accounts connect it with."""
     failing = accounts.failing_accounts(ledger, balance)
+    number = F.monotonically_increasing_id().alias("account")
     journals, numbered = session.side_by_side(
         ledger.sparkSession,
         lambda: imbalances.keyed_like_lines(imbalances.imbalances(ledger)),
-        lambda: accounts.keyed_like_lines(failing, F.monotonically_increasing_id().alias("account")),
+        lambda: accounts.keyed_like_lines(failing, number),
     )
     postings = journals.matching(ledger.select(JOURNAL, *LEDGER_KEY)).distinct()
     links = scratch.checkpoint(numbered.attach(postings).select(JOURNAL, "account"))

@@ -4,7 +4,7 @@ A window would hand a whole group to one task. Here the rows are cut into succes
 size, each slice runs its own window, and what the earlier slices add up to is carried in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,30 +12,52 @@ from pyspark.sql import functions as F
 from tickmark.sources import scratch
 
 
+def in_slices(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Partition into successive ranges of about equal size, numbered from 0 in `_slice`.
+
+    Rows that tie are told apart by the partition they came from, so a key that repeats a billion
+    times runs over adjacent slices instead of filling one.
+    """
+    return (
+        rows.withColumn("_slice", F.spark_partition_id())
+        .repartitionByRange(*([count] if count else []), *order, "_slice")
+        .withColumn("_slice", F.spark_partition_id())
+    )
+
+
 def sort_rows(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Sort into partitions that cover successive ranges, ascending with nulls first."""
-    return _in_ranges(rows, order, partitions).sortWithinPartitions(*order)
+    return in_slices(rows, order, partitions).drop("_slice").sortWithinPartitions(*order)
+
+
+def sort_picked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`sort_rows` for rows that a scan picks from many more.
+
+    Spark runs the stage before a sort twice, first to sample it. A shuffle in between lets the
+    sample read the picked rows instead of repeating the scan.
+    """
+    return sort_rows(rows.repartition(F.spark_partition_id(), order[0]), order)
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `position`, which counts the rows of each group from 0 in the given order."""
-    return with_sum_before(rows, groups, order, F.lit(1), "position")
+    return with_sums_before(rows, groups, order, position=F.lit(1))
 
 
-def with_sum_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str
+def with_sums_before(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
-    """Add the sum of `value` over the rows of the group that come earlier, 0 for the first."""
-    total = F.expr("coalesce(_within, 0) + coalesce(_carried, 0)")
-    return _running(rows, groups, order, value, F.sum).select(*rows.columns, total.alias(name))
+    """Add each named value's sum over the rows of the group that come earlier, 0 for the first."""
+    sums = [f"coalesce({name}_within, 0) + coalesce({name}_carried, 0) {name}" for name in values]
+    return _running(rows, groups, order, values, F.sum).selectExpr(*rows.columns, *sums)
 
 
-def with_max_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column, name: str
+def with_maxima_before(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], **values: Column
 ) -> DataFrame:
-    """Add the largest `value` among the rows of the group that come earlier, null for the first."""
-    largest = F.greatest("_within", "_carried")
-    return _running(rows, groups, order, value, F.max).select(*rows.columns, largest.alias(name))
+    """Add each named value's maximum over the group's earlier rows, null for the first."""
+    maxima = [f"greatest({name}_within, {name}_carried) {name}" for name in values]
+    return _running(rows, groups, order, values, F.max).selectExpr(*rows.columns, *maxima)
 
 
 def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
@@ -57,22 +79,11 @@ def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[
     )
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Partition into successive ranges of about equal size.
-
-    Rows that tie are told apart by the partition they came from, so a key that repeats a billion
-    times runs over adjacent partitions instead of filling one.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    count = [partitions] if partitions else []
-    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
-
-
 def _running(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
     """Aggregate the earlier rows in two parts: `_within` the row's slice, and `_carried` into it.
@@ -80,27 +91,25 @@ def _running(
     The cut is written down, because Spark samples the boundaries anew each time it runs a plan.
     """
     sliced, measured = scratch.measured(
-        scratch.checkpoint,
-        _in_ranges(rows, [*groups, *order]).withColumn("_slice", F.spark_partition_id()),
-        slices="coalesce(max(_slice), 0) + 1",
+        scratch.checkpoint, in_slices(rows, [*groups, *order]), count="coalesce(max(_slice), 0) + 1"
     )
 
-    def over_earlier(column: Column, within: Sequence[str], along: Sequence[str]) -> Column:
-        window = Window.partitionBy(*within).orderBy(*along)
-        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    running = sliced.repartitionById(measured["slices"], "_slice").withColumn(
-        "_within", over_earlier(value, ["_slice", *groups], order)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = earlier.partitionBy("_slice", *groups).orderBy(*order)
+    running = sliced.repartitionById(measured["count"], "_slice").withColumns(
+        {f"{name}_within": aggregate(value).over(earlier_rows) for name, value in values.items()}
     )
-    if measured["slices"] == 1:
-        return running.withColumn("_carried", F.lit(None))
+    if measured["count"] == 1:
+        return running.withColumns({f"{name}_carried": F.lit(None) for name in values})
 
     # Only a slice's first group can have begun in an earlier slice: at most one row per slice.
     group = F.struct(F.lit(0), *groups).alias("_group")
+    earlier_slices = earlier.partitionBy("_group").orderBy("_slice")
+    carries = {f"{name}_carried": aggregate(F.col(name)).over(earlier_slices) for name in values}
     carried = (
         sliced.groupBy(group, "_slice")
-        .agg(aggregate(value).alias("_subtotal"))
-        .withColumn("_carried", over_earlier(F.col("_subtotal"), ["_group"], ["_slice"]))
-        .where("_carried is not null")
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .withColumns(carries)
+        .dropna(how="all", subset=list(carries))
     )
     return running.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")

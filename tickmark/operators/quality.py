@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickmark.functions import dates, money
 from tickmark.functions.keys import all_present, is_blank, journal_id, renamed
 from tickmark.operators.joins import Groups
-from tickmark.operators.ordering import with_max_before
+from tickmark.operators.ordering import with_maxima_before
 from tickmark.sources.schemas import (
     ACCOUNT,
     ADDRESS,
@@ -68,7 +68,7 @@ def conform(legacy: DataFrame) -> DataFrame:
 
 def with_reason(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """Every line with the `reason` to set it aside, which is null for a sound line."""
-    listed = Groups.of(chart.selectExpr(f"account_number as {ACCOUNT}", "true as listed"), [ACCOUNT])
+    listed = chart.selectExpr(f"account_number as {ACCOUNT}", "true as listed")
     lacks_key = F.greatest(*[is_blank(name) for name in (UNIT, YEAR, ACCOUNT, JOURNAL, LINE)])
     reason = (
         F.when(lacks_key, "missing_key")
@@ -76,7 +76,8 @@ def with_reason(ledger: DataFrame, chart: DataFrame) -> DataFrame:
         .when(dates.valid_date(DATE).isNull(), "bad_date")
         .when(F.isnull("listed"), "unknown_account")
     )
-    return listed.look_up(ledger).select(*ledger.columns, reason.alias("reason"))
+    judged = Groups.of(listed, [ACCOUNT]).look_up(ledger).withColumn("reason", reason)
+    return judged.select(*ledger.columns, "reason")
 
 
 def repeated_lines(ledger: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def numbering_gaps(ledger: DataFrame) -> DataFrame:
     )
     following = "posexplode(numbers) as (position, number)"
     return (
-        with_max_before(words, UNIT_YEAR, ["word"], F.expr(f"array_max({present})"), "before")
+        with_maxima_before(words, UNIT_YEAR, ["word"], before=F.expr(f"array_max({present})"))
         .withColumn("numbers", F.expr(present))
         .selectExpr("*", following)
         .selectExpr(

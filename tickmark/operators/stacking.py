@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmark.functions.dates import year_text
 from tickmark.functions.keys import journal_id
+from tickmark.operators.ordering import in_slices
 from tickmark.sources.schemas import BALANCE_KEY, DOCUMENT, JOURNAL, LINE, TB_YEAR, UNIT, YEAR
 
 COPIES_PER_CHUNK = 10
@@ -17,9 +18,6 @@ LEDGER_ORDER = [UNIT, DOCUMENT, YEAR, LINE]
 MAX_PARTITION_ROWS = 4_000_000
 MIN_PARTITION_ROWS = 50_000
 
-# Seed rows stay with their neighbours in runs of this length, which keeps most journals in one file.
-RUN_ROWS = 512
-
 
 def stack_ledger(seed: DataFrame, copies: int, per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """The ledger once per copy, with the copy's number as fiscal year and journal ids to match.
@@ -27,10 +25,9 @@ def stack_ledger(seed: DataFrame, copies: int, per_chunk: int = COPIES_PER_CHUNK
     Each partition holds rows of one chunk of consecutive copies, sorted by `LEDGER_ORDER`.
     """
     return (
-        _copied(seed, YEAR, copies, per_chunk)
+        _copied(seed, YEAR, LEDGER_ORDER, copies, per_chunk)
         .withColumn(JOURNAL, journal_id(UNIT, DOCUMENT, YEAR))
         .toDF(*seed.columns)
-        .sortWithinPartitions(*LEDGER_ORDER)
     )
 
 
@@ -39,12 +36,14 @@ def stack_balance(seed: DataFrame, copies: int, per_chunk: int = COPIES_PER_CHUN
 
     Each partition holds rows of one chunk of consecutive copies, sorted by unit, year and account.
     """
-    stacked = _copied(seed, TB_YEAR, copies, per_chunk)
-    return stacked.toDF(*seed.columns).sortWithinPartitions(*BALANCE_KEY)
+    return _copied(seed, TB_YEAR, BALANCE_KEY, copies, per_chunk).toDF(*seed.columns)
+
 
+def _copied(seed: DataFrame, year: str, order: list[str], copies: int, per_chunk: int) -> DataFrame:
+    """Shuffle the seed once per chunk, and make the chunk's copies only in the receiving task.
 
-def _copied(seed: DataFrame, year: str, copies: int, per_chunk: int) -> DataFrame:
-    """Shuffle the seed once per chunk, and make the chunk's copies only in the receiving task."""
+    The seed is sorted first, which leaves the copies so nearly in order that sorting them is cheap.
+    """
     if copies < 0 or per_chunk < 1:
         raise ValueError(f"cannot make {copies} copies in chunks of {per_chunk}")
     if copies == 0:
@@ -53,19 +52,21 @@ def _copied(seed: DataFrame, year: str, copies: int, per_chunk: int) -> DataFram
     chunks = math.ceil(copies / per_chunk)
     chunk_rows = seed.count() * min(copies, per_chunk)
     for_idle_cores = min(math.ceil(cores / chunks), chunk_rows // MIN_PARTITION_ROWS)
-    slices = max(math.ceil(chunk_rows / MAX_PARTITION_ROWS), for_idle_cores, 1)
+    parts = max(math.ceil(chunk_rows / MAX_PARTITION_ROWS), for_idle_cores, 1)
+    # A small seed is read by one task, which must not be left to send it to many chunks alone.
+    slices = parts * math.ceil(cores / parts) if chunks > cores else parts
 
-    run = f"monotonically_increasing_id() div {RUN_ROWS} + hash(spark_partition_id())"
-    sliced = seed.withColumn("_slice", F.expr(f"pmod({run}, {slices})"))
-    if chunks > cores:
-        # A small seed is read by one task, which must not be left to multiply it alone.
-        sliced = sliced.repartition(cores)
+    seed_order = [name for name in order if name != year]
     first_copy = f"_chunk * {per_chunk}"
     numbers = f"sequence({first_copy}, least({first_copy} + {per_chunk}, {copies}) - 1)"
+    partition = f"int(_chunk * {parts} + _slice div {slices // parts})"
     return (
-        sliced.withColumn("_chunk", F.expr(f"explode(sequence(0, {chunks - 1}))"))
-        .repartitionById(chunks * slices, F.expr(f"int(_chunk * {slices} + _slice)"))
+        in_slices(seed, seed_order, slices)
+        .withColumn("_chunk", F.expr(f"explode(sequence(0, {chunks - 1}))"))
+        .repartitionById(chunks * parts, F.expr(partition))
+        .sortWithinPartitions(*seed_order)
         .withColumn("_copy", F.explode(F.expr(numbers)))
         .withColumn(year, year_text(F.col("_copy")))
         .select(seed.columns)
+        .sortWithinPartitions(*order)
     )

@@ -1,4 +1,4 @@
-"""The unbalanced-journal report: all lines of the journals whose debits and credits don't cancel."""
+"""The unbalanced-journal report: all lines of journals whose debits and credits don't cancel."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -20,7 +20,8 @@ def out_of_year_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 OUT_OF_YEAR_POSTINGS_SQL = f"""
 with {sql.LINES}
-select {sql.KEY}, year(day)::int as dated_year, count(*) as line_count, sum(amount)::double as amount
+select {sql.KEY}, year(day)::int as dated_year, count(*) as line_count,
+    sum(amount)::double as amount
 from lines
 where regexp_full_match(fiscal_year, '[0-9]{{4}}') and year(day) != try_cast(fiscal_year as int)
 group by all"""
@@ -37,7 +38,8 @@ with {sql.LINES}, used as (
     from lines
     where business_unit_code is not null and isfinite(gl_local_amount) and abs(gl_local_amount) >= 1
 )
-select business_unit_code, range::int as digit, count(*) filter (leading_digit = range) as line_count,
+select business_unit_code, range::int as digit,
+    count(*) filter (leading_digit = range) as line_count,
     line_count / count(*) as observed_share, log10(1 + 1 / range) as expected_share
 from used, range(1, 10) group by business_unit_code, range"""
 
@@ -67,8 +69,8 @@ def monetary_unit_sample(spark: SparkSession, folder: str) -> DataFrame:
 MONETARY_UNIT_SAMPLE_SQL = f"""
 with {sql.LINES}, running as (
     select {sql.LINE_COLUMNS}, (abs(amount) * 1000000)::hugeint as own, sum(own) over (
-        order by gl_journal_id nulls first, gl_line_number nulls first, gl_effective_date nulls first,
-            gl_account_number nulls first, gl_local_amount
+        order by gl_journal_id nulls first, gl_line_number nulls first,
+            gl_effective_date nulls first, gl_account_number nulls first, gl_local_amount
         rows unbounded preceding) as reached
     from lines where isfinite(gl_local_amount)
 )

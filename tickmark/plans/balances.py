@@ -27,12 +27,14 @@ def _covers_sql(tree: str, node: str, parent: str) -> str:
 
 
 def completeness_exceptions(spark: SparkSession, folder: str) -> DataFrame:
-    """The accounts that fail to reconcile, why, and how many lines of unbalanced journals they have."""
+    """The accounts that fail to reconcile, why, and their lines in unbalanced journals."""
     books = Books(spark, folder)
     return accounts.exceptions(books.ledger(), books.balance())
 
 
-COMPLETENESS_EXCEPTIONS_SQL = f"with {_COUNTED} select * from counted where abs(difference) >= 0.005"
+COMPLETENESS_EXCEPTIONS_SQL = f"""
+with {_COUNTED}
+select * from counted where abs(difference) >= 0.005"""
 
 
 def completeness_exception_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,8 @@ def completeness_cleaned_keys(spark: SparkSession, folder: str) -> DataFrame:
 COMPLETENESS_CLEANED_KEYS_SQL = f"""
 with {sql.ENTRIES}, cleaned as (
     select * exclude ({sql.KEY}), [{sql.KEY}] as spelling, list_transform(spelling, lambda text:
-        translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')) as key
+        translate(trim(text, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+    ) as key
     from entries where {sql.WHOLE_KEY}
 )
 select key[1] as business_unit_code, key[2] as fiscal_year, key[3] as account_number, {sql.FIGURES},

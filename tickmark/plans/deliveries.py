@@ -105,7 +105,8 @@ with {sql.LINES}, numbers as (
     where business_unit_code || fiscal_year is not null
         and regexp_full_match(gl_doc_number, '[0-9]{{1,18}}')
 ), steps as (
-    select *, lag(number) over (partition by business_unit_code, fiscal_year order by number) as prior
+    select *,
+        lag(number) over (partition by business_unit_code, fiscal_year order by number) as prior
     from numbers
 )
 select business_unit_code, fiscal_year, prior + 1 as first_missing, number - 1 as last_missing,
@@ -167,7 +168,7 @@ LEDGER_UPSERT_SQL = f"with {sql.UPDATED} select {sql.LEDGER_COLUMNS} from update
 
 
 def completeness_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the completeness report, update it from the feed, and return the accounts that moved."""
+    """Store the completeness report, apply the feed to it, and return the accounts that moved."""
     books = Books(spark, folder)
     feed = books.path("ledger_feed")
     return updating.refresh_completeness(spark, books.gl, books.tb, feed, books.new_output())

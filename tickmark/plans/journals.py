@@ -102,7 +102,8 @@ select min(business_unit_code) as gl_business_unit_code, min(gl_doc_number) as g
     min(fiscal_year) as gl_fiscal_year, 'ADJ' as gl_line_number,
     max(gl_effective_date) filter (day is not null) as gl_effective_date,
     '190000' as gl_account_number, -sum(amount)::double as gl_local_amount, gl_journal_id
-from lines where gl_journal_id is not null group by gl_journal_id having abs(sum(amount)) >= 0.005"""
+from lines where gl_journal_id is not null
+group by gl_journal_id having abs(sum(amount)) >= 0.005"""
 
 
 def linked_exception_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +161,8 @@ with {_TRIPLES}, contents as (
     select *, row_number() over (partition by content order by day, id) as k
     from contents where day is not null and content != mirror
 )
-select earlier.id as journal_id, later.id as reversal_id, (later.day - earlier.day)::int as days_apart
+select earlier.id as journal_id, later.id as reversal_id,
+    (later.day - earlier.day)::int as days_apart
 from numbered earlier join numbered later on earlier.mirror = later.content and earlier.k = later.k
 where (earlier.day, earlier.id) < (later.day, later.id)"""
 

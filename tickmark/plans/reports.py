@@ -135,7 +135,8 @@ def unbalanced_lines_decimal(spark: SparkSession, folder: str) -> DataFrame:
 
 UNBALANCED_LINES_DECIMAL_SQL = f"""
 select {sql.LINE_COLUMNS} from (
-    select *, gl_business_unit_code || '-' || gl_doc_number || '-' || gl_fiscal_year as gl_journal_id
+    select *,
+        gl_business_unit_code || '-' || gl_doc_number || '-' || gl_fiscal_year as gl_journal_id
     from legacy_ledger)
 where gl_journal_id is not null and {_NON_ZERO}
 qualify sum(gl_local_amount) over (partition by gl_journal_id) != 0"""

@@ -2,7 +2,8 @@
 
 LEDGER_COLUMNS = """gl_business_unit_code, gl_doc_number, gl_fiscal_year, gl_line_number,
     gl_effective_date, gl_account_number, gl_local_amount, gl_journal_id"""
-LINE_COLUMNS = "gl_journal_id, gl_line_number, gl_effective_date, gl_account_number, gl_local_amount"
+LINE_COLUMNS = """gl_journal_id, gl_line_number, gl_effective_date, gl_account_number,
+    gl_local_amount"""
 KEY = "business_unit_code, fiscal_year, account_number"
 WHOLE_KEY = "business_unit_code || fiscal_year || account_number is not null"
 

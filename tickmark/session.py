@@ -15,14 +15,17 @@ from tickmark.sources import folders
 # Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
 DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ledgers compress about tenfold, so even a megabyte of Parquet is worth a task of its own.
+    # Ledgers compress tenfold and more, so a task should take fewer bytes than Spark assumes.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
     "spark.sql.unionOutputPartitioning": "false",
 }
 
 # Stored input per shuffle partition.
-INPUT_BYTES_PER_PARTITION = 16 << 20
+INPUT_BYTES_PER_PARTITION = 32 << 20
 MAX_PARTITIONS = 200_000
 
 # Spark's own threshold is low because it judges by estimates. This one is for measured sizes.

@@ -11,6 +11,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, text: str) -> str:
+    """The path in full, with its file system's scheme."""
+    system, path = _resolve(spark, text)
+    return system.makeQualified(path).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that a path or glob stands for."""
     system, path = _resolve(spark, pattern)
@@ -64,8 +70,7 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
 
 def target(spark: SparkSession, output: str, name: str, inputs: Iterable[str]) -> str:
     """Where a job writes a dataset. Raises if that would replace an input or add files to one."""
-    system, path = _resolve(spark, child(output, name))
-    written = child(system.makeQualified(path).toString(), "")
+    written = child(qualified(spark, child(output, name)), "")
     for pattern in inputs:
         for source in matching(spark, pattern):
             read = child(source, "")

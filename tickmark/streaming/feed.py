@@ -19,7 +19,7 @@ IDS_PER_FILE = 1 << 22
 
 
 def ingest(spark: SparkSession, feed: Arrivals, output: str) -> DataFrame:
-    """Land each change once: accepted ones by the day they were made, the others in a quarantine."""
+    """Land each change once: accepted ones by the day they were made, the others in quarantine."""
     accepted_path = folders.target(spark, output, ACCEPTED, [feed.path])
     quarantine_path = folders.target(spark, output, QUARANTINED, [feed.path])
     judged = feed.read(spark, FEED).withColumns(
@@ -50,7 +50,11 @@ def upsert_ledger(spark: SparkSession, gl: str, feed: Arrivals, output: str) ->
     table = updating.stored_ledger(spark, output)
     if not table.versions():
         table.replace(readers.read_ledger(spark, gl).selectExpr("*", "bigint(null) last_change_id"))
-    winners = changes.winners(feed.read(spark, FEED)).withColumnRenamed("change_id", "last_change_id")
-    marked = winners.withColumn(DELETED, changes.is_of_type(changes.DELETE)).drop("change_type")
-    feed.run(spark, output, {updating.LEDGER: upserting(marked, table)})
+    winners = (
+        changes.winners(feed.read(spark, FEED))
+        .withColumnRenamed("change_id", "last_change_id")
+        .withColumn(DELETED, changes.is_of_type(changes.DELETE))
+        .drop("change_type")
+    )
+    feed.run(spark, output, {updating.LEDGER: upserting(winners, table)})
     return table.read()

@@ -33,7 +33,7 @@ ALERT_SCHEMA = (
 
 
 def posting_windows(spark: SparkSession, feed: Arrivals, output: str) -> DataFrame:
-    """Keep debit and credit totals per unit and UTC hour. Late changes are counted and set aside."""
+    """Keep debit and credit totals per unit and UTC hour. Count late changes apart."""
     late_path = folders.target(spark, output, LATE, [feed.path])
     table = StoredTable(
         spark, folders.target(spark, output, WINDOWS, [feed.path]), ["unit_key", "window_start"]

@@ -26,6 +26,14 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk Spark's usual way of writing checkpoints starts several processes for every file.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -51,6 +59,8 @@ class Arrivals:
         checkpoints = folders.target(spark, output, CHECKPOINTS, [self.path])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = session.DEFAULTS | STATE_DEFAULTS | session.sized_for(spark, [self.path])
+        if folders.qualified(spark, checkpoints).startswith("file:"):
+            settings |= LOCAL_DEFAULTS
         running = []
         try:
             with session.defaults(spark, settings):
@@ -74,7 +84,7 @@ def upserting(
     table: StoredTable,
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, version: batch,
 ) -> DataStreamWriter:
-    """A sink that upserts the rows that each batch changed. Version 0 is left for a starting state."""
+    """A sink that upserts the rows that each batch changed. Version 0 is for a starting state."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
