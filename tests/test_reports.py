@@ -129,11 +129,11 @@ def test_journal_totals_scan_two_columns_with_the_filter_pushed_down(spark, data
     assert "Not(EqualTo(gl_local_amount,0.0))" in plan
 
 
-def test_reconciling_takes_one_shuffle_of_partial_sums(spark, data_dir, capsys):
+def test_reconciling_shuffles_only_each_table_s_partial_sums(spark, data_dir, capsys):
     books = Books(spark, str(data_dir / "sf0.001"))
     completeness.reconcile(books.ledger(), books.balance()).explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Join" not in plan
+    assert plan.count("Exchange") == 2 and plan.count("partial_count") == 2
 
 
 def test_posting_the_corrections_leaves_no_journal_unbalanced(spark, odd_books):

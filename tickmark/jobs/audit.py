@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tickmark import session
 from tickmark.functions import money
 from tickmark.operators import completeness, unbalanced
-from tickmark.operators.ordering import sort_picked, sort_rows
+from tickmark.operators.ordering import sort_result
 from tickmark.sources import folders, readers, schemas
 from tickmark.sources.writers import write_dataset
 
@@ -93,7 +93,7 @@ def run(spark: SparkSession, gl: str, tb: str, output: str, variant: Variant = S
 def write_unbalanced(ledger: DataFrame, path: str, rule: unbalanced.BalanceRule) -> DataFrame:
     """Write the unbalanced-journal report, ordered by journal id and line number."""
     lines = unbalanced.unbalanced_lines(ledger, rule)
-    return write_dataset(sort_picked(lines, unbalanced.REPORT_ORDER), path)
+    return write_dataset(sort_result(lines, unbalanced.REPORT_ORDER), path)
 
 
 def write_completeness(
@@ -101,7 +101,7 @@ def write_completeness(
 ) -> DataFrame:
     """Write the completeness report, ordered by unit, year and account."""
     accounts = completeness.reconcile(ledger, balance, how)
-    return write_dataset(sort_rows(accounts, completeness.REPORT_ORDER), path)
+    return write_dataset(sort_result(accounts, completeness.REPORT_ORDER), path)
 
 
 def _require_only_reports(spark: SparkSession, output: str) -> None:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from tickmark import session
 from tickmark.functions import dates, money
 from tickmark.jobs.audit import COMPLETENESS, UNBALANCED
-from tickmark.operators import completeness, unbalanced
-from tickmark.operators.completeness import DIFFERENCE, FIGURES, REPORT_FIGURES
+from tickmark.operators import totals, unbalanced
 from tickmark.operators.ordering import sort_rows
 from tickmark.sources import folders, readers, scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, JOURNAL, TB_YEAR, YEAR
@@ -39,7 +38,8 @@ def run(
     ledger, balance = readers.read_ledger(spark, gl), readers.read_balance(spark, tb)
     for name in (UNBALANCED, COMPLETENESS, FINISHED):
         folders.target(spark, output, name, [gl, tb])
-    sizes = completeness.entries(ledger, balance).groupBy("fiscal_year").count()
+    each_row = ledger.select(YEAR).union(balance.select(TB_YEAR)).toDF("fiscal_year")
+    sizes = each_row.groupBy("fiscal_year").count()
     done = finished_years(spark, output).selectExpr("fiscal_year as done")
     pending = sizes.join(done, F.expr("fiscal_year <=> done"), "left_anti")
     for years in _steps(pending, rows_per_step):
@@ -65,13 +65,8 @@ def audit_years(ledger: DataFrame, balance: DataFrame, output: str) -> None:
         return _write_years(lines, folders.child(output, UNBALANCED), unbalanced.REPORT_ORDER)
 
     def write_accounts() -> DataFrame:
-        accounts = (
-            completeness.entries(ledger, balance)
-            .groupBy(*ACCOUNT_KEY)
-            .agg(*[money.exact_sum(figure).alias(figure) for figure in FIGURES])
-            .withColumn("difference", F.expr(DIFFERENCE))
-            .select(*ACCOUNT_KEY, *money.as_doubles(*REPORT_FIGURES))
-        )
+        figures = money.as_doubles(*totals.REPORT_FIGURES)
+        accounts = totals.compared(ledger, balance).select(*ACCOUNT_KEY, *figures)
         return _write_years(accounts, folders.child(output, COMPLETENESS), ACCOUNT_KEY)
 
     lines, accounts = session.side_by_side(ledger.sparkSession, write_lines, write_accounts)

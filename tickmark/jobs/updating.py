@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickmark import session
 from tickmark.functions import money
 from tickmark.operators import accounts, changes
-from tickmark.operators.completeness import DIFFERENCE, REPORT_FIGURES
+from tickmark.operators.totals import DIFFERENCE, REPORT_FIGURES
 from tickmark.sources import folders, readers, scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, ADDRESS
 from tickmark.sources.stored import StoredTable

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tickmark.functions import dates, money
 from tickmark.functions.keys import all_present, cleaned, renamed
-from tickmark.operators import imbalances
-from tickmark.operators.completeness import DIFFERENCE, FIGURES, REPORT_FIGURES, entries
+from tickmark.operators import imbalances, totals
 from tickmark.operators.joins import Groups
 from tickmark.operators.ordering import pair_off
+from tickmark.operators.totals import FIGURES, REPORT_FIGURES
 from tickmark.sources.schemas import (
     ACCOUNT_KEY,
+    AMOUNT,
     BALANCE_KEY,
     DATE,
     ENDING,
@@ -35,7 +36,7 @@ def account_totals(ledger: DataFrame, balance: DataFrame) -> DataFrame:
 
     `line_count` and `row_count` tell how many rows the ledger and the trial balance have for it.
     """
-    return _totals(entries(ledger, balance))
+    return _whole_accounts(totals.posted(ledger), balance)
 
 
 def failing_accounts(ledger: DataFrame, balance: DataFrame) -> DataFrame:
@@ -142,11 +143,10 @@ def offsetting_differences(ledger: DataFrame, balance: DataFrame) -> DataFrame:
 def footing(ledger: DataFrame, balance: DataFrame) -> DataFrame:
     """Per unit and year, null being a value: whether each of the three figures nets to zero."""
     names = dict(zip(["opening", "activity", "ending"], FIGURES))
-    return (
-        entries(ledger, balance)
-        .groupBy(*UNIT_YEAR)
-        .agg(*[money.finite_sum(figure).alias(f"{name}_total") for name, figure in names.items()])
-        .withColumns({f"{name}_ok": ~money.is_off(f"{name}_total") for name in names})
+    return totals.compared(ledger, balance, UNIT_YEAR).select(
+        *UNIT_YEAR,
+        *[F.expr(f"double({figure}) as {name}_total") for name, figure in names.items()],
+        *[(~money.is_off(figure)).alias(f"{name}_ok") for name, figure in names.items()],
     )
 
 
@@ -189,47 +189,39 @@ def rollforward_gaps(balance: DataFrame, chart: DataFrame) -> DataFrame:
 
 def monthly_balances(ledger: DataFrame, balance: DataFrame) -> DataFrame:
     """Per account and month with lines: its debits, its credits and the balance it closes with."""
-    dated = ledger.withColumn("posting_month", dates.valid_month(DATE))
     months = (
-        entries(dated, balance, "posting_month")
-        .where(all_present(ACCOUNT_KEY))
-        .groupBy(*ACCOUNT_KEY, "posting_month")
+        ledger.where(all_present(LEDGER_KEY))
+        .groupBy(*renamed(LEDGER_KEY, ACCOUNT_KEY), dates.valid_month(DATE).alias("month"))
         .agg(
-            money.exact_sum("opening_balance").alias("opening"),
-            money.exact_sum(money.debits("activity")).alias("debits"),
-            money.exact_sum(money.credits("activity")).alias("credits"),
+            money.exact_sum(money.debits(AMOUNT)).alias("debits"),
+            money.exact_sum(money.credits(AMOUNT)).alias("credits"),
         )
     )
-    # The row without a month sorts first and brings in the opening. A window holds a row per month.
-    movement = F.expr("if(posting_month is null, opening, debits + credits)")
-    so_far = Window.partitionBy(*ACCOUNT_KEY).orderBy("posting_month")
-    shown = money.as_doubles("debits", "credits", "closing_balance")
+    # A window holds a row per month. The undated row comes last, so it is in no month's balance.
+    so_far = Window.partitionBy(*ACCOUNT_KEY).orderBy(F.asc_nulls_last("month"))
     return (
-        months.withColumn("closing_balance", F.sum(movement).over(so_far))
-        .where("posting_month is not null")
-        .select(*ACCOUNT_KEY, "posting_month", *shown)
+        months.withColumn("moved", F.expr("sum(debits + credits)").over(so_far))
+        .where("month is not null")
+        .join(totals.stated(balance), ACCOUNT_KEY, "left")
+        .select(
+            *ACCOUNT_KEY,
+            F.col("month").alias("posting_month"),
+            *money.as_doubles("debits", "credits"),
+            F.expr("double(coalesce(opening_balance, 0) + moved) as closing_balance"),
+        )
     )
 
 
-def _totals(rows: DataFrame, *more: Column) -> DataFrame:
-    return (
-        rows.where(all_present(ACCOUNT_KEY))
-        .groupBy(*ACCOUNT_KEY)
-        .agg(
-            *[money.exact_sum(figure).alias(figure) for figure in FIGURES],
-            F.expr("count_if(is_line) as line_count"),
-            F.expr("count_if(not is_line) as row_count"),
-            *more,
-        )
-        .withColumn("difference", F.expr(DIFFERENCE))
-    )
+def _whole_accounts(posted: DataFrame, balance: DataFrame) -> DataFrame:
+    is_whole = all_present(ACCOUNT_KEY)
+    return totals.matched(posted.where(is_whole), totals.stated(balance).where(is_whole))
 
 
 def _totals_with_unbalanced_lines(ledger: DataFrame, balance: DataFrame) -> DataFrame:
-    """The lines of unbalanced journals enter the sum once more, without amounts, to be counted."""
     journals = imbalances.keyed_like_lines(imbalances.imbalances(ledger))
-    tallies = journals.matching(ledger.select(*LEDGER_KEY, JOURNAL)).select(
-        *renamed([*LEDGER_KEY, "true"], [*ACCOUNT_KEY, "is_unbalanced"])
+    tallies = (
+        journals.matching(ledger.select(*LEDGER_KEY, JOURNAL))
+        .groupBy(*renamed(LEDGER_KEY, ACCOUNT_KEY))
+        .agg(F.count("*").alias("unbalanced_line_count"))
     )
-    rows = entries(ledger, balance).unionByName(tallies, allowMissingColumns=True)
-    return _totals(rows, F.count("is_unbalanced").alias("unbalanced_line_count"))
+    return _whole_accounts(totals.posted(ledger).join(tallies, ACCOUNT_KEY, "left"), balance)

@@ -1,8 +1,4 @@
-"""The completeness report: does opening balance plus ledger activity give the ending balance?
-
-The rows of both tables are put in one stream and summed per account. That gives what an outer join
-of two summaries would, with one shuffle of partial sums, however many lines an account has.
-"""
+"""The completeness report: does opening balance plus ledger activity give the ending balance?"""
 
 from dataclasses import dataclass, replace
 from typing import Literal
@@ -11,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmark.functions import money
-from tickmark.functions.keys import all_present, renamed
-from tickmark.sources.schemas import ACCOUNT_KEY, AMOUNT, BALANCE_KEY, ENDING, LEDGER_KEY, OPENING
+from tickmark.functions.keys import all_present
+from tickmark.operators import totals
+from tickmark.operators.totals import FIGURES, REPORT_FIGURES
+from tickmark.sources.schemas import ACCOUNT_KEY
 
-FIGURES = ["opening_balance", "activity", "ending_balance"]
-DIFFERENCE = "opening_balance + activity - ending_balance"
-REPORT_FIGURES = [*FIGURES, "difference"]
 REPORT_ORDER = ACCOUNT_KEY
 
 
@@ -38,6 +33,16 @@ class Reconciliation:
     null_keys: bool = True
     in_cents: bool = False
 
+    def sums(self, amount: str, figure: str) -> list[Column]:
+        """The exact sum of the finite amounts, and as `<figure>_rest` that of the others."""
+        exact = money.exact_sum(amount)
+        rest = money.non_finite_sum(money.without_nan(amount) if self.nan == "skipped" else amount)
+        if self.in_cents:
+            exact = money.in_cents(exact)
+        if self.nan == "zeroes":
+            exact, rest = [F.when(~F.isnan(rest), part) for part in (exact, rest)]
+        return [exact.alias(figure), rest.alias(f"{figure}_rest")]
+
 
 COALESCED = Reconciliation()
 ROUNDED = replace(COALESCED, in_cents=True)
@@ -48,33 +53,12 @@ BALANCE_ACCOUNTS = Reconciliation(ledger_only="omitted", missing="blank")
 
 def ledger_by_account(ledger: DataFrame) -> DataFrame:
     """Per account, null being a value: `line_count`, and `activity` if any line has an amount."""
-    return ledger.groupBy(*renamed(LEDGER_KEY, ACCOUNT_KEY)).agg(
-        F.count("*").alias("line_count"), _sum_or_null(AMOUNT).alias("activity")
-    )
+    return totals.posted(ledger, how=_sum_or_null)
 
 
 def balance_by_account(balance: DataFrame) -> DataFrame:
     """Per account, null being a value: `row_count`, and each balance if any row has one."""
-    return balance.groupBy(*renamed(BALANCE_KEY, ACCOUNT_KEY)).agg(
-        F.count("*").alias("row_count"),
-        _sum_or_null(OPENING).alias("opening_balance"),
-        _sum_or_null(ENDING).alias("ending_balance"),
-    )
-
-
-def entries(ledger: DataFrame, balance: DataFrame, *carried: str) -> DataFrame:
-    """The rows of both tables under the report's column names, told apart by `is_line`.
-
-    `carried` names further ledger columns to keep. What a row's table lacks is null.
-    """
-    posted = renamed([*LEDGER_KEY, AMOUNT, "true"], [*ACCOUNT_KEY, "activity", "is_line"])
-    stated = renamed(
-        [*BALANCE_KEY, OPENING, ENDING, "false"],
-        [*ACCOUNT_KEY, "opening_balance", "ending_balance", "is_line"],
-    )
-    return ledger.select(*posted, *carried).unionByName(
-        balance.select(stated), allowMissingColumns=True
-    )
+    return totals.stated(balance, how=_sum_or_null)
 
 
 def reconcile(ledger: DataFrame, balance: DataFrame, how: Reconciliation = COALESCED) -> DataFrame:
@@ -84,28 +68,23 @@ def reconcile(ledger: DataFrame, balance: DataFrame, how: Reconciliation = COALE
 
 def reconciled_accounts(ledger: DataFrame, balance: DataFrame, how: Reconciliation) -> DataFrame:
     """The accounts of either table, all with their keys, and whether each `has_balance` rows."""
-    rows = entries(ledger, balance)
-    is_whole = all_present(ACCOUNT_KEY)
+    sides = [totals.posted(ledger, how=how.sums), totals.stated(balance, how=how.sums)]
     if not how.null_keys:
-        rows = rows.where(is_whole)
-    # A key with a null in it is summed apart for each table, so that it matches nothing.
-    summed = rows.groupBy(*ACCOUNT_KEY, is_whole | F.col("is_line")).agg(
-        F.expr("bool_or(is_line) as has_lines"),
-        F.expr("bool_or(not is_line) as has_balance"),
-        *[part for figure in FIGURES for part in _sum_in_parts(figure, how)],
-    )
-
-    shown = {name: f"double({name}) + {name}_rest" for name in FIGURES}
-    shown["difference"] = "double({} + {} - {})".format(*FIGURES) + (
-        " + ({}_rest + {}_rest - {}_rest)".format(*FIGURES)
-    )
-    known_if = dict.fromkeys(shown, "true")
-    if how.missing != "zero":
-        known_if.update(zip(FIGURES, ["has_balance", "has_lines", "has_balance"]))
-    if how.missing == "unknown":
-        known_if["difference"] = "has_balance and has_lines"
-    figures = [f"if({known_if[name]}, {shown[name]}, null) as {name}" for name in shown]
-    return summed.selectExpr(*ACCOUNT_KEY, *figures, "has_balance")
+        sides = [side.where(all_present(ACCOUNT_KEY)) for side in sides]
+
+    rests = [f"{name}_rest" for name in FIGURES]
+    rests.append("({} + {} - {})".format(*rests))
+    has_balance, has_lines = "row_count > 0", "line_count > 0"
+    known_if = {
+        "zero": ["true"] * 4,
+        "blank": [has_balance, has_lines, has_balance, "true"],
+        "unknown": [has_balance, has_lines, has_balance, f"{has_balance} and {has_lines}"],
+    }
+    figures = [
+        f"if({is_known}, double({name}) + {rest}, null) as {name}"
+        for name, rest, is_known in zip(REPORT_FIGURES, rests, known_if[how.missing])
+    ]
+    return totals.matched(*sides).selectExpr(*ACCOUNT_KEY, *figures, f"{has_balance} has_balance")
 
 
 def as_report(accounts: DataFrame, how: Reconciliation) -> DataFrame:
@@ -118,16 +97,5 @@ def as_report(accounts: DataFrame, how: Reconciliation) -> DataFrame:
     return accounts.selectExpr(*keys, *REPORT_FIGURES)
 
 
-def _sum_in_parts(figure: str, how: Reconciliation) -> list[Column]:
-    """The exact sum of a figure's finite amounts, and as `<figure>_rest` that of the others."""
-    exact = money.exact_sum(figure)
-    rest = money.non_finite_sum(money.without_nan(figure) if how.nan == "skipped" else figure)
-    if how.in_cents:
-        exact = money.in_cents(exact)
-    if how.nan == "zeroes":
-        exact, rest = [F.when(F.isnan(rest), 0).otherwise(part) for part in (exact, rest)]
-    return [exact.alias(figure), rest.alias(f"{figure}_rest")]
-
-
-def _sum_or_null(amount: str) -> Column:
-    return F.when(F.count(amount) > 0, money.propagating_sum(amount))
+def _sum_or_null(amount: str, figure: str) -> list[Column]:
+    return [F.when(F.count(amount) > 0, money.propagating_sum(amount)).alias(figure)]

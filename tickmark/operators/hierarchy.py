@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.functions import money
-from tickmark.operators import accounts
-from tickmark.operators.completeness import DIFFERENCE, FIGURES, entries
+from tickmark.operators import accounts, totals
 from tickmark.operators.joins import Groups
 from tickmark.sources.schemas import ACCOUNT_KEY
 
@@ -34,29 +32,25 @@ def lineages(tree: DataFrame, node: str, parent: str) -> Groups:
 
 def roll_up_chart(ledger: DataFrame, balance: DataFrame, chart: DataFrame) -> DataFrame:
     """Per chart entry and year, over all units: the figures of all the accounts it covers."""
-    totals = (
-        entries(ledger, balance)
-        .where("fiscal_year is not null")
-        .groupBy("account_number", "fiscal_year")
-        .agg(*[money.exact_sum(figure).alias(figure) for figure in FIGURES])
-        .withColumn("difference", F.expr(DIFFERENCE))
-    )
+    key = ["account_number", "fiscal_year"]
+    own = totals.matched(totals.posted(ledger, key), totals.stated(balance, key), key)
     return (
-        _under_each_ancestor(totals, chart, "account_number", "parent_account_number")
-        .groupBy("account_number", "fiscal_year")
+        _under_each_ancestor(own, chart, "account_number", "parent_account_number")
+        .where("fiscal_year is not null")
+        .groupBy(*key)
         .agg(*accounts.summed_figures())
     )
 
 
 def consolidate(ledger: DataFrame, balance: DataFrame, units: DataFrame) -> DataFrame:
     """Per listed unit, year and account: the figures of the unit and all that it owns."""
-    totals = accounts.account_totals(ledger, balance)
+    own = accounts.account_totals(ledger, balance)
     return (
-        _under_each_ancestor(totals, units, "business_unit_code", "parent_unit_code")
+        _under_each_ancestor(own, units, "business_unit_code", "parent_unit_code")
         .groupBy(*ACCOUNT_KEY)
         .agg(F.count("*").alias("unit_count"), *accounts.summed_figures())
     )
 
 
-def _under_each_ancestor(totals: DataFrame, tree: DataFrame, node: str, parent: str) -> DataFrame:
-    return lineages(tree, node, parent).attach(totals).withColumn(node, F.explode("lineage"))
+def _under_each_ancestor(rows: DataFrame, tree: DataFrame, node: str, parent: str) -> DataFrame:
+    return lineages(tree, node, parent).attach(rows).withColumn(node, F.explode("lineage"))

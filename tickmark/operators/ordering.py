@@ -30,11 +30,11 @@ def sort_rows(rows: DataFrame, order: Sequence[str], partitions: int | None = No
     return in_slices(rows, order, partitions).drop("_slice").sortWithinPartitions(*order)
 
 
-def sort_picked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """`sort_rows` for rows that a scan picks from many more.
+def sort_result(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`sort_rows` for rows that cost more to produce than to shuffle, as those of a join do.
 
     Spark runs the stage before a sort twice, first to sample it. A shuffle in between lets the
-    sample read the picked rows instead of repeating the scan.
+    sample read the finished rows instead.
     """
     return sort_rows(rows.repartition(F.spark_partition_id(), order[0]), order)
 

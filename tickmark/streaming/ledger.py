@@ -4,20 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.functions import money
-from tickmark.functions.keys import all_present, renamed
-from tickmark.operators import unbalanced
-from tickmark.operators.completeness import DIFFERENCE, FIGURES, REPORT_FIGURES
+from tickmark.functions.keys import all_present
+from tickmark.operators import totals, unbalanced
+from tickmark.operators.totals import DIFFERENCE, FIGURES, REPORT_FIGURES
 from tickmark.sources import folders, readers
-from tickmark.sources.schemas import (
-    ACCOUNT_KEY,
-    AMOUNT,
-    BALANCE_KEY,
-    ENDING,
-    JOURNAL,
-    LEDGER,
-    LEDGER_KEY,
-    OPENING,
-)
+from tickmark.sources.schemas import ACCOUNT_KEY, JOURNAL, LEDGER
 from tickmark.sources.stored import DELETED, StoredTable
 from tickmark.streaming.running import Arrivals, upserting
 
@@ -45,9 +36,9 @@ def completeness(spark: SparkSession, gl: Arrivals, tb: str, output: str) -> Dat
         StoredTable(spark, folders.target(spark, output, name, [gl.path, tb]), ACCOUNT_KEY)
         for name in (BALANCES, COMPLETENESS)
     )
+    is_whole = all_present(ACCOUNT_KEY)
     if not balances.versions():
-        figures = {"opening_balance": OPENING, "ending_balance": ENDING}
-        balances.replace(_summed(readers.read_balance(spark, tb), BALANCE_KEY, figures))
+        balances.replace(totals.stated(readers.read_balance(spark, tb)).where(is_whole))
     stated = balances.read()
     if not report.versions():
         report.replace(_reported(stated.withColumn("activity", F.lit(0))))
@@ -55,16 +46,11 @@ def completeness(spark: SparkSession, gl: Arrivals, tb: str, output: str) -> Dat
     def reconciled(changed: DataFrame, version: int) -> DataFrame:
         return _reported(changed.join(stated, ACCOUNT_KEY, "left"))
 
-    posted = _summed(gl.read(spark, LEDGER), LEDGER_KEY, {"activity": AMOUNT})
+    posted = totals.posted(gl.read(spark, LEDGER)).where(is_whole)
     gl.run(spark, output, {COMPLETENESS: upserting(posted, report, prepare=reconciled)})
     return report.read()
 
 
-def _summed(rows: DataFrame, key: list[str], figures: dict[str, str]) -> DataFrame:
-    sums = [money.exact_sum(amount).alias(name) for name, amount in figures.items()]
-    return rows.where(all_present(key)).groupBy(*renamed(key, ACCOUNT_KEY)).agg(*sums)
-
-
 def _reported(accounts: DataFrame) -> DataFrame:
     return (
         accounts.withColumns({figure: F.zeroifnull(figure) for figure in FIGURES})
