@@ -92,6 +92,13 @@ def test_a_wrong_schema_is_found_in_a_later_file_too(spark, tmp_path, fault):
         readers.read_ledger(spark, str(tmp_path))
 
 
+def test_a_feed_without_amounts_is_not_applied(spark, books, tmp_path):
+    feed = tables.arrow("ledger_feed", [change(1, "U", Line())]).drop_columns("gl_local_amount")
+    pq.write_table(feed, tmp_path / "feed.parquet")
+    with pytest.raises(SchemaMismatch, match="expected gl_local_amount double"):
+        updating.upsert_ledger(spark, books.gl, f"{tmp_path}/feed.parquet", f"{tmp_path}/out")
+
+
 def test_the_schema_check_shows_where_the_older_export_differs(spark, odd_books):
     rows = rows_of(deliveries.schema_check(spark, odd_books))
     assert len(rows) == 3 * 8 + 2 * 5
@@ -181,6 +188,12 @@ def test_a_stopped_yearly_audit_keeps_finished_years_and_redoes_the_rest(
     assert spark.read.parquet(str(output / audit.UNBALANCED)).count() == len(lines)
 
 
+def test_yearly_reports_are_ordered_within_each_year(spark, books, tmp_path, as_if_large):
+    resumable.run(spark, books.gl, books.tb, str(tmp_path))
+    assert_ordered(files_of(tmp_path / audit.UNBALANCED / "year=2023"), 0, 1)
+    assert_ordered(files_of(tmp_path / audit.COMPLETENESS / "year=2023"), 0, 1, 2)
+
+
 def test_an_upsert_can_be_repeated_and_sets_bad_changes_aside(spark, books, tmp_path):
     feed = books.path("ledger_feed")
     once = rows_of(updating.upsert_ledger(spark, books.gl, feed, f"{tmp_path}/a"))

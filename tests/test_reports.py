@@ -133,7 +133,7 @@ def test_reconciling_shuffles_only_each_table_s_partial_sums(spark, data_dir, ca
     books = Books(spark, str(data_dir / "sf0.001"))
     completeness.reconcile(books.ledger(), books.balance()).explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 2 and plan.count("partial_count") == 2
+    assert plan.count("Exchange") == 2 and plan.count("functions=[partial_sum") == 2
 
 
 def test_posting_the_corrections_leaves_no_journal_unbalanced(spark, odd_books):

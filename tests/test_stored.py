@@ -29,7 +29,7 @@ def test_the_last_upsert_of_a_key_replaces_all_its_rows(table):
     assert_rows(table.read(), [("a", 5), ("b", 7), (None, 4)])
 
 
-def test_a_replayed_batch_takes_the_place_of_its_first_attempt(table):
+def test_a_replayed_batch_is_stored_once(table):
     for _ in range(2):
         upsert(table, ("c", 6, False), number=1)
     assert_rows(table.read(), [*START, ("c", 6)])

@@ -50,25 +50,27 @@ JOBS: dict[str, Callable] = {
     "query": write_query,
 }
 
-# A job's options are its function's parameters.
-INPUTS = {
-    "gl": "the general ledger",
-    "tb": "the trial balance",
-    "feed": "the change feed",
-    "legacy": "an older ledger export with typed columns and no journal id",
-    "chart": "the chart of accounts",
-    "books": "a folder that holds each table as <name>.parquet",
+# A job takes the options that are named like its function's parameters.
+OPTIONS = {
+    "--gl": {"help": "the general ledger"},
+    "--tb": {"help": "the trial balance"},
+    "--feed": {"help": "the change feed"},
+    "--legacy": {"help": "an older ledger export with typed columns and no journal id"},
+    "--chart": {"help": "the chart of accounts"},
+    "--books": {"help": "a folder that holds each table as <name>.parquet"},
+    "--output": {"help": "the folder to write below"},
+    "--variant": {"help": "which definitions of the reports to use", "choices": audit.VARIANTS},
+    "--name": {"help": "the query", "choices": QUERIES, "metavar": "QUERY"},
+    "--number": {"help": "how many copies to make", "type": int},
+    "--chunks": {"help": "how many copies may share a file (default 10)", "type": int},
+    "--rows-per-step": {"help": "how many input rows the years of one step may have", "type": int},
+    "--file-bytes": {"help": "how much stored input goes into each file", "type": int},
 }
-OPTIONS = INPUTS | {
-    "output": "the folder to write below",
-    "variant": "which definitions of the two reports to use",
-    "number": "how many copies to make",
-    "chunks": "how many copies may share a file",
-    "rows_per_step": "how many input rows the years of one step may have together",
-    "file_bytes": "how much stored input goes into each file",
-    "name": "the query",
+STREAM_OPTIONS = {
+    "--files-per-batch": {"help": "the most files to take in at once", "type": int},
+    "--interval": {"help": "keep running and look for new files this often, like '1 minute'"},
 }
-CHOICES = {"variant": audit.VARIANTS, "name": QUERIES}
+INPUTS = ["gl", "tb", "feed", "legacy", "books"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -77,10 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session.create(f"tickmark {name}", [given[key] for key in INPUTS if key in given])
     if "variant" in given:
         given["variant"] = audit.VARIANTS[given["variant"]]
+    pace = {key: given.pop(key) for key in ("files_per_batch", "interval") if key in given}
     for parameter in _parameters(JOBS[name]):
         if parameter.annotation is Arrivals:
-            pace = given.pop("files_per_batch"), given.pop("interval")
-            given[parameter.name] = Arrivals(given[parameter.name], *pace)
+            given[parameter.name] = Arrivals(given[parameter.name], **pace)
     JOBS[name](spark, **given)
 
 
@@ -90,33 +92,19 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.split("\n")[0], description=text)
-        for parameter in _parameters(job):
-            _add_option(command, parameter)
+        for flag, option in _options(job).items():
+            command.add_argument(flag, default=argparse.SUPPRESS, **option)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    is_required = parameter.default is parameter.empty
-    is_number = parameter.annotation is int
-    shown_default = f" (default {parameter.default})" if is_number and not is_required else ""
-    command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
-        type=int if is_number else str,
-        choices=CHOICES.get(parameter.name),
-        required=is_required,
-        default=argparse.SUPPRESS,
-        help=OPTIONS[parameter.name] + shown_default,
-    )
-    if parameter.annotation is Arrivals:
-        command.add_argument(
-            "--files-per-batch",
-            type=int,
-            default=Arrivals.files_per_batch,
-            help="the most files to take in at once (default %(default)s)",
-        )
-        command.add_argument(
-            "--interval", help="keep running and look for new files this often, like '1 minute'"
-        )
+def _options(job: Callable) -> dict[str, dict]:
+    options = {}
+    for parameter in _parameters(job):
+        flag = "--" + parameter.name.replace("_", "-")
+        options[flag] = OPTIONS[flag] | {"required": parameter.default is parameter.empty}
+        if parameter.annotation is Arrivals:
+            options |= STREAM_OPTIONS
+    return options
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:

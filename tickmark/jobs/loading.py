@@ -61,7 +61,7 @@ def quarantine(spark: SparkSession, gl: str, chart: str, output: str) -> Screene
     accepted_path = folders.target(spark, output, LEDGER, [gl, chart])
     quarantine_path = folders.target(spark, output, QUARANTINE, [gl, chart])
     lines = quality.with_reason(
-        readers.read_ledger(spark, gl), readers.read_declared(spark, chart, schemas.CHART)
+        readers.read_ledger(spark, gl), readers.read_checked(spark, chart, schemas.CHART)
     )
     written = session.side_by_side(
         spark,

@@ -1,9 +1,9 @@
 """Searching a failing account's lines for a small set that adds up exactly to its difference.
 
 Every single line and every pair of lines is tried, however many the account has, in time that grows
-only with their number. Larger sets are tried where they have a common cause: the lines of one
-journal, and all lines of the account. Arbitrary larger sets are not, because among a few hundred
-lines some three add up to almost any figure by chance.
+only with their number. Larger sets are tried where they have a common cause: the surplus copies
+of repeated lines, the lines of one journal, and all lines of the account. Arbitrary larger sets are
+not, because among a few hundred lines some three add up to almost any figure by chance.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,12 +13,13 @@ from tickmark.functions import money
 from tickmark.functions.keys import renamed
 from tickmark.operators import accounts
 from tickmark.operators.joins import Groups
+from tickmark.sources import scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, AMOUNT, DATE, JOURNAL, LEDGER_KEY, LINE
 
 LINE_COLUMNS = [JOURNAL, LINE, DATE, AMOUNT]
 
 # The kinds of set, in order of preference among sets of one size.
-BASES = ["one_line", "one_journal", "all_lines", "two_lines"]
+BASES = ["one_line", "repeated_lines", "one_journal", "all_lines", "two_lines"]
 
 
 def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10) -> DataFrame:
@@ -42,18 +43,10 @@ def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10)
         .select("account", *LINE_COLUMNS, money.rounded(AMOUNT).alias("amount"))
         .where("amount != 0")
     )
+    repeated = scratch.checkpoint(_repeated(lines))
     differences = Groups.of(failing.table.drop(*LEDGER_KEY), ["account"], "line_count")
-    preference = F.array_position(F.lit(BASES), F.col("basis")).alias("preference")
-    candidate = F.struct("set_size", preference, "basis", "low", "high", "journal")
-    best = (
-        _by_amounts(lines, differences)
-        .unionByName(_by_cause(lines, differences), allowMissingColumns=True)
-        .where(F.col("set_size") <= max_lines)
-        .groupBy("account", "line_count")
-        .agg(F.min(candidate).alias("set"))
-        .select("account", "line_count", "set.*")
-    )
-    members = _members(Groups.of(best, ["account"], "line_count").attach(lines), max_lines)
+    best = _smallest(_by_amounts(lines, differences), _by_cause(lines, repeated, differences))
+    members = _members(best.attach(lines), best.attach(repeated), max_lines)
     return failing.table.join(members, "account", "left").select(
         *renamed(LEDGER_KEY, ACCOUNT_KEY),
         *money.as_doubles("difference"),
@@ -63,6 +56,12 @@ def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10)
     )
 
 
+def _repeated(lines: DataFrame) -> DataFrame:
+    """The lines that occur several times, with the number of `surplus` copies."""
+    repeated = lines.groupBy("account", *LINE_COLUMNS).count().where("count > 1")
+    return repeated.withColumn("surplus", F.col("count") - 1).drop("count")
+
+
 def _by_amounts(lines: DataFrame, differences: Groups) -> DataFrame:
     """The single amounts, and the pairs of a `low` and a `high` one, that give the difference.
 
@@ -92,8 +91,8 @@ def _by_amounts(lines: DataFrame, differences: Groups) -> DataFrame:
     )
 
 
-def _by_cause(lines: DataFrame, differences: Groups) -> DataFrame:
-    """Each `journal`, and each whole account, whose lines there add up to the difference."""
+def _by_cause(lines: DataFrame, repeated: DataFrame, differences: Groups) -> DataFrame:
+    """Each `journal`, whole account and set of surplus copies that adds up to the difference."""
     journals = lines.groupBy("account", F.col(JOURNAL).alias("journal")).agg(
         F.lit("one_journal").alias("basis"),
         F.count("*").alias("set_size"),
@@ -104,16 +103,41 @@ def _by_cause(lines: DataFrame, differences: Groups) -> DataFrame:
         F.sum("set_size").alias("set_size"),
         F.sum("total").alias("total"),
     )
-    sets = differences.look_up(journals.unionByName(wholes, allowMissingColumns=True))
-    return sets.where("if(journal is not null or basis = 'all_lines', total, 0) = difference")
+    copies = repeated.groupBy("account").agg(
+        F.lit("repeated_lines").alias("basis"),
+        F.sum("surplus").alias("set_size"),
+        money.exact_sum(AMOUNT, times="surplus").alias("total"),
+    )
+    sets = journals.unionByName(wholes.union(copies), allowMissingColumns=True)
+    # Lines without a journal id are no journal.
+    return differences.look_up(sets).where(
+        "if(basis = 'one_journal' and journal is null, 0, total) = difference"
+    )
 
 
-def _members(lines: DataFrame, max_lines: int) -> DataFrame:
+def _smallest(by_amounts: DataFrame, by_cause: DataFrame) -> Groups:
+    preference = F.array_position(F.lit(BASES), F.col("basis")).alias("preference")
+    candidate = F.struct("set_size", preference, "basis", "low", "high", "journal")
+    best = (
+        by_amounts.unionByName(by_cause, allowMissingColumns=True)
+        .groupBy("account", "line_count")
+        .agg(F.min(candidate).alias("set"))
+        .select("account", "line_count", "set.*")
+    )
+    return Groups.of(best, ["account"], "line_count")
+
+
+def _members(lines: DataFrame, repeated: DataFrame, max_lines: int) -> DataFrame:
     """The lines of each account's chosen set. Of several with a wanted amount, the first ones."""
+    is_small = F.col("set_size") <= max_lines
     # With a constant limit Spark cuts each group before the shuffle, so none is gathered whole.
     alike = Window.partitionBy("account", "amount").orderBy(*LINE_COLUMNS)
-    return (
-        lines.where(f"amount in (low, high) or {JOURNAL} = journal or basis = 'all_lines'")
+    chosen = (
+        lines.where(is_small)
+        .where(f"amount in (low, high) or {JOURNAL} = journal or basis = 'all_lines'")
         .withColumn("copy", F.row_number().over(alike))
         .where(f"copy <= {max_lines} and copy <= if(low != high, 1, set_size)")
     )
+    surplus = repeated.where(is_small & (F.col("basis") == "repeated_lines"))
+    copies = surplus.withColumn("copy", F.expr("explode(sequence(1, surplus))"))
+    return chosen.unionByName(copies, allowMissingColumns=True)

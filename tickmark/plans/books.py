@@ -30,7 +30,7 @@ class Books:
         return readers.read_declared(self.spark, self.tb, schemas.BALANCE)
 
     def feed(self) -> DataFrame:
-        return readers.read_feed(self.spark, self.path("ledger_feed"))
+        return readers.read_declared(self.spark, self.path("ledger_feed"), schemas.FEED)
 
     def reviews(self) -> DataFrame:
         return readers.read_declared(self.spark, self.path("journal_reviews"), schemas.REVIEWS)

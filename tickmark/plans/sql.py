@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the queries' reference statements share."""
+"""Pieces of DuckDB SQL that the statements beside the queries share."""
 
 LEDGER_COLUMNS = """gl_business_unit_code, gl_doc_number, gl_fiscal_year, gl_line_number,
     gl_effective_date, gl_account_number, gl_local_amount, gl_journal_id"""

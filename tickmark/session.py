@@ -12,11 +12,16 @@ from pyspark.sql import SparkSession
 
 from tickmark.sources import folders
 
+# Stored input per shuffle partition, and the most partitions that a stage should have.
+INPUT_BYTES_PER_PARTITION = 32 << 20
+MAX_PARTITIONS = 200_000
+
 # Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
 DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ledgers compress tenfold and more, so a task should take fewer bytes than Spark assumes.
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionNum": str(MAX_PARTITIONS),
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -24,10 +29,6 @@ DEFAULTS = {
     "spark.sql.unionOutputPartitioning": "false",
 }
 
-# Stored input per shuffle partition.
-INPUT_BYTES_PER_PARTITION = 32 << 20
-MAX_PARTITIONS = 200_000
-
 # Spark's own threshold is low because it judges by estimates. This one is for measured sizes.
 BROADCAST_BYTES = 64 << 20
 
@@ -62,8 +63,8 @@ def sized_for(spark: SparkSession, inputs: Sequence[str]) -> dict[str, str]:
     """The number of shuffle partitions that suits the inputs' size and occupies every core."""
     size = sum(folders.size_in_bytes(spark, path) for path in inputs)
     by_size = min(math.ceil(size / INPUT_BYTES_PER_PARTITION), MAX_PARTITIONS)
-    partitions = max(by_size, spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores * max(math.ceil(by_size / cores), 1))}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

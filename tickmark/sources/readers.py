@@ -2,7 +2,7 @@
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tickmark.sources import schemas
 
@@ -45,5 +45,10 @@ def read_balance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read changes to ledger lines."""
+    """Read changes that must have the feed's schema. Their UTC times may be stored without zone."""
+    found = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in read_merged(spark, path).schema
+    ]
+    schemas.require(StructType(found), schemas.FEED, str(path))
     return read_declared(spark, path, schemas.FEED)

@@ -20,10 +20,11 @@ from tickmark.sources import folders
 MARKER = "_COMMITTED"
 DELETED = "_deleted"
 
-# Changes are folded into a full version once there are this many and they have reached this share
-# of its size, so that rewriting never costs more than a few times the changes themselves.
+# Every so many upserts, the changes are folded into a full version if they have reached this share
+# of its size, which keeps rewriting in proportion to them, or if they have become too many to list.
 COMPACT_AFTER_VERSIONS = 16
 COMPACT_AT_SHARE = 0.25
+MAX_VERSIONS = 4_096
 
 
 class Version(NamedTuple):
@@ -77,10 +78,14 @@ class StoredTable:
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Store at most one row per null-free key. A true `DELETED` column removes the key.
 
-        A stream passes a version `number` that follows from its batch, so that a replayed batch
-        takes the place of its first attempt.
+        A stream passes a version `number` that follows from its batch, so that a replayed batch is
+        not stored twice. It is still computed, since that is what advances the stream's state.
         """
-        number = self._next_number() if number is None else number
+        following = self._next_number()
+        number = following if number is None else number
+        if number < following:
+            rows.write.format("noop").mode("append").save()
+            return
         flag = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({DELETED: flag, "_version": F.lit(number).cast("long")})
         self._commit(changes, number, "changes")
@@ -88,10 +93,10 @@ class StoredTable:
     def compact_if_due(self) -> None:
         """Fold the changes into a new full version if they have piled up."""
         first, *later = self.versions()
-        if len(later) < COMPACT_AFTER_VERSIONS:
+        if not later or len(later) % COMPACT_AFTER_VERSIONS:
             return
-        piled_up = sum(folders.size_in_bytes(self.spark, version.path) for version in later)
-        if piled_up >= COMPACT_AT_SHARE * folders.size_in_bytes(self.spark, first.path):
+        base, *changes = [folders.size_in_bytes(self.spark, each.path) for each in [first, *later]]
+        if sum(changes) >= COMPACT_AT_SHARE * base or len(changes) >= MAX_VERSIONS:
             self._commit(self.read(), later[-1].number, "full")
 
     def _latest_changes(self, versions: list[Version]) -> DataFrame:

@@ -84,7 +84,7 @@ def overdue_journals(spark: SparkSession, feed: Arrivals, output: str) -> DataFr
         arrived = write_dataset(batch, folders.child(receipts, f"{version:08d}"))
         touched = Groups.of(arrived.select(JOURNAL).distinct(), [JOURNAL])
         so_far = readers.read_declared(spark, folders.child(receipts, "*"), batch.schema)
-        return _alerts(touched.matching(so_far))
+        return _alerts(touched.candidates(so_far))
 
     feed.run(spark, output, {ALERTS: upserting(lines, table, judged)})
     return table.read_or_empty(ALERT_SCHEMA)
