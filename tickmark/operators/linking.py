@@ -11,39 +11,8 @@ from tickmark.operators.joins import Groups
 from tickmark.sources import scratch
 from tickmark.sources.schemas import JOURNAL, LEDGER_KEY
 
-
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Replace the column `node` by one representative of all the nodes connected with it.
-
-    `edges` has the columns `source` and `target`. In each pass every node merges into the
-    neighbour with the lowest hash, under a new hash each time. A share of the nodes disappears per
-    pass whatever the graph's shape, so even a long chain takes only logarithmically many.
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.)
-    """
-    for salt in count():
-        both_ways = edges.where("source != target").selectExpr(
-            "stack(2, source, target, target, source) as (node, neighbour)"
-        )
-        links, measured = scratch.measured(scratch.table, both_ways.distinct(), links="count(*)")
-        if measured["links"] == 0:
-            return rows
-        merges = Groups.of(
-            links.selectExpr("node", "explode(array(node, neighbour)) as near")
-            .groupBy("node")
-            .agg(
-                F.expr(f"min_by(near, xxhash64({salt}, near)) as merged"),
-                F.expr("count_if(near != node) as degree"),
-            ),
-            ["node"],
-            "degree",
-        )
-        halfway = merges.look_up(links).selectExpr("merged as source", "neighbour as node")
-        edges = merges.look_up(halfway).selectExpr("source", "merged as target")
-        rows = (
-            merges.look_up(rows.withColumnRenamed(node, "node"))
-            .withColumn(node, F.coalesce("merged", "node"))
-            .select(rows.columns)
-        )
+# So many passes go by the nodes' own order, which is quickest on stars around low nodes.
+ORDERED_PASSES = 4
 
 
 def exception_groups(ledger: DataFrame, balance: DataFrame) -> DataFrame:
@@ -80,3 +49,40 @@ def exception_groups(ledger: DataFrame, balance: DataFrame) -> DataFrame:
         JOURNAL, f"{JOURNAL} as group_id", "1L as journal_count", "0L as account_count"
     )
     return linked.drop("account").unionByName(alone)
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Replace the column `node` by one representative of all the nodes connected with it.
+
+    `edges` has the columns `source` and `target`. In each pass every node merges into its lowest
+    neighbour. Later passes judge that by a new hash each time, so that a share of the nodes goes
+    whatever the graph's shape, and even a long chain takes only logarithmically many passes.
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.)
+    """
+    for number in count():
+        both_ways = edges.where("source != target").selectExpr(
+            "stack(2, source, target, target, source) as (source, target)"
+        )
+        edges, measured = scratch.measured(scratch.table, both_ways.distinct(), edges="count(*)")
+        if measured["edges"] == 0:
+            return rows
+        merges = _merges(edges, "near" if number < ORDERED_PASSES else f"xxhash64({number}, near)")
+        edges = _merged(_merged(edges, "source", merges), "target", merges)
+        rows = _merged(rows, node, merges)
+
+
+def _merges(edges: DataFrame, rank: str) -> Groups:
+    """Per node, where two steps lead if each goes to the `near` node of lowest `rank`, or stays."""
+    steps = (
+        edges.selectExpr("source as _node", "explode(array(source, target)) as near")
+        .groupBy("_node")
+        .agg(F.expr(f"min_by(near, {rank}) as _into"), F.expr("count_if(near != _node) as _degree"))
+    )
+    once = Groups.of(steps, ["_node"], "_degree")
+    twice = _merged(once.table.toDF("start", "reached", "degree"), "reached", once)
+    return Groups.of(twice.toDF(*steps.columns), ["_node"], "_degree")
+
+
+def _merged(rows: DataFrame, node: str, merges: Groups) -> DataFrame:
+    found = merges.look_up(rows.withColumnRenamed(node, "_node"))
+    return found.withColumn(node, F.coalesce("_into", "_node")).select(rows.columns)

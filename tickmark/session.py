@@ -25,6 +25,7 @@ DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
     "spark.sql.unionOutputPartitioning": "false",
 }
