@@ -1,6 +1,8 @@
 """The streams give the same final result whatever the batches, their order, and stops between."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,8 @@ from tests.tables import NEW_YEAR, Balance, Line, change, journal
 from tickmark import cli
 from tickmark.plans import streams
 from tickmark.plans.books import Books
-from tickmark.sources.schemas import ADDRESS, AMOUNT
+from tickmark.sources.schemas import ADDRESS, AMOUNT, JOURNAL
+from tickmark.sources.stored import StoredTable
 from tickmark.streaming import feed, ledger, monitors
 from tickmark.streaming.running import CHECKPOINTS, Arrivals
 
@@ -58,7 +61,8 @@ def deliver(tmp_path):
     inbox.mkdir()
 
     def delivered(table, *rows):
-        tables.write(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
+        whole = Path(tables.write(tmp_path / "underway", table, rows))
+        whole.rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
         return Arrivals(str(inbox))
 
     return delivered
@@ -103,6 +107,24 @@ def test_a_journal_leaves_the_list_when_it_balances_and_returns_if_it_breaks(
         assert_rows(ledger.unbalanced_journals(spark, files, f"{tmp_path}/out"), expected)
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, deliver, tmp_path):
+    files = Arrivals(deliver("general_ledger", *journal("J", 5.0)).path, interval="1 second")
+    stored = StoredTable(spark, f"{tmp_path}/out/{ledger.UNBALANCED}", [JOURNAL])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ledger.unbalanced_journals, spark, files, f"{tmp_path}/out")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("general_ledger", *journal("J", 2.0))
+            query.processAllAvailable()
+            assert_rows(stored.read(), [("J", 2, 7.0)])
+        finally:
+            query.stop()
+    assert_rows(job.result(), [("J", 2, 7.0)])
+
+
 def test_accounts_show_what_is_missing_until_their_lines_arrive(spark, deliver, tmp_path):
     tb = tables.write(tmp_path / "tb.parquet", "trial_balance", [Balance(ending=5.0)])
     for lines, activity in [([], 0.0), (journal("J", 5.0), 5.0)]:

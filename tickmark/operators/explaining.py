@@ -109,10 +109,9 @@ def _by_cause(lines: DataFrame, repeated: DataFrame, differences: Groups) -> Dat
         money.exact_sum(AMOUNT, times="surplus").alias("total"),
     )
     sets = journals.unionByName(wholes.union(copies), allowMissingColumns=True)
-    # Lines without a journal id are no journal.
-    return differences.look_up(sets).where(
-        "if(basis = 'one_journal' and journal is null, 0, total) = difference"
-    )
+    # Lines without an id are no journal. A filter of its own would be pushed into a second scan.
+    is_set = "basis != 'one_journal' or journal is not null"
+    return differences.look_up(sets).where(f"if({is_set}, total, null) = difference")
 
 
 def _smallest(by_amounts: DataFrame, by_cause: DataFrame) -> Groups:

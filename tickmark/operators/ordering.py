@@ -96,14 +96,14 @@ def _running(
 
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = earlier.partitionBy("_slice", *groups).orderBy(*order)
-    running = sliced.repartitionById(measured["count"], "_slice").withColumns(
-        {f"{name}_within": aggregate(value).over(earlier_rows) for name, value in values.items()}
-    )
+    within = {f"{name}_within": aggregate(values[name]).over(earlier_rows) for name in values}
     if measured["count"] == 1:
-        return running.withColumns({f"{name}_carried": F.lit(None) for name in values})
+        return sliced.withColumns(within | {f"{name}_carried": F.lit(None) for name in values})
+    running = sliced.repartitionById(measured["count"], "_slice").withColumns(within)
 
-    # Only a slice's first group can have begun in an earlier slice: at most one row per slice.
-    group = F.struct(F.lit(0), *groups).alias("_group")
+    # This window holds a row per slice. Its key starts with a field that is always true but no
+    # literal, or without groups Spark would warn that all the data goes to one task.
+    group = F.struct(F.col("_slice") >= 0, *groups).alias("_group")
     earlier_slices = earlier.partitionBy("_group").orderBy("_slice")
     carries = {f"{name}_carried": aggregate(F.col(name)).over(earlier_slices) for name in values}
     carried = (
@@ -112,4 +112,5 @@ def _running(
         .withColumns(carries)
         .dropna(how="all", subset=list(carries))
     )
+    # Only a slice's first group can have begun in an earlier slice: at most one row per slice.
     return running.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")

@@ -57,12 +57,13 @@ def _copied(seed: DataFrame, year: str, order: list[str], copies: int, per_chunk
     slices = parts * math.ceil(cores / parts) if chunks > cores else parts
 
     seed_order = [name for name in order if name != year]
+    is_cut = slices > 1
+    sliced = in_slices(seed, seed_order, slices) if is_cut else seed.withColumn("_slice", F.lit(0))
     first_copy = f"_chunk * {per_chunk}"
     numbers = f"sequence({first_copy}, least({first_copy} + {per_chunk}, {copies}) - 1)"
     partition = f"int(_chunk * {parts} + _slice div {slices // parts})"
     return (
-        in_slices(seed, seed_order, slices)
-        .withColumn("_chunk", F.expr(f"explode(sequence(0, {chunks - 1}))"))
+        sliced.withColumn("_chunk", F.expr(f"explode(sequence(0, {chunks - 1}))"))
         .repartitionById(chunks * parts, F.expr(partition))
         .sortWithinPartitions(*seed_order)
         .withColumn("_copy", F.explode(F.expr(numbers)))

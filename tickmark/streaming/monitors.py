@@ -12,7 +12,7 @@ from tickmark.functions import dates, money
 from tickmark.functions.keys import null_as_value
 from tickmark.operators import changes
 from tickmark.operators.joins import Groups
-from tickmark.sources import folders, readers
+from tickmark.sources import folders
 from tickmark.sources.schemas import AMOUNT, FEED, JOURNAL, UNIT
 from tickmark.sources.stored import DELETED, StoredTable
 from tickmark.sources.writers import write_dataset
@@ -68,7 +68,7 @@ def overdue_journals(spark: SparkSession, feed: Arrivals, output: str) -> DataFr
 
     A file delivered out of order can move a journal's opening, and with it the lines that were in
     time. So the received lines are kept in a table, where a journal of any size is spread over many
-    tasks, and each batch judges anew only the journals that it touches.
+    tasks. Each batch scans that table, but shuffles and judges only the journals that it touches.
     """
     receipts = folders.target(spark, output, RECEIPTS, [feed.path])
     table = StoredTable(spark, folders.target(spark, output, ALERTS, [feed.path]), [JOURNAL])
@@ -83,7 +83,7 @@ def overdue_journals(spark: SparkSession, feed: Arrivals, output: str) -> DataFr
     def judged(batch: DataFrame, version: int) -> DataFrame:
         arrived = write_dataset(batch, folders.child(receipts, f"{version:08d}"))
         touched = Groups.of(arrived.select(JOURNAL).distinct(), [JOURNAL])
-        so_far = readers.read_declared(spark, folders.child(receipts, "*"), batch.schema)
+        so_far = spark.read.schema(batch.schema).parquet(receipts, recursiveFileLookup=True)
         return _alerts(touched.candidates(so_far))
 
     feed.run(spark, output, {ALERTS: upserting(lines, table, judged)})
