@@ -68,6 +68,15 @@ def test_column_names_may_have_capitals(spark, books, tmp_path):
     assert_rows(written.unbalanced, [("J", "1", "2023-03-01", "100", 1.0)])
 
 
+def test_the_standard_audit_takes_decimal_amounts(spark, tmp_path):
+    lines = tables.ledger(spark, journal("J", 0.1, 0.2) + journal("K", 5.0, -5.0))
+    amount = lines.gl_local_amount.cast("decimal(18,2)")
+    lines.withColumn("gl_local_amount", amount).write.parquet(f"{tmp_path}/gl")
+    tb = tables.write(tmp_path / "tb.parquet", "trial_balance", [Balance(ending=0.25)])
+    written = audit.run(spark, f"{tmp_path}/gl", tb, f"{tmp_path}/out")
+    assert_rows(written.summary(), [("unbalanced", 2, 0.3), ("completeness", 1, 0.05)])
+
+
 @pytest.mark.parametrize("spoil", SPOILED.values(), ids=SPOILED)
 def test_a_wrong_schema_stops_a_job_before_it_writes(spark, books, tmp_path, spoil):
     gl, output = f"{tmp_path}/gl.parquet", f"{tmp_path}/out"
@@ -140,6 +149,11 @@ def test_stacked_files_are_sorted_and_never_mix_chunks(
             assert_ordered([file], *order)
 
 
+def test_stacking_past_year_9999_keeps_every_copy_apart(spark):
+    stacked = stacking.stack_ledger(tables.ledger(spark, [Line()]), copies=10_002, per_chunk=500)
+    assert_rows(stacked.select("gl_journal_id"), [(f"U1-1-{n:04d}",) for n in range(10_002)])
+
+
 def test_a_rewritten_ledger_has_even_files_over_successive_ranges(spark, data_dir, tmp_path):
     gl = str(data_dir / "sf0.01" / "general_ledger.parquet")
     loading.rewrite(spark, gl, str(tmp_path), file_bytes=25_000)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
+from tickmark import session
 from tickmark.operators import joins, ordering
 from tickmark.operators.joins import Groups, blocked_join
 
@@ -69,6 +70,23 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(rows, as_if_large
     assert largest_share(Groups.of(picked(rows), ["key"], "count").look_up(rows)) < 0.2
 
 
+def test_a_hot_key_of_unknown_size_is_split_by_adaptive_execution(spark):
+    key = "if(id % 3 = 0, 'hot', string(id % 5000)) as key"
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    other = spark.newSession()
+    session.set_defaults(other, session.DEFAULTS | settings)
+    rows = other.range(0, 90_000, 1, 16).selectExpr(key, "xxhash64(id) as value")
+    groups = Groups.of(rows.select("key").distinct(), ["key"])
+    placed = rows_of(groups.matching(rows).withColumn("task", F.spark_partition_id()))
+    hot_rows = Counter(task for key, _, task in placed if key == "hot")
+    assert hot_rows.total() == 30_000 and max(hot_rows.values()) <= 10_000
+
+
 def test_a_many_to_many_key_is_joined_whole_and_spread(spark, as_if_large):
     sized = ["id < 40 as key", "if(id < 40, 40, 2) left_rows", "if(id < 40, 40, 2) right_rows"]
     left, right = (spark.range(42).selectExpr(*sized, f"id as {name}") for name in "ab")

@@ -79,7 +79,7 @@ def refresh_completeness(
     )
     table.upsert(_storable(touched.where(is_stale)))
     table.compact_if_due()
-    return _with_figures(_storable(touched.where("fed_activity != 0"))).selectExpr(
+    return _storable(touched.where("fed_activity != 0")).selectExpr(
         *ACCOUNT_KEY,
         "double(difference - fed_activity) as old_difference",
         "double(difference) as new_difference",
@@ -89,18 +89,17 @@ def refresh_completeness(
 def refreshed_report(spark: SparkSession, output: str) -> DataFrame:
     """The report that `refresh_completeness` keeps, without accounts that have no rows left."""
     stored = StoredTable(spark, folders.child(output, COMPLETENESS), ACCOUNT_KEY).read()
-    current = _with_figures(stored).where(f"{' + '.join(_COUNTS)} > 0")
+    current = stored.where(f"{' + '.join(_COUNTS)} > 0")
     return current.select(*ACCOUNT_KEY, *money.as_doubles(*REPORT_FIGURES))
 
 
 def _storable(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        *ACCOUNT_KEY,
-        *[f"cast(zeroifnull({name}) as {money.MONEY}) as {name}" for name in _AMOUNTS],
-        *[f"zeroifnull({name}) as {name}" for name in _COUNTS],
+    return (
+        rows.selectExpr(
+            *ACCOUNT_KEY,
+            *[f"cast(zeroifnull({name}) as {money.MONEY}) as {name}" for name in _AMOUNTS],
+            *[f"zeroifnull({name}) as {name}" for name in _COUNTS],
+        )
+        .withColumn("activity", F.expr("exported_activity + fed_activity"))
+        .withColumn("difference", F.expr(DIFFERENCE))
     )
-
-
-def _with_figures(stored: DataFrame) -> DataFrame:
-    activity = F.col("exported_activity") + F.col("fed_activity")
-    return stored.withColumn("activity", activity).withColumn("difference", F.expr(DIFFERENCE))
