@@ -60,6 +60,13 @@ def test_each_rule_flags_its_own_journals_and_lines(spark, rule, flagged, shown_
     assert_rows([row for row in rows if row[0] == "cent"], [("cent", x) for x in shown_of_cent])
 
 
+@pytest.mark.parametrize("rule", [unbalanced.CENTS, unbalanced.EPSILON], ids=["cents", "epsilon"])
+def test_a_nan_is_found_although_the_file_s_statistics_leave_it_out(spark, tmp_path, rule):
+    path = tables.write(tmp_path / "gl.parquet", "general_ledger", journal("J", 0.0, NAN))
+    report = unbalanced.unbalanced_lines(spark.read.parquet(path), rule)
+    assert_rows(report.select(JOURNAL, AMOUNT), [("J", NAN)])
+
+
 def test_decimal_amounts_never_pass_through_floating_point(spark):
     large = Decimal("9999999999999999.99")
     amounts = [("off", large), ("off", Decimal("0.01") - large), ("even", large), ("even", -large)]

@@ -28,10 +28,10 @@ class BalanceRule:
 # Off by a cent when halves round away from zero. A NaN amount makes its journal unbalanced.
 CENTS = BalanceRule(keeps=lambda amount: amount != 0, flags=money.is_off)
 
-# Off by more than noise, which catches imbalances below a cent. Lines within noise are dropped by
-# two comparisons rather than abs(), which Parquet could not check against its statistics.
+# Off by more than noise, which catches imbalances below a cent. The abs() keeps the filter from
+# Parquet's statistics, which leave out NaN and would skip a file that has only noise besides.
 EPSILON = BalanceRule(
-    keeps=lambda amount: (amount > money.EPSILON) | (amount < -money.EPSILON),
+    keeps=lambda amount: F.abs(amount) > money.EPSILON,
     flags=lambda total: F.abs(total) > money.EPSILON,
 )
 

@@ -26,6 +26,8 @@ DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A sketch per account and year fits in memory. Beyond this many groups Spark sorts the lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
     "spark.sql.unionOutputPartitioning": "false",
 }

@@ -88,7 +88,8 @@ class StoredTable:
             return
         flag = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({DELETED: flag, "_version": F.lit(number).cast("long")})
-        self._commit(changes, number, "changes")
+        is_empty = following == 0
+        self._commit(changes.where(~flag) if is_empty else changes, number, "changes")
 
     def compact_if_due(self) -> None:
         """Fold the changes into a new full version if they have piled up."""
