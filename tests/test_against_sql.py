@@ -4,7 +4,8 @@ import inspect
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests import tables
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tickmark.cli import QUERIES
 
 STATEMENTS = {
@@ -37,3 +38,10 @@ def test_on_empty_books(spark, empty_books, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_and_scores_of_empty_books_are_empty(spark, empty_books, name):
     assert QUERIES[name](spark, empty_books).collect() == []
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_estimates_and_scores_do_not_depend_on_the_order_of_rows(spark, odd_books, tmp_path, name):
+    backwards = {table: rows[::-1] for table, rows in tables.odd_rows(seed=1).items()}
+    reordered = tables.write_books(tmp_path, backwards)
+    assert_rows(QUERIES[name](spark, reordered), rows_of(QUERIES[name](spark, odd_books)))

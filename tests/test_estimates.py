@@ -12,6 +12,7 @@ from tests import tables
 from tests.comparing import assert_rows, connect, rows_of
 from tests.tables import Line, journal
 from tickmark.models import anomalies, risk, suggestions, trend
+from tickmark.operators import screens
 from tickmark.plans import analytics
 from tickmark.plans.books import Books
 
@@ -58,6 +59,17 @@ def test_journal_counts_are_within_a_few_percent(spark, folder):
         assert found[account, year] == (lines, pytest.approx(journals, rel=0.04, abs=1))
 
 
+def test_repeating_or_reordering_lines_does_not_move_a_journal_estimate(spark):
+    lines = spark.range(0, 60_000, 1, 1).selectExpr(
+        "string(id % 3) gl_account_number", "'2023' gl_fiscal_year", "string(id) gl_journal_id"
+    )
+    once, twice = (
+        screens.journal_counts(ledger).drop("line_count")
+        for ledger in (lines, lines.union(lines).repartition(5))
+    )
+    assert_rows(twice, rows_of(once))
+
+
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, folder):
     exact = answer(
         folder,

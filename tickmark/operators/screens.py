@@ -95,12 +95,15 @@ def journal_counts(ledger: DataFrame) -> DataFrame:
         .groupBy(ACCOUNT, YEAR)
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("journal", SKETCH_BITS).alias("sketch"))
     )
+    # The estimate of a sketch that was never merged depends on the order of its input. Merging it
+    # with itself leaves only the set of journals to decide.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         yearly.withColumn("fiscal_year", F.expr(f"explode(array({YEAR}, null))"))
         .groupBy(F.col(ACCOUNT).alias("account_number"), "fiscal_year")
         .agg(
             F.sum("lines").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("journal_estimate"),
+            F.hll_sketch_estimate(merged).alias("journal_estimate"),
         )
     )
 

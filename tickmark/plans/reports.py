@@ -31,29 +31,32 @@ _BY_HALF_EVEN = _flagged_sql(
 _FLAGGED_LINES = f"select {sql.LINE_COLUMNS} from kept semi join flagged using (gl_journal_id)"
 
 
-def _matched_sql(total: str, rows: str = "true") -> str:
-    """Both tables summed per key and joined. `total` is a template over `amount` and `rest`."""
+def _matched_sql(exact: str = "sum({0})", rest: str = "sum({1})", rows: str = "true") -> str:
+    """Both tables summed per key and joined. The sums are templates over an amount and its rest."""
+
+    def sums(amount: str, its_rest: str) -> str:
+        return f"{exact} as {{0}}, {rest} as {{1}}".format(amount, its_rest)
+
     return f"""
 with {sql.LINES}, {sql.BALANCES}, posted as (
-    select gl_business_unit_code, gl_fiscal_year, gl_account_number,
-        {total.format(amount="amount", rest="rest")} as activity
+    select gl_business_unit_code, gl_fiscal_year, gl_account_number, {sums("amount", "rest")}
     from lines where {rows} group by all
 ), stated as (
-    select {sql.KEY}, {total.format(amount="opening", rest="opening_rest")} as opening_balance,
-        {total.format(amount="ending", rest="ending_rest")} as ending_balance
+    select {sql.KEY}, {sums("opening", "opening_rest")}, {sums("ending", "ending_rest")}
     from balances where {rows} group by all
 ), matched as (
+    select *, opening::double + opening_rest as opening_balance, amount::double + rest as activity,
+        ending::double + ending_rest as ending_balance,
+        (coalesce(opening, 0) + coalesce(amount, 0) - coalesce(ending, 0))::double
+            + coalesce(opening_rest, 0) + coalesce(rest, 0) - coalesce(ending_rest, 0) as difference
     from stated full join posted on business_unit_code = gl_business_unit_code
         and fiscal_year = gl_fiscal_year and account_number = gl_account_number
 )"""
 
 
-_PROPAGATING = "sum({amount})::double + sum({rest})"
-_FILLED_DIFFERENCE = """
-    round(coalesce(opening_balance, 0) + coalesce(activity, 0) - coalesce(ending_balance, 0), 6)
-        as difference"""
-_FILLED = f"""coalesce(opening_balance, 0) as opening_balance, coalesce(activity, 0) as activity,
-    coalesce(ending_balance, 0) as ending_balance, {_FILLED_DIFFERENCE}"""
+_NAN_AS_ZERO = "if(isnan(sum({1})), 0, sum({0}))", "if(isnan(sum({1})), 0, sum({1}))"
+_FILLED = """coalesce(opening_balance, 0) as opening_balance, coalesce(activity, 0) as activity,
+    coalesce(ending_balance, 0) as ending_balance, difference"""
 _EITHER_KEY = """coalesce(business_unit_code, gl_business_unit_code) as business_unit_code,
     coalesce(fiscal_year, gl_fiscal_year) as fiscal_year,
     coalesce(account_number, gl_account_number) as account_number"""
@@ -173,7 +176,7 @@ def completeness_full(spark: SparkSession, folder: str) -> DataFrame:
     return _written_accounts(Books(spark, folder), audit.STANDARD)
 
 
-COMPLETENESS_FULL_SQL = f"""{_matched_sql("if(isnan(sum({rest})), 0, " + _PROPAGATING + ")")}
+COMPLETENESS_FULL_SQL = f"""{_matched_sql(*_NAN_AS_ZERO)}
 select {sql.KEY}, {_FILLED} from matched"""
 
 
@@ -183,9 +186,9 @@ def completeness_unfilled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COMPLETENESS_UNFILLED_SQL = f"""
-{_matched_sql("sum({amount})::double + sum(if(isnan({rest}), 0, {rest}))", sql.WHOLE_KEY)}
+{_matched_sql(rest="sum(if(isnan({1}), 0, {1}))", rows=sql.WHOLE_KEY)}
 select {sql.KEY}, opening_balance, activity, ending_balance,
-    round(opening_balance + activity - ending_balance, 6) as difference
+    if(opening_balance + activity is null, null, difference) as difference
 from matched"""
 
 
@@ -194,8 +197,8 @@ def completeness_tb_left(spark: SparkSession, folder: str) -> DataFrame:
     return _written_accounts(Books(spark, folder), audit.VALIDATED)
 
 
-COMPLETENESS_TB_LEFT_SQL = f"""{_matched_sql(_PROPAGATING)}
-select {sql.KEY}, opening_balance, activity, ending_balance, {_FILLED_DIFFERENCE}
+COMPLETENESS_TB_LEFT_SQL = f"""{_matched_sql()}
+select {sql.KEY}, opening_balance, activity, ending_balance, difference
 from matched where opening_balance is not null"""
 
 
@@ -204,7 +207,7 @@ def completeness_full_coalesced(spark: SparkSession, folder: str) -> DataFrame:
     return _written_accounts(Books(spark, folder), audit.KEYED)
 
 
-COMPLETENESS_FULL_COALESCED_SQL = f"""{_matched_sql(_PROPAGATING)}
+COMPLETENESS_FULL_COALESCED_SQL = f"""{_matched_sql()}
 select {_EITHER_KEY}, {_FILLED} from matched"""
 
 
@@ -213,7 +216,7 @@ def completeness_rounded(spark: SparkSession, folder: str) -> DataFrame:
     return _written_accounts(Books(spark, folder), audit.ROUNDED)
 
 
-COMPLETENESS_ROUNDED_SQL = f"""{_matched_sql("round(sum({amount}), 2)::double + sum({rest})")}
+COMPLETENESS_ROUNDED_SQL = f"""{_matched_sql("round(sum({0}), 2)")}
 select {_EITHER_KEY}, {_FILLED} from matched"""
 
 
