@@ -16,8 +16,11 @@ from tickmark.sources import folders
 INPUT_BYTES_PER_PARTITION = 32 << 20
 MAX_PARTITIONS = 200_000
 
+# Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
+REQUIRED = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Settings that suit these jobs. Whatever the cluster or spark-submit sets takes precedence.
-DEFAULTS = {
+DEFAULTS = REQUIRED | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ledgers compress tenfold and more, so a task should take fewer bytes than Spark assumes.
     "spark.sql.files.maxPartitionBytes": "32m",
@@ -28,8 +31,6 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A sketch per account and year fits in memory. Beyond this many groups Spark sorts the lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Spark 4.1 can wrongly skip the shuffle after a union whose inputs were re-planned at run time.
-    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # Spark's own threshold is low because it judges by estimates. This one is for measured sizes.

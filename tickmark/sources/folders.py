@@ -1,6 +1,7 @@
 """Looking at files through Hadoop's file system, so that any path Spark can read works here too."""
 
 from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,8 +56,14 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file."""
+    write_file(spark, file, b"")
+
+
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file."""
     system, path = _resolve(spark, file)
-    system.create(path).close()
+    with closing(system.create(path)) as stream:
+        stream.write(content)
 
 
 def create_temporary(spark: SparkSession, folder: str) -> None:
