@@ -1,16 +1,11 @@
 """Batches of texts and lists as flat numpy arrays, with the `offsets` that bound their rows."""
 
-import sys
 from collections.abc import Iterable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 
-OTHER, LETTER, NUMBER, SPACE = range(4)
-
 # Odd 64-bit constants with well-mixed bits: the golden ratio, and a multiplier of SplitMix64.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -82,22 +77,10 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def byte_kinds(data: np.ndarray) -> np.ndarray:
-    """For each byte of valid UTF-8, whether its character is a letter, number, space or other."""
-    table = _character_kinds()
-    kinds = np.frombuffer(bytearray(data).translate(table[:256].tobytes()), np.uint8)
+def byte_kinds(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each byte of valid UTF-8, the byte that the table has at its character's code point."""
+    kinds = np.frombuffer(bytearray(data).translate(table[:256].tobytes()), table.dtype)
     wide = np.flatnonzero(data >= 0x80)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     kinds[wide] = np.repeat(table[points], 2 + (points >= 0x800) + (points >= 0x10000))
     return kinds
-
-
-@cache
-def _character_kinds() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(points), OTHER, np.uint8)
-    for kind, pattern in [(LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")]:
-        for run in regex.finditer(pattern, characters):
-            table[run.start() : run.end()] = kind
-    return table

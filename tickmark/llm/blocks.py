@@ -72,7 +72,7 @@ class Blocks:
     def send(
         self, compute: Callable[..., Entries], dtype: np.dtype, replies: Parcels | None = None
     ) -> Parcels:
-        """Turn each block's rows, and its replies if some are given, into entries for the shards."""
+        """Turn each block's rows, and its replies if given, into entries for the shards."""
 
         def packed(rows: pa.Table, *received: Entries) -> tasks.Columns:
             return _pack(rows["block"][0].as_py(), compute(rows, *received), dtype)
@@ -82,7 +82,7 @@ class Blocks:
     def map(
         self, compute: Callable[..., tasks.Columns], fields: str, replies: Parcels | None = None
     ) -> DataFrame:
-        """Turn each block's rows, and its replies if some are given, into rows of these fields."""
+        """Turn each block's rows, and its replies if given, into rows of these fields."""
         schema = tasks.arrow_schema(fields)
 
         def run(rows: pa.Table, *received: Entries) -> pa.Table:

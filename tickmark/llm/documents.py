@@ -17,6 +17,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long")
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """Just `doc_id` and `text`."""
+    return docs.select(doc_id().alias("doc_id"), text().alias("text"))
+
+
 def key() -> list[Column]:
     """The columns of `KEY`, which are never null and sort like the ids."""
     return [F.coalesce(doc_id(), F.lit(LAST_ID)).alias("doc"), F.xxhash64("text").alias("tag")]

@@ -59,7 +59,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     after a plus. Those found only in the normal form are added as `disguised`. A null or empty text
     has no spans. Repeated rows and null ids each get their row, and other columns are ignored.
     """
-    texts = docs.select(documents.doc_id().alias("doc_id"), documents.text().alias("text"))
+    texts = documents.texts(docs)
     return tasks.map_column(
         texts, "text", lambda batch: [[find_spans(text) for text in batch.to_pylist()]], SPANS
     )
@@ -158,7 +158,7 @@ def _transducers() -> list[Transducer]:
 
 
 def _plain_forms() -> dict[int, str]:
-    """What each look-alike stands for. Wide, styled and foreign forms follow from Unicode's data."""
+    """What each look-alike stands for. Wide, styled and foreign forms follow from Unicode."""
     forms = {}
     for point in range(0x80, 0x20000):
         character = chr(point)
