@@ -4,7 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark import session
-from tickmark.llm import decontamination, pii, simhash, substring_dedup
+from tickmark.llm import (
+    bpe,
+    decontamination,
+    documents,
+    html_extraction,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    pii,
+    simhash,
+    substring_dedup,
+)
 from tickmark.sources import folders, readers
 
 
@@ -14,6 +25,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return readers.read_as_found(spark, folders.child(folder, f"{name}.parquet"))
 
 
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the runs of lines that occur earlier too, and its text without them."""
+    return line_dedup.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page the text of its article, and its length."""
+    articles = html_extraction.extract_articles(read_table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its number of BPE tokens, and digests of their ids and of their decoding."""
+    return bpe.round_trip(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "sha2(packed_ids, 256) as ids_sha256",
+        "sha2(decoded, 256) as decoded_sha256",
+    )
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words lie in 13-word windows of earlier ones, and what is left."""
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
@@ -26,6 +58,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its language, by filters learned from three quarters of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), documents.in_fold(4, 2)
+    predicted = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the counts and digest of its plain identifiers, and the spans of all."""
 
@@ -46,6 +85,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its probability by models learned from nine tenths of the documents."""
+    return lm_scoring.score(read_table(spark, folder, "documents"), documents.in_fold(10, 0))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it is taken from which benchmark items."""
     tables = [read_table(spark, folder, name) for name in ("documents", "benchmark")]
