@@ -16,13 +16,13 @@ from tickmark.llm import (
     simhash,
     substring_dedup,
 )
-from tickmark.sources import folders, readers
+from tickmark.sources import folders
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
     session.set_defaults(spark, session.REQUIRED)
-    return readers.read_as_found(spark, folders.child(folder, f"{name}.parquet"))
+    return spark.read.parquet(folders.child(folder, f"{name}.parquet"))
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
