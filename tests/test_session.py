@@ -1,11 +1,13 @@
 """Settings give way to the user's, and intermediate results go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tickmark import session
-from tickmark.sources import scratch
+from tickmark.plans import reports
+from tickmark.sources import folders, scratch
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -42,3 +44,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_a_query_leaves_only_the_required_setting_behind(spark, odd_books):
+    other = spark.newSession()
+    before = other.conf.getAll
+    reports.audit_run(other, odd_books)
+    assert other.conf.getAll == before | session.REQUIRED
+
+
+def test_a_job_sizes_its_shuffles_unless_the_session_does(spark, tmp_path):
+    job = session.tuned(lambda spark, gl: session.shuffle_partitions(spark))
+    other = spark.newSession()
+    other.conf.unset(PARTITIONS)
+    assert job(other, str(tmp_path)) == spark.sparkContext.defaultParallelism
+    other.conf.set(PARTITIONS, "77")
+    assert job(other, gl=str(tmp_path)) == 77
+
+
+def test_intermediate_results_are_released_and_nothing_else(spark, tmp_path):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = scratch.checkpoint(spark.range(3))
+    before = {*root.iterdir(), *root.glob("*/rdd-*")}
+    with scratch.released(spark):
+        session.side_by_side(spark, lambda: scratch.checkpoint(scratch.table(earlier)))
+        assert len({*root.iterdir(), *root.glob("*/rdd-*")} - before) == 2
+    assert {*root.iterdir(), *root.glob("*/rdd-*")} == before and earlier.count() == 3
+    folders.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()

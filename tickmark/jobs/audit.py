@@ -12,7 +12,7 @@ from tickmark import session
 from tickmark.functions import money
 from tickmark.operators import completeness, unbalanced
 from tickmark.operators.ordering import sort_result
-from tickmark.sources import folders, readers, schemas
+from tickmark.sources import folders, readers, schemas, scratch
 from tickmark.sources.writers import write_dataset
 
 UNBALANCED = "unbalanced.parquet"
@@ -73,6 +73,7 @@ class Reports(NamedTuple):
         )
 
 
+@session.tuned
 def run(spark: SparkSession, gl: str, tb: str, output: str, variant: Variant = STANDARD) -> Reports:
     """Write both reports below `output`, in place of an earlier run's. All checks come first."""
     ledger = variant.read(spark, gl, schemas.LEDGER)
@@ -92,8 +93,9 @@ def run(spark: SparkSession, gl: str, tb: str, output: str, variant: Variant = S
 
 def write_unbalanced(ledger: DataFrame, path: str, rule: unbalanced.BalanceRule) -> DataFrame:
     """Write the unbalanced-journal report, ordered by journal id and line number."""
-    lines = unbalanced.unbalanced_lines(ledger, rule)
-    return write_dataset(sort_result(lines, unbalanced.REPORT_ORDER), path)
+    with scratch.released(ledger.sparkSession):
+        lines = unbalanced.unbalanced_lines(ledger, rule)
+        return write_dataset(sort_result(lines, unbalanced.REPORT_ORDER), path)
 
 
 def write_completeness(

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 import pyarrow
@@ -12,16 +13,19 @@ from pyspark.sql.types import StructType
 from tickmark import session
 from tickmark.operators import quality
 from tickmark.operators.ordering import sort_rows
-from tickmark.sources import folders, readers, schemas
+from tickmark.sources import folders, footers, readers, schemas, scratch
 from tickmark.sources.writers import write_dataset
 
 LEDGER = "general_ledger.parquet"
 QUARANTINE = "quarantine.parquet"
 
-# Stored input per rewritten file, which leaves room below 100 MB for uneven ranges. A small ledger
-# is cut finer to occupy the cores, but not below the minimum.
-FILE_BYTES = 64 << 20
+# The size aimed at for a rewritten file. An uneven range is cut at `MAX_OVERSHOOT` times that,
+# below 100 MB. A small ledger is cut finer to occupy the cores, but not below the minimum.
+FILE_BYTES = 64_000_000
+MAX_OVERSHOOT = 1.5
 MIN_FILE_BYTES = 1 << 20
+# About so many rows are written on trial, to learn how much room a row takes.
+TRIAL_ROWS = 200_000
 
 CHECK_SCHEMA = (
     "table_name string, column_position int, expected_name string, expected_type string,"
@@ -37,18 +41,23 @@ class Screened(NamedTuple):
 
 
 def check_schemas(spark: SparkSession, tables: Mapping[str, tuple[str, StructType]]) -> DataFrame:
-    """Compare tables, given by name as a path and an expected schema, position by position."""
+    """Compare tables, given by name as a path and an expected schema, position by position.
+
+    Where a table's files differ, each position shows the first file that is wrong there.
+    """
     found = session.side_by_side(
-        spark, *[partial(readers.read_merged, spark, path) for path, _ in tables.values()]
+        spark, *[partial(footers.distinct_schemas, spark, path) for path, _ in tables.values()]
     )
     rows = []
-    for (name, (_, expected)), table in zip(tables.items(), found):
-        checks = schemas.compare(table.schema, expected)
+    for (name, (_, expected)), kinds in zip(tables.items(), found):
+        by_position = zip_longest(*[schemas.compare(each, expected) for each in kinds or [[]]])
+        checks = [min(filter(None, each), key=lambda check: check.ok) for each in by_position]
         rows += [(name, *check, check.ok, all(each.ok for each in checks)) for check in checks]
     schema = StructType.fromDDL(CHECK_SCHEMA)
     return spark.createDataFrame(pyarrow.table(list(map(list, zip(*rows))), schema.names), schema)
 
 
+@session.tuned
 def conform(spark: SparkSession, legacy: str, output: str) -> DataFrame:
     """Write an older export in the ledger schema, and check the written files against it."""
     path = folders.target(spark, output, LEDGER, [legacy])
@@ -56,6 +65,7 @@ def conform(spark: SparkSession, legacy: str, output: str) -> DataFrame:
     return readers.read_ledger(spark, path)
 
 
+@session.tuned
 def quarantine(spark: SparkSession, gl: str, chart: str, output: str) -> Screened:
     """Write the sound lines as a ledger, and the others apart with their reason."""
     accepted_path = folders.target(spark, output, LEDGER, [gl, chart])
@@ -71,10 +81,24 @@ def quarantine(spark: SparkSession, gl: str, chart: str, output: str) -> Screene
     return Screened(*written)
 
 
+@session.tuned
 def rewrite(spark: SparkSession, gl: str, output: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the ledger as files of about equal size, ordered by journal id and line number."""
     path = folders.target(spark, output, LEDGER, [gl])
-    ledger, size = readers.read_ledger(spark, gl), folders.size_in_bytes(spark, gl)
+    ledger = readers.read_ledger(spark, gl)
+    count = ledger.count()
+    row_bytes = _written_row_bytes(ledger.sample(TRIAL_ROWS / max(count, TRIAL_ROWS), seed=0))
+    size = math.ceil(count * row_bytes)
     for_idle_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
     files = max(math.ceil(size / file_bytes), for_idle_cores, 1)
-    return write_dataset(sort_rows(ledger, schemas.ADDRESS, files), path)
+    most_rows = math.ceil(MAX_OVERSHOOT * file_bytes / row_bytes)
+    return write_dataset(sort_rows(ledger, schemas.ADDRESS, files), path, most_rows)
+
+
+def _written_row_bytes(trial: DataFrame) -> float:
+    """Scattered rows compress worse than neighbours, so this errs towards smaller files."""
+    spark = trial.sparkSession
+    with scratch.released(spark):
+        path = folders.child(scratch.new_folder(spark, "trial"), "rows")
+        written = write_dataset(trial.repartition(1).sortWithinPartitions(*schemas.ADDRESS), path)
+        return folders.size_in_bytes(spark, path) / max(written.count(), 1)

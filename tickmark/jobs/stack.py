@@ -1,5 +1,6 @@
 """The stacking job, which writes books of any size from one year's, and the audit of its output."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,7 @@ class Stacked(NamedTuple):
         )
 
 
+@session.tuned
 def run(
     spark: SparkSession, gl: str, tb: str, output: str, number: int, chunks: int = COPIES_PER_CHUNK
 ) -> Stacked:
@@ -72,9 +74,10 @@ def run_with_audit(
         write_dataset(report, accounts_path)
         return keyed
 
-    lines, accounts = session.side_by_side(
-        spark, lambda: audit.write_unbalanced(ledger, lines_path, unbalanced.CENTS), write_accounts
-    )
+    write_lines = partial(audit.write_unbalanced, ledger, lines_path, unbalanced.CENTS)
+    stacked = [folders.child(output, name) for name in (LEDGER, BALANCE)]
+    with session.defaults(spark, session.DEFAULTS | session.sized_for(spark, stacked)):
+        lines, accounts = session.side_by_side(spark, write_lines, write_accounts)
     return (
         lines.select(F.substring_index(JOURNAL, "-", -1).alias("fiscal_year"), JOURNAL)
         .unionByName(accounts.select("fiscal_year", "difference"), allowMissingColumns=True)

@@ -7,10 +7,10 @@ from tickmark.sources import folders, readers, schemas, scratch
 
 
 class Books:
-    """Paths and readers of the tables. Opening the books applies `session.DEFAULTS`."""
+    """Paths and checked readers of the tables. Opening the books applies `session.REQUIRED`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        session.set_defaults(spark, session.DEFAULTS)
+        session.set_defaults(spark, session.REQUIRED)
         self.spark = spark
         self.folder = folder
         self.gl = self.path("general_ledger")
@@ -24,19 +24,19 @@ class Books:
         return folders.child(scratch.new_folder(self.spark, "output"), *names)
 
     def ledger(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.gl, schemas.LEDGER)
+        return readers.read_checked(self.spark, self.gl, schemas.LEDGER)
 
     def balance(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.tb, schemas.BALANCE)
+        return readers.read_checked(self.spark, self.tb, schemas.BALANCE)
 
     def feed(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.path("ledger_feed"), schemas.FEED)
+        return readers.read_checked(self.spark, self.path("ledger_feed"), schemas.FEED)
 
     def reviews(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.path("journal_reviews"), schemas.REVIEWS)
+        return readers.read_checked(self.spark, self.path("journal_reviews"), schemas.REVIEWS)
 
     def chart(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.path("chart_of_accounts"), schemas.CHART)
+        return readers.read_checked(self.spark, self.path("chart_of_accounts"), schemas.CHART)
 
     def units(self) -> DataFrame:
-        return readers.read_declared(self.spark, self.path("business_units"), schemas.UNITS)
+        return readers.read_checked(self.spark, self.path("business_units"), schemas.UNITS)

@@ -1,10 +1,13 @@
 """Creating a Spark session for the jobs, and reading and changing its settings."""
 
+import inspect
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,11 +39,14 @@ DEFAULTS = REQUIRED | {
 # Spark's own threshold is low because it judges by estimates. This one is for measured sizes.
 BROADCAST_BYTES = 64 << 20
 
+# The parameters by which jobs take the paths of their inputs.
+INPUTS = ["gl", "tb", "feed", "legacy", "books"]
+
 
 def create(name: str, inputs: Sequence[str] = ()) -> SparkSession:
     """Get a session set up for the inputs. Master and resources are left to spark-submit."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    set_defaults(spark, DEFAULTS | sized_for(spark, inputs))
+    set_defaults(spark, DEFAULTS | (sized_for(spark, inputs) if inputs else {}))
     return spark
 
 
@@ -63,6 +69,33 @@ def defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a `with` block, even those that were given explicitly."""
+    with defaults(spark, values):
+        before = {key: spark.conf.get(key) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
+def tuned(job: Callable) -> Callable:
+    """Run a batch job with the settings that `create` would give it, and then take them back."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **named: Any) -> Any:
+        given = inspect.signature(job).bind(spark, *arguments, **named).arguments
+        inputs = [given[name] for name in INPUTS if name in given]
+        with defaults(spark, DEFAULTS | sized_for(spark, inputs)):
+            return job(spark, *arguments, **named)
+
+    return run
+
+
 def sized_for(spark: SparkSession, inputs: Sequence[str]) -> dict[str, str]:
     """The number of shuffle partitions that suits the inputs' size and occupies every core."""
     size = sum(folders.size_in_bytes(spark, path) for path in inputs)
@@ -87,5 +120,6 @@ def broadcast_limit(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions at the same time. Returns or raises only after all of them have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,10 +1,16 @@
 """Looking at files through Hadoop's file system, so that any path Spark can read works here too."""
 
+import re
 from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Up to this many files, looking at each is quicker than starting a Spark job over them.
+FEW_FILES = 32
 
 
 def child(folder: str, *names: str) -> str:
@@ -18,10 +24,37 @@ def qualified(spark: SparkSession, text: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def literal(uri: str) -> str:
+    """A file's URI as a path in which no character is taken for part of a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The fully qualified paths that a path or glob stands for."""
+    """The fully qualified paths that a path or glob stands for, fetched in one piece."""
     system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(path) or []]
+    found = system.globStatus(path)
+    if not found:
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return re.split(rf",(?={re.escape(listed.split(':')[0])}:/)", listed)
+
+
+def files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Every data file below a path or glob: its URI as `file`, its `length` and `modified`."""
+    listing = spark.read.load(str(pattern), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path as file", "length", "modificationTime modified")
+
+
+def digest(spark: SparkSession, pattern: str) -> str:
+    """A hash of the `files`, which changes when any is added, removed or rewritten."""
+    return files(spark, pattern).selectExpr("hex(bit_xor(xxhash64(*)))").first()[0]
+
+
+def few_files(spark: SparkSession, pattern: str) -> list[str] | None:
+    """The URIs of the `files`, or None if there are more than `FEW_FILES`."""
+    uris = files(spark, pattern)._jdf.inputFiles()
+    return list(uris) if len(uris) <= FEW_FILES else None
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -46,12 +79,10 @@ def is_file(spark: SparkSession, text: str) -> bool:
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The stored size of a file, a folder or everything that matches a glob."""
     system, path = _resolve(spark, pattern)
-    return sum(
-        system.getContentSummary(status.getPath()).getLength()
-        if status.isDirectory()
-        else status.getLen()
-        for status in system.globStatus(path) or []
-    )
+    found = system.globStatus(path) or []
+    if len(found) > FEW_FILES:
+        return files(spark, pattern).agg(F.sum("length")).first()[0] or 0
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -72,9 +103,22 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
     if system.exists(path):
         raise FileExistsError(folder)
     system.mkdirs(path)
+    mark_temporary(spark, folder)
+
+
+def mark_temporary(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has just made removed when it ends."""
+    system, path = _resolve(spark, folder)
     system.deleteOnExit(path)
 
 
+def remove_temporary(spark: SparkSession, folder: str) -> None:
+    """Remove a temporary folder ahead of time. Any other path is left alone."""
+    system, path = _resolve(spark, folder)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
+
+
 def target(spark: SparkSession, output: str, name: str, inputs: Iterable[str]) -> str:
     """Where a job writes a dataset. Raises if that would replace an input or add files to one."""
     written = child(qualified(spark, child(output, name)), "")
@@ -87,5 +131,9 @@ def target(spark: SparkSession, output: str, name: str, inputs: Iterable[str]) -
 
 
 def _resolve(spark: SparkSession, text: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(text))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(text))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

@@ -1,37 +1,51 @@
-"""Parquet readers. A path may be a file, a folder or a glob, on any file system Spark knows."""
+"""Parquet readers. A path may be a file, a folder or a glob, on any file system Spark knows.
+
+Spark reads a column that a file lacks as null, which would turn a broken delivery into an audit
+without findings. So the schema of every input file is checked first.
+"""
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from tickmark.sources import schemas
+from tickmark.sources import footers, schemas
 
 
 def read_as_found(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with whatever columns its first file has."""
-    return spark.read.parquet(str(path))
+    """Read a table with whatever columns it has. Its files must agree on their names and types."""
+    found = footers.distinct_schemas(spark, path)
+    if not found:
+        raise FileNotFoundError(f"{path} holds no Parquet files")
+    first, *others = [StructType(sorted(each, key=lambda f: f.name.lower())) for each in found]
+    for other in others:
+        schemas.require(other, first, f"a later file of {path}")
+    return read_declared(spark, path, found[0])
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table whose schema is known, without opening any file beforehand."""
+    """Read a table that is known to have this schema, without opening any file beforehand."""
     return spark.read.schema(schema).parquet(str(path))
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table with the columns of all its files. They must agree on the columns' types."""
-    try:
-        return spark.read.parquet(str(path), mergeSchema=True)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        raise schemas.SchemaMismatch(f"the files of {path} disagree on a column's type") from error
+def read_checked(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    """Read a table after `require_schema`. It must have at least one file."""
+    if not require_schema(spark, path, expected):
+        raise FileNotFoundError(f"{path} holds no Parquet files")
+    return read_declared(spark, path, expected).select(expected.names)
+
 
+def require_schema(spark: SparkSession, path: str, expected: StructType) -> bool:
+    """Raise `SchemaMismatch` if any file's column names, types or order are not these.
 
-def read_checked(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
-    """Read a table, raising `SchemaMismatch` if its column names, types or order are not these."""
-    table = read_merged(spark, path)
-    schemas.require(table.schema, expected, str(path))
-    return table
+    UTC times may be stored without a zone. Returns whether there are any files.
+    """
+    found = footers.distinct_schemas(spark, path)
+    for schema in found:
+        fields = [
+            StructField(each.name, TimestampType()) if each.dataType == TimestampNTZType() else each
+            for each in schema
+        ]
+        schemas.require(StructType(fields), expected, str(path))
+    return bool(found)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -45,10 +59,5 @@ def read_balance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read changes that must have the feed's schema. Their UTC times may be stored without zone."""
-    found = [
-        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
-        for field in read_merged(spark, path).schema
-    ]
-    schemas.require(StructType(found), schemas.FEED, str(path))
-    return read_declared(spark, path, schemas.FEED)
+    """Read changes that must have the feed's schema."""
+    return read_checked(spark, path, schemas.FEED)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,18 +12,40 @@ from pyspark.sql import functions as F
 
 from tickmark.sources import folders
 
+# The folders made so far within the innermost `released` block.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty folder that every executor can reach. It goes when the application ends."""
     folder = folders.child(_shared_root(spark), f"tickmark-{purpose}-{uuid.uuid4().hex}")
     folders.create_temporary(spark, folder)
+    _made.get([]).append(folder)
     return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a result that several later steps read."""
+    """Compute the rows once, for several later steps. The files go when the application ends."""
     _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if folder.isDefined():
+        folders.mark_temporary(rows.sparkSession, folder.get())
+        _made.get([]).append(folder.get())
+    return stored
+
+
+@contextmanager
+def released(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders, tables and checkpoints made within the block as soon as it ends."""
+    made = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            folders.remove_temporary(spark, folder)
 
 
 def table(rows: DataFrame) -> DataFrame:
@@ -53,6 +77,7 @@ def _shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="tickmark-")
+        folders.mark_temporary(spark, root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tickmark.sources.readers import read_declared
 
 
-def write_dataset(rows: DataFrame, path: str) -> DataFrame:
+def write_dataset(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
     """Write the rows in place of an earlier run's, and return a reader of the written files."""
-    rows.write.parquet(path, mode="overwrite")
+    limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    rows.write.options(**limit).parquet(path, mode="overwrite")
     return read_declared(rows.sparkSession, path, rows.schema)
