@@ -6,11 +6,12 @@ from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.tables import INFINITY, NAN
+from tickmark import session
 from tickmark.functions import dates, keys, money
 
 
@@ -55,6 +56,9 @@ def test_sums_equal_decimal_sums_to_the_last_bit(spark):
     [
         ([0.1, 0.2, -0.3, None], 0.0, 0.0),
         ([1e18, 0.01, -1e18], 0.01, 0.01),
+        ([1e19, 0.005, -1e19], 0.005, 0.005),
+        ([1.234567890123456e20, -1.234567890123e20], 45_600_000.0, 45_600_000.0),
+        ([9e18, 9e18], 1.8e19, 1.8e19),
         ([1.0, NAN], 1.0, NAN),
         ([1.0, -INFINITY], 1.0, -INFINITY),
         ([INFINITY, -INFINITY], 0.0, NAN),
@@ -67,9 +71,14 @@ def test_unusable_amounts_are_skipped_or_propagate(spark, amounts, finite, propa
     assert_rows(sums, [(finite, propagating)])
 
 
-def test_a_total_too_large_to_hold_is_an_error_and_not_a_wrong_figure(spark):
-    with pytest.raises(ArithmeticException):
-        spark.createDataFrame([(9e18,), (9e18,)], "x double").agg(money.exact_sum("x")).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_total_too_large_to_hold_is_an_error_and_not_a_wrong_figure(spark, ansi):
+    with session.overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        for total in (money.exact_sum("x"), money.finite_sum("x")):
+            assert evaluated(spark, "double", [9e18, 9e18], total) == [18 * 10**18]
+            for amounts in ([9e21, 9e21], [1e300]):
+                with pytest.raises(PySparkException, match="overflow"):
+                    evaluated(spark, "double", amounts, total)
 
 
 def test_only_real_days_written_in_full_are_valid(spark):

@@ -5,9 +5,9 @@ would be reported on one run and not on the next. Here every amount is first rou
 decimals, halves away from zero, and then added exactly.
 
 Summing Spark decimals would do that too, but halves the speed of a scan. Instead an amount is split
-into whole units and millionths, the two are added as 64-bit integers, and they are put together
-once per group. That holds totals up to 9.2e18 over trillions of rows; beyond it Spark raises an
-overflow error.
+into millions, units and millionths, the three are added as 64-bit integers, and they are put
+together once per group. That has room for trillions of rows. An amount or a total of 1e22 or more
+raises an error, whether or not the session is in ANSI mode.
 
 Amounts are passed as SQL text, which is usually just a column name.
 """
@@ -36,22 +36,20 @@ def is_unusable(amount: str) -> Column:
 
 def exact(amount: str) -> Column:
     """One amount as a decimal of six places; null, NaN and infinities give 0."""
-    return F.expr(f"coalesce({_as_decimal(*_split(amount))}, 0)")
+    return F.expr(
+        f"case when {_rounds_clearly(amount)} then bigint(rint({amount} * 1e6)) * 0.000001BD"
+        f" when {_is_finite(amount)} then {_as_money(amount)} else 0 end"
+    )
 
 
 def rounded(amount: str) -> Column:
     """`exact` as the nearest double, for comparing and hashing amounts without adding them."""
     return F.expr(
         f"case when {_rounds_clearly(amount)} then rint({amount} * 1e6) / 1e6"
-        f" when {_is_finite(amount)} then double(cast({amount} as {MONEY})) else 0D end"
+        f" when {_is_finite(amount)} then double({_as_money(amount)}) else 0D end"
     )
 
 
-def parts(amount: str) -> dict[str, Column]:
-    """The `units` and the `millionths` of a finite amount, for totals that a window keeps."""
-    return dict(zip(["units", "millionths"], map(F.expr, _split(amount))))
-
-
 def exact_sum(amount: str, times: str = "1") -> Column:
     """Aggregate: the exact decimal sum. Null, NaN and infinite amounts count as 0.
 
@@ -119,15 +117,24 @@ def _rounds_clearly(amount: str) -> str:
     return f"abs({amount}) < 1e9 and abs({amount} * 1e6 - rint({amount} * 1e6)) < 0.25D"
 
 
-def _split(amount: str) -> tuple[str, str]:
-    """Whole units and millionths of a finite amount, both carrying its sign; else two nulls."""
-    units = f"bigint({amount})"
-    in_binary = f"bigint(rint({amount} * 1e6)) - {units} * 1000000L"
-    through_text = f"bigint((cast({amount} as {MONEY}) - {units}) * 1000000)"
+def _as_money(number: str) -> str:
+    return f"coalesce(try_cast({number} as {MONEY}), raise_error('money overflow: 1e22 or more'))"
+
+
+def _split(amount: str) -> tuple[str, str, str]:
+    """Millions, units and millionths that add up to a finite amount. Null stands for none.
+
+    From 1e15 on a double's whole part may differ from the decimal it stands for, so such rare
+    amounts go through that decimal.
+    """
+    whole, is_plain = f"bigint({amount})", f"abs({amount}) < 1e15"
+    rest = f"(try_cast({amount} as {MONEY}) - if({is_plain}, {whole}, 0)) % 1000000"
     return (
-        f"if({_is_finite(amount)}, {units}, null)",
-        f"case when {_rounds_clearly(amount)} then {in_binary}"
-        f" when {_is_finite(amount)} then {through_text} end",
+        f"case when {is_plain} then {whole} div 1000000"
+        f" when {_is_finite(amount)} then {_as_money(amount)} div 1000000 end",
+        f"if({is_plain}, {whole} % 1000000, null)",
+        f"if({_rounds_clearly(amount)}, bigint(rint({amount} * 1e6)) - {whole} * 1000000,"
+        f" bigint({rest} * 1000000))",
     )
 
 
@@ -136,12 +143,12 @@ def _sums(amount: str, times: str) -> list[str]:
     return [f"coalesce(sum({part}{factor}), 0L)" for part in _split(amount)]
 
 
-def _as_decimal(units: str, millionths: str) -> str:
-    return f"({units} + {millionths} * 0.000001BD)"
+def _as_decimal(millions: str, units: str, millionths: str) -> str:
+    return _as_money(f"{millions} * 1000000BD + {units} + {millionths} * 0.000001BD")
 
 
-def _as_double(units: str, millionths: str) -> str:
+def _as_double(millions: str, units: str, millionths: str) -> str:
     """While the millionths of the whole fit a double's 53 bits, one division rounds correctly."""
-    fits = f"abs({units}) < 4e9 and abs({millionths}) < 4e15"
-    through_decimal = f"double({_as_decimal(units, millionths)})"
-    return f"if({fits}, ({units} * 1000000L + {millionths}) / 1e6, {through_decimal})"
+    fits = f"abs({millions}) < 3e3 and abs({units}) < 3e9 and abs({millionths}) < 3e15"
+    in_binary = f"(({millions} * 1000000 + {units}) * 1000000 + {millionths}) / 1e6"
+    return f"if({fits}, {in_binary}, double({_as_decimal(millions, units, millionths)}))"

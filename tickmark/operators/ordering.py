@@ -9,8 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmark import session
 from tickmark.sources import scratch
 
+# The rows that are sampled to fix the bounds of slices: per slice, and at most in all.
+SAMPLED_PER_SLICE = 100
+MAX_SAMPLED = 1_000_000
+
 
 def in_slices(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Partition into successive ranges of about equal size, numbered from 0 in `_slice`.
@@ -49,7 +54,18 @@ def with_sums_before(
 ) -> DataFrame:
     """Add each named value's sum over the rows of the group that come earlier, 0 for the first."""
     sums = [f"coalesce({name}_within, 0) + coalesce({name}_carried, 0) {name}" for name in values]
-    return _running(rows, groups, order, values, F.sum).selectExpr(*rows.columns, *sums)
+    slices = _written_slices(rows, [*groups, *order])
+    return _running(*slices, groups, order, values, F.sum).selectExpr(*rows.columns, *sums)
+
+
+def with_total_before(rows: DataFrame, order: Sequence[str], value: Column) -> DataFrame:
+    """Add as `before` the value's sum over all earlier rows, for rows read straight from files.
+
+    Those are cheaper to read again than to write down, and so are shuffled only once.
+    """
+    running = _running(*_bounded_slices(rows, order), [], order, {"total": value}, F.sum)
+    before = "coalesce(total_within, 0) + coalesce(total_carried, 0) as before"
+    return running.selectExpr(*rows.columns, before)
 
 
 def with_maxima_before(
@@ -57,7 +73,8 @@ def with_maxima_before(
 ) -> DataFrame:
     """Add each named value's maximum over the group's earlier rows, null for the first."""
     maxima = [f"greatest({name}_within, {name}_carried) {name}" for name in values]
-    return _running(rows, groups, order, values, F.max).selectExpr(*rows.columns, *maxima)
+    slices = _written_slices(rows, [*groups, *order])
+    return _running(*slices, groups, order, values, F.max).selectExpr(*rows.columns, *maxima)
 
 
 def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
@@ -79,27 +96,49 @@ def pair_off(rows: DataFrame, groups: Sequence[str], side: str, order: Sequence[
     )
 
 
+def _written_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """`in_slices` written down, since Spark samples the bounds anew each time it runs a plan."""
+    sliced, measured = scratch.measured(
+        scratch.checkpoint, in_slices(rows, order), count="coalesce(max(_slice), 0) + 1"
+    )
+    return sliced, measured["count"]
+
+
+def _bounded_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Number each row's `_slice` where it lies, by binary search among bounds fixed beforehand."""
+    count = session.shuffle_partitions(rows.sparkSession)
+    keyed = rows.withColumn("_key", F.struct(*order, F.spark_partition_id().alias("_source")))
+    wanted = min(SAMPLED_PER_SLICE * count, MAX_SAMPLED)
+    picked = f"transform(sequence(1L, {count}), at -> get(keys, int(at * size(keys) div {count})))"
+    bounds = (
+        keyed.sample(wanted / max(rows.count(), wanted), seed=0)
+        .agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+        .select(F.array_compact(F.expr(picked)).alias("bounds"))
+    )
+    fixed = F.from_json(F.lit(bounds.select(F.to_json("bounds")).first()[0]), bounds.dtypes[0][1])
+
+    def narrowed(at: Column, step: Column) -> Column:
+        return F.when(F.get(fixed, at + step - 1) <= F.col("_key"), at + step).otherwise(at)
+
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    return keyed.withColumn("_slice", F.aggregate(steps, F.lit(0), narrowed)).drop("_key"), count
+
+
 def _running(
-    rows: DataFrame,
+    sliced: DataFrame,
+    count: int,
     groups: Sequence[str],
     order: Sequence[str],
     values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
-    """Aggregate the earlier rows in two parts: `_within` the row's slice, and `_carried` into it.
-
-    The cut is written down, because Spark samples the boundaries anew each time it runs a plan.
-    """
-    sliced, measured = scratch.measured(
-        scratch.checkpoint, in_slices(rows, [*groups, *order]), count="coalesce(max(_slice), 0) + 1"
-    )
-
+    """Aggregate the earlier rows in two parts: `_within` the row's slice and `_carried` into it."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = earlier.partitionBy("_slice", *groups).orderBy(*order)
     within = {f"{name}_within": aggregate(values[name]).over(earlier_rows) for name in values}
-    if measured["count"] == 1:
+    if count == 1:
         return sliced.withColumns(within | {f"{name}_carried": F.lit(None) for name in values})
-    running = sliced.repartitionById(measured["count"], "_slice").withColumns(within)
+    running = sliced.repartitionById(count, "_slice").withColumns(within)
 
     # This window holds a row per slice. Its key starts with a field that is always true but no
     # literal, or without groups Spark would warn that all the data goes to one task.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickmark.functions import dates, money
 from tickmark.functions.keys import all_present, renamed
-from tickmark.operators.ordering import with_sums_before
+from tickmark.operators.ordering import with_total_before
 from tickmark.operators.unbalanced import REPORT_COLUMNS
 from tickmark.sources.schemas import (
     ACCOUNT,
@@ -72,12 +72,11 @@ def monetary_unit_sample(ledger: DataFrame, interval: int = SAMPLING_INTERVAL) -
     `first_point` is the first such multiple, counted from 1, and `point_count` their number.
     """
     lines = ledger.where(money.is_finite(AMOUNT) & (F.col(AMOUNT) != 0)).select(REPORT_COLUMNS)
-    magnitude = money.parts(f"abs({AMOUNT})")
-    before = f"(units + millionths div 1000000) div {interval}"
-    after = f"(units + own_units + (millionths + own_millionths) div 1000000) div {interval}"
+    magnitude = money.exact(f"abs({AMOUNT})")
+    before, after = f"before div {interval}", f"(before + own) div {interval}"
     return (
-        with_sums_before(lines, [], REPORT_COLUMNS, **magnitude)
-        .withColumns({f"own_{name}": part for name, part in magnitude.items()})
+        with_total_before(lines, REPORT_COLUMNS, magnitude)
+        .withColumn("own", magnitude)
         .selectExpr(*REPORT_COLUMNS, f"{before} + 1 first_point", f"{after} - {before} point_count")
         .where("point_count > 0")
     )
