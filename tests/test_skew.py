@@ -11,6 +11,7 @@ from tests.comparing import assert_rows, rows_of
 from tickmark import session
 from tickmark.operators import joins, ordering
 from tickmark.operators.joins import Groups, blocked_join
+from tickmark.plans import analytics
 
 
 @pytest.fixture
@@ -29,9 +30,10 @@ def picked(rows):
     return rows.groupBy("key").count().where("key = 'hot' or key like '1%' or key is null")
 
 
-def check_joins(rows):
+def check_joins(rows, size="count"):
     plain = picked(rows)
-    groups = Groups.of(plain, ["key"], "count")
+    groups = Groups.of(plain, ["key"], size)
+    groups = groups if size else groups.against(rows)
     for ours, how in [
         (groups.matching(rows), "left_semi"),
         (groups.attach(rows), "inner"),
@@ -50,6 +52,12 @@ def test_joins_by_screen_and_salt(rows, as_if_large):
     check_joins(rows)
 
 
+def test_joins_with_hot_keys_found_by_sampling(rows, as_if_large):
+    check_joins(rows, size=None)
+    for keys in (picked(rows), picked(rows).where("key != 'hot'")):
+        assert largest_share(Groups.of(keys, ["key"]).against(rows).look_up(rows)) < 0.2
+
+
 def test_joins_with_too_many_groups_for_a_screen(rows, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SCREEN_WORDS", 1)
     check_joins(rows)
@@ -124,6 +132,21 @@ def test_running_figures_carry_across_slices(rows, groups, as_if_large):
     assert largest_share(ordering.with_position(rows, groups, ["value"])) < 0.25
 
 
+def test_a_running_total_spreads_rows_that_tie(spark):
+    rows = spark.range(0, 6000, 1, 16).selectExpr("if(id % 2 = 0, null, id / 7) as key")
+    totals = ordering.with_total_before(rows, ["key"], F.lit(1))
+    assert_rows(totals.select("before"), [(before,) for before in range(6000)])
+    assert largest_share(totals) < 0.25
+
+
+def test_the_monetary_unit_sample_shuffles_the_lines_once(spark, odd_books, capsys):
+    analytics.monetary_unit_sample(spark, odd_books).explain()
+    plan = capsys.readouterr().out.splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if " Exchange " in line]
+    assert len([step for step in shuffled if "HashAggregate" not in step]) == 1
+    assert not any("from_json" in line or "ExistingRDD" in line for line in plan)
+
+
 def test_pairing_off_leaves_the_surplus_of_the_longer_side(spark, as_if_large):
     members = [("g", True, n) for n in range(300)] + [("g", False, -n) for n in range(200)]
     random.Random(5).shuffle(members)

@@ -11,7 +11,7 @@ picked. So the picked groups are checkpointed and measured first:
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from tickmark.sources import scratch
 # MAX_HOT_GROUPS are above it, which bounds the broadcast list of hot groups.
 HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 100_000
+# Where sizes are estimated, a group that is just hot has about this many rows in the sample.
+SAMPLED_PER_HOT_GROUP = 20
 
 # The screen is a table of at most this many 64-bit words, in which each key sets three bits.
 # Past MAX_KEYS_PER_WORD it would let half of all rows through, and is not built. It also pays in
@@ -42,7 +44,7 @@ class Groups:
     """A checkpointed table with one row per key, and its measurements.
 
     `size` names the column that tells how many rows of the other side carry the key. Without it,
-    splitting a hot key is left to adaptive execution.
+    `against` finds the hot keys, or else splitting them is left to adaptive execution.
     """
 
     table: DataFrame
@@ -52,6 +54,7 @@ class Groups:
     size_in_bytes: int
     largest: int
     covered_rows: int
+    frequent: DataFrame | None = None
 
     @classmethod
     def of(cls, groups: DataFrame, keys: Sequence[str], size: str | None = None) -> "Groups":
@@ -66,6 +69,26 @@ class Groups:
         )
         return cls(table, list(keys), size, **{name: n or 0 for name, n in measured.items()})
 
+    def against(self, rows: DataFrame) -> "Groups":
+        """The groups with the `frequent` keys of these rows, be they among the groups or not.
+
+        A sample is enough, since it decides only over how many tasks a key's rows are spread.
+        """
+        if self._fits_broadcast:
+            return self
+        share = min(SAMPLED_PER_HOT_GROUP / HOT_GROUP_ROWS, 1.0)
+        frequent = (
+            rows.where(all_present(self.keys))
+            .select(self.keys)
+            .sample(share, seed=0)
+            .groupBy(self.keys)
+            .agg(F.ceil(F.count("*") / (share * HOT_GROUP_ROWS)).alias("_ways"))
+            .where("_ways > 1")
+            .orderBy(F.desc("_ways"))
+            .limit(MAX_HOT_GROUPS)
+        )
+        return replace(self, frequent=scratch.checkpoint(frequent))
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is among the groups."""
         return self._join(self._narrowed(rows), "left_semi").select(rows.columns)
@@ -129,7 +152,11 @@ class Groups:
             return rows.join(F.broadcast(self.table), self.keys, how)
         rows_per_task = max(HOT_GROUP_ROWS, math.ceil(self.covered_rows / MAX_HOT_GROUPS))
         ways = F.expr(f"greatest(ceil({self.size or 1} / {rows_per_task}), 1)")
-        if self.largest > rows_per_task:
+        table = self.table
+        if self.frequent is not None:
+            hot, ways = F.broadcast(self.frequent), F.coalesce("_ways", F.lit(1))
+            marked, table = rows.join(hot, self.keys, "left"), table.join(hot, self.keys, "left")
+        elif self.largest > rows_per_task:
             hot = self.table.select(*self.keys, ways.alias("_ways")).where("_ways > 1")
             marked = rows.join(F.broadcast(hot), self.keys, "left")
         else:
@@ -142,7 +169,7 @@ class Groups:
             .when(all_present(self.keys), 0)
             .otherwise(scatter)
         )
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         joined = marked.withColumn("_salt", salt).join(
             copies.hint(self._shuffled_strategy), [*self.keys, "_salt"], how
         )
