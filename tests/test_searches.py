@@ -135,3 +135,35 @@ def test_larger_explanations_need_a_common_cause(spark):
             ("chance", "unexplained", 0, None),
         ],
     )
+
+
+def test_an_explanation_may_have_any_number_of_lines(spark, monkeypatch, capsys):
+    monkeypatch.setattr(explaining, "COPIES_PER_LOT", 7)
+    lines = journal("eleven", *[1.0] * 11) + journal("rest", 1000.0)
+    lines += [Line(account="whole", amount=1.0, journal=str(n)) for n in range(5000)]
+    lines += [Line(account="repeats", amount=1.0)] * 31
+    rows = [Balance(ending=1000.0), Balance(account="repeats", ending=1.0)]
+    found = explaining.explaining_lines(tables.ledger(spark, lines), tables.balance(spark, rows))
+    assert_rows(
+        found.groupBy("basis", "set_size").count(),
+        [("one_journal", 11, 11), ("all_lines", 5000, 5000), ("repeated_lines", 30, 30)],
+    )
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Window ") == plan.count("row_number(), 2, Partial") == 1
+
+
+def test_identical_journals_are_verified_as_one_set_and_give_every_pair(spark, monkeypatch):
+    verified, candidate_pairs = [], similarity._candidate_pairs
+
+    def recording(*arguments):
+        verified.append(candidate_pairs(*arguments))
+        return verified[-1]
+
+    monkeypatch.setattr(similarity, "_candidate_pairs", recording)
+    amounts = [1.0, 2.0, 3.0, 4.0, 5.0]
+    lines = [line for n in range(1000) for line in journal(f"J{n}", *amounts)]
+    found = similarity.near_duplicates(tables.ledger(spark, lines + journal("K", *amounts, 6.0)))
+    in_order = found.distinct().where("journal_id_a < journal_id_b")
+    assert_rows(in_order.groupBy("similarity").count(), [(1.0, 499_500), (5 / 6, 1000)])
+    assert found.count() == 500_500 and verified[0].count() == 1

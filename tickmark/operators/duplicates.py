@@ -39,7 +39,11 @@ def triples(ledger: DataFrame, *carried: Column) -> DataFrame:
 
 def duplicate_journals(ledger: DataFrame) -> DataFrame:
     """The journals of two or more lines whose content others share, named by the smallest id."""
-    lines = triples(ledger)
+    return same_content(triples(ledger))
+
+
+def same_content(lines: DataFrame) -> DataFrame:
+    """`duplicate_journals` for lines given as `triples`."""
 
     def candidates(seed: int) -> DataFrame:
         prints = scratch.checkpoint(_fingerprints(lines, seed, signed=True).where("line_count > 1"))

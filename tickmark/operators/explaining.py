@@ -20,13 +20,14 @@ LINE_COLUMNS = [JOURNAL, LINE, DATE, AMOUNT]
 
 # The kinds of set, in order of preference among sets of one size.
 BASES = ["one_line", "repeated_lines", "one_journal", "all_lines", "two_lines"]
+COPIES_PER_LOT = 100_000
 
 
-def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10) -> DataFrame:
+def explaining_lines(ledger: DataFrame, balance: DataFrame) -> DataFrame:
     """Per failing account, the smallest set found whose removal would reconcile it: a row per line.
 
-    `basis` is one of `BASES`, and `set_size` the number of lines. A set of more than `max_lines` is
-    no explanation. An account without one has one row, with the basis 'unexplained' and no line.
+    `basis` is one of `BASES`, and `set_size` the number of lines, however many they are. An
+    account without a set has one row, with the basis 'unexplained' and no line.
     """
     failing = Groups.of(
         accounts.failing_accounts(ledger, balance).select(
@@ -46,7 +47,7 @@ def explaining_lines(ledger: DataFrame, balance: DataFrame, max_lines: int = 10)
     repeated = scratch.checkpoint(_repeated(lines))
     differences = Groups.of(failing.table.drop(*LEDGER_KEY), ["account"], "line_count")
     best = _smallest(_by_amounts(lines, differences), _by_cause(lines, repeated, differences))
-    members = _members(best.attach(lines), best.attach(repeated), max_lines)
+    members = _members(best.attach(lines), best.attach(repeated))
     return failing.table.join(members, "account", "left").select(
         *renamed(LEDGER_KEY, ACCOUNT_KEY),
         *money.as_doubles("difference"),
@@ -126,17 +127,23 @@ def _smallest(by_amounts: DataFrame, by_cause: DataFrame) -> Groups:
     return Groups.of(best, ["account"], "line_count")
 
 
-def _members(lines: DataFrame, repeated: DataFrame, max_lines: int) -> DataFrame:
+def _members(lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """The lines of each account's chosen set. Of several with a wanted amount, the first ones."""
-    is_small = F.col("set_size") <= max_lines
     # With a constant limit Spark cuts each group before the shuffle, so none is gathered whole.
     alike = Window.partitionBy("account", "amount").orderBy(*LINE_COLUMNS)
-    chosen = (
-        lines.where(is_small)
-        .where(f"amount in (low, high) or {JOURNAL} = journal or basis = 'all_lines'")
+    by_amount = (
+        lines.where("amount in (low, high)")
         .withColumn("copy", F.row_number().over(alike))
-        .where(f"copy <= {max_lines} and copy <= if(low != high, 1, set_size)")
+        .where("copy <= 2 and copy <= if(low != high, 1, set_size)")
+    )
+    by_cause = lines.where(f"{JOURNAL} = journal or basis = 'all_lines'")
+    # Copies are counted out in lots, since one array could not hold them all.
+    copies = (
+        repeated.where("basis = 'repeated_lines'")
+        .withColumn("lot", F.expr(f"explode(sequence(1L, surplus, {COPIES_PER_LOT}L))"))
+        .withColumn("last", F.least(F.col("lot") + COPIES_PER_LOT - 1, "surplus"))
+        .withColumn("copy", F.explode(F.sequence("lot", "last")))
+    )
+    return by_amount.unionByName(by_cause, allowMissingColumns=True).unionByName(
+        copies, allowMissingColumns=True
     )
-    surplus = repeated.where(is_small & (F.col("basis") == "repeated_lines"))
-    copies = surplus.withColumn("copy", F.expr("explode(sequence(1, surplus))"))
-    return chosen.unionByName(copies, allowMissingColumns=True)

@@ -3,7 +3,8 @@
 Each journal's triples are ordered from the rarest to the commonest. Two journals that are similar
 enough must share one of their first few, so only those are joined, and a triple that a third of all
 journals hold brings about no comparisons. (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
-near duplicate detection", 2008.)
+near duplicate detection", 2008.) Journals with identical sets are compared as one, and are told
+apart again only in the output.
 """
 
 from fractions import Fraction
@@ -11,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmark.operators.duplicates import TRIPLE, triples
+from tickmark.operators.duplicates import TRIPLE, same_content, triples
 from tickmark.operators.joins import Groups, blocked_join
 from tickmark.operators.ordering import with_position
 from tickmark.sources import scratch
@@ -23,9 +24,37 @@ def near_duplicates(ledger: DataFrame, threshold: float = 0.7, min_triples: int
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     share = Fraction(threshold).limit_denominator(10_000)
-    tokens = _ranked_tokens(ledger, share, min_triples)
-    pairs = _candidate_pairs(tokens, share)
+    tokens = _tokens(ledger, share, min_triples)
+    copies = same_content(tokens.where("shared = size").select(JOURNAL, *TRIPLE))
+    later = copies.where(F.col(JOURNAL) != F.col("group_id")).select(JOURNAL, "line_count")
+    ranked = _ranked(Groups.of(later, [JOURNAL], "line_count").excluding(tokens.drop(*TRIPLE)))
+    within_groups = copies.selectExpr("group_id as a", "group_id as b", "1D").distinct()
+    pairs = _similar_pairs(ranked, share).union(within_groups)
+    return (
+        _with_copies(_with_copies(pairs, "a", copies), "b", copies)
+        .where("a < b or similarity < 1")
+        .selectExpr("least(a, b) as journal_id_a", "greatest(a, b) as journal_id_b", "similarity")
+    )
+
+
+def _with_copies(pairs: DataFrame, side: str, copies: DataFrame) -> DataFrame:
+    """Repeat each pair for every journal with the same set as the one on this side."""
+    pairs = scratch.checkpoint(pairs)
+    members = copies.selectExpr(f"group_id as {side}", JOURNAL)
+    sizes = [
+        rows.groupBy(side).agg(F.count("*").alias(name))
+        for rows, name in [(pairs, "left_rows"), (members, "right_rows")]
+    ]
+    sizes = sizes[0].join(sizes[1], side).selectExpr("*", "left_rows + right_rows as all_rows")
+    copied = Groups.of(sizes, [side], "all_rows")
+    repeated = blocked_join(copied.attach(pairs), copied.attach(members).drop("all_rows"), [side])
+    repeated = repeated.withColumn(side, F.col(JOURNAL)).select(pairs.columns)
+    return copied.excluding(pairs).unionByName(repeated)
 
+
+def _similar_pairs(tokens: DataFrame, share: Fraction) -> DataFrame:
+    """The pairs `a` and `b` whose exact `similarity` reaches the share."""
+    pairs = _candidate_pairs(tokens, share)
     of_smaller = tokens.selectExpr(
         f"{JOURNAL} as smaller", "token", "1 as left_rows", "shared as right_rows"
     )
@@ -37,19 +66,14 @@ def near_duplicates(ledger: DataFrame, threshold: float = 0.7, min_triples: int
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("overlap"))
         .where(_reaches("overlap", share, "sizes - overlap"))
-        .selectExpr(
-            "least(smaller, larger) as journal_id_a",
-            "greatest(smaller, larger) as journal_id_b",
-            "overlap / (sizes - overlap) as similarity",
-        )
+        .selectExpr("smaller as a", "larger as b", "overlap / (sizes - overlap) as similarity")
     )
 
 
-def _ranked_tokens(ledger: DataFrame, share: Fraction, min_triples: int) -> DataFrame:
+def _tokens(ledger: DataFrame, share: Fraction, min_triples: int) -> DataFrame:
     """Per journal that could have a partner, a `token` for each triple that others hold too.
 
-    `size` counts the journal's triples, `shared` its tokens, and `remaining` the tokens from this
-    one to its commonest.
+    `size` counts the journal's triples, `shared` its tokens, and `holders` the token's journals.
     """
     members = scratch.checkpoint(triples(ledger).where("amount != 0").distinct())
     held = members.groupBy(*TRIPLE).agg(F.count("*").alias("holders")).where("holders > 1")
@@ -60,7 +84,11 @@ def _ranked_tokens(ledger: DataFrame, share: Fraction, min_triples: int) -> Data
         .agg(F.count("*").alias("size"), F.count("token").alias("shared"))
         .where(f"size >= {min_triples} and {_reaches('shared', share, 'size')}")
     )
-    tokens = common.attach(Groups.of(viable, [JOURNAL], "size").attach(members)).drop(*TRIPLE)
+    return scratch.table(common.attach(Groups.of(viable, [JOURNAL], "size").attach(members)))
+
+
+def _ranked(tokens: DataFrame) -> DataFrame:
+    """Add `remaining`, which counts a journal's tokens from this one to its commonest."""
     ranked = with_position(tokens, [JOURNAL], ["holders", "token"])
     return scratch.checkpoint(
         ranked.selectExpr(JOURNAL, "size", "shared", "token", "shared - position as remaining")
