@@ -1,50 +1,54 @@
 """The audit taken fiscal year by fiscal year, so that a stopped run resumes where it was.
 
-Each year is judged on its own rows only, with null, NaN and infinite amounts counting as 0. Both
-reports have a folder per year. A third table gets a year's row once both its reports are written,
-and a year without that row is written anew.
+Each year is judged on its own rows only, with null, NaN and infinite amounts counting as 0. The
+inputs are read once and staged with a folder per unfinished year. Both reports have such folders
+too. A third table gets a year's row once both its reports are written, and a year without that row
+is written anew.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickmark import session
 from tickmark.functions import dates, money
 from tickmark.jobs.audit import COMPLETENESS, UNBALANCED
 from tickmark.operators import totals, unbalanced
-from tickmark.operators.ordering import sort_rows
+from tickmark.operators.joins import Groups
+from tickmark.operators.ordering import sort_result
 from tickmark.sources import folders, readers, scratch
-from tickmark.sources.schemas import ACCOUNT_KEY, JOURNAL, TB_YEAR, YEAR
+from tickmark.sources.schemas import ACCOUNT_KEY, BALANCE, JOURNAL, LEDGER, TB_YEAR, YEAR
+from tickmark.sources.writers import write_dataset
 
 FINISHED = "finished_years.parquet"
 FINISHED_SCHEMA = (
     "fiscal_year string, unbalanced_lines long, account_count long, failing_accounts long"
 )
 
-# Every step scans the inputs, so years share a step until it has this many rows or years. A larger
-# year has a step to itself.
-ROWS_PER_STEP = 100_000_000
-YEARS_PER_STEP = 500
+# So many years run side by side, so that a small one leaves no cores idle.
+YEARS_AT_ONCE = 4
 
-Years = list[str | None]
 
-
-def run(
-    spark: SparkSession, gl: str, tb: str, output: str, rows_per_step: int = ROWS_PER_STEP
-) -> DataFrame:
+@session.tuned
+def run(spark: SparkSession, gl: str, tb: str, output: str) -> DataFrame:
     """Audit the years that `output` does not record as finished. Returns a row for every year."""
     ledger, balance = readers.read_ledger(spark, gl), readers.read_balance(spark, tb)
     for name in (UNBALANCED, COMPLETENESS, FINISHED):
         folders.target(spark, output, name, [gl, tb])
-    each_row = ledger.select(YEAR).union(balance.select(TB_YEAR)).toDF("fiscal_year")
-    sizes = each_row.groupBy("fiscal_year").count()
-    done = finished_years(spark, output).selectExpr("fiscal_year as done")
-    pending = sizes.join(done, F.expr("fiscal_year <=> done"), "left_anti")
-    for years in _steps(pending, rows_per_step):
-        lines, balances = ledger.where(_among(YEAR, years)), balance.where(_among(TB_YEAR, years))
-        audit_years(lines, balances, output)
+    with scratch.released(spark):
+        done = Groups.of(finished_years(spark, output).select(_label("fiscal_year")), ["year"])
+        lines, balances = _staged(ledger, YEAR, done), _staged(balance, TB_YEAR, done)
+
+        def audit(year: str) -> None:
+            inputs = _read(spark, lines, year, LEDGER), _read(spark, balances, year, BALANCE)
+            audit_year(*inputs, output, year)
+
+        names = {*folders.names_in(spark, lines), *folders.names_in(spark, balances)}
+        audits = [partial(audit, name) for name in sorted(names) if name.startswith("year=")]
+        for first in range(0, len(audits), YEARS_AT_ONCE):
+            session.side_by_side(spark, *audits[first : first + YEARS_AT_ONCE])
     return finished_years(spark, output)
 
 
@@ -52,24 +56,21 @@ def finished_years(spark: SparkSession, output: str) -> DataFrame:
     """The years whose reports are complete, with the number of findings in each."""
     path = folders.child(output, FINISHED)
     paths = [path] if folders.exists(spark, path) else []
-    # A run that is killed while it records a year can leave that row to appear twice.
-    return spark.read.schema(FINISHED_SCHEMA).parquet(*paths).distinct()
-
+    return spark.read.schema(FINISHED_SCHEMA).parquet(*paths, recursiveFileLookup=True)
 
-def audit_years(ledger: DataFrame, balance: DataFrame, output: str) -> None:
-    """Write both reports for the years in these rows, then record those years as finished."""
 
-    def write_lines() -> DataFrame:
-        lines = unbalanced.unbalanced_lines(ledger, unbalanced.FINITE_CENTS, YEAR)
-        lines = lines.withColumnRenamed(YEAR, "fiscal_year")
-        return _write_years(lines, folders.child(output, UNBALANCED), unbalanced.REPORT_ORDER)
+def audit_year(ledger: DataFrame, balance: DataFrame, output: str, folder: str) -> None:
+    """Write both reports on one year's rows into its folders, then record the year as finished."""
 
-    def write_accounts() -> DataFrame:
-        figures = money.as_doubles(*totals.REPORT_FIGURES)
-        accounts = totals.compared(ledger, balance).select(*ACCOUNT_KEY, *figures)
-        return _write_years(accounts, folders.child(output, COMPLETENESS), ACCOUNT_KEY)
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        return write_dataset(rows, folders.child(output, name, folder))
 
-    lines, accounts = session.side_by_side(ledger.sparkSession, write_lines, write_accounts)
+    lines = unbalanced.unbalanced_lines(ledger, unbalanced.FINITE_CENTS, YEAR)
+    lines = lines.withColumnRenamed(YEAR, "fiscal_year")
+    lines = write(sort_result(lines, unbalanced.REPORT_ORDER), UNBALANCED)
+    accounts = totals.compared(ledger, balance)
+    accounts = accounts.select(*ACCOUNT_KEY, *money.as_doubles(*totals.REPORT_FIGURES))
+    accounts = write(sort_result(accounts, ACCOUNT_KEY), COMPLETENESS)
     findings = (
         lines.unionByName(accounts, allowMissingColumns=True)
         .groupBy("fiscal_year")
@@ -79,37 +80,25 @@ def audit_years(ledger: DataFrame, balance: DataFrame, output: str) -> None:
             F.count_if(money.is_off("difference")).alias("failing_accounts"),
         )
     )
-    findings.write.parquet(folders.child(output, FINISHED), mode="append")
-
+    write(findings, FINISHED)
 
-def _steps(pending: DataFrame, rows_per_step: int) -> Iterator[Years]:
-    years, rows = [], 0
-    for year, size in pending.orderBy("fiscal_year").toLocalIterator():
-        if years and (rows + size > rows_per_step or len(years) == YEARS_PER_STEP):
-            yield years
-            years, rows = [], 0
-        years.append(year)
-        rows += size
-    if years:
-        yield years
 
+def _label(year: str) -> Column:
+    """Folder names can't tell null from empty, nor hold every text, so odd years are hashed."""
+    return (
+        F.when(dates.valid_year(year).isNotNull(), F.col(year))
+        .when(F.isnull(year), "none")
+        .otherwise(F.concat(F.lit("other-"), F.sha2(year, 224)))
+        .alias("year")
+    )
 
-def _among(column: str, years: Years) -> Column:
-    is_named = F.col(column).isin([year for year in years if year is not None])
-    return is_named | F.isnull(column) if None in years else is_named
 
+def _staged(rows: DataFrame, year: str, done: Groups) -> str:
+    path = folders.child(scratch.new_folder(rows.sparkSession, "years"), "rows")
+    done.excluding(rows.select("*", _label(year))).write.parquet(path, partitionBy="year")
+    return path
 
-def _write_years(rows: DataFrame, path: str, order: list[str]) -> DataFrame:
-    """Replace the folders of the years among the rows, and return the rows.
 
-    Folder names can't tell null from empty text, nor hold every text, so odd years go by a digest.
-    """
-    rows = scratch.checkpoint(rows)
-    folder = (
-        F.when(dates.valid_year("fiscal_year").isNotNull(), F.col("fiscal_year"))
-        .when(F.isnull("fiscal_year"), "none")
-        .otherwise(F.concat(F.lit("other-"), F.sha2("fiscal_year", 224)))
-    )
-    writer = sort_rows(rows.withColumn("year", folder), ["year", *order]).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "year")
-    return rows
+def _read(spark: SparkSession, staged: str, folder: str, schema: StructType) -> DataFrame:
+    paths = folders.matching(spark, folders.child(staged, folder))
+    return spark.read.schema(schema).parquet(*paths)
