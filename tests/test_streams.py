@@ -5,7 +5,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import tables
 from tests.comparing import assert_matches_sql, assert_rows
@@ -13,9 +15,9 @@ from tests.tables import NEW_YEAR, Balance, Line, change, journal
 from tickmark import cli
 from tickmark.plans import streams
 from tickmark.plans.books import Books
-from tickmark.sources.schemas import ADDRESS, AMOUNT, JOURNAL
-from tickmark.sources.stored import StoredTable
-from tickmark.streaming import feed, ledger, monitors
+from tickmark.sources.schemas import ADDRESS, AMOUNT, JOURNAL, LEDGER
+from tickmark.sources.stored import DELETED, StoredTable
+from tickmark.streaming import feed, ledger, monitors, running
 from tickmark.streaming.running import CHECKPOINTS, Arrivals
 
 LANDED = ["change_id", "change_day", "change_type", *ADDRESS, AMOUNT, "outcome"]
@@ -159,3 +161,58 @@ def test_accepted_changes_are_divided_by_their_utc_day(spark, deliver, tmp_path)
     feed.ingest(spark, deliver("ledger_feed", *made), f"{tmp_path}/out")
     days = sorted(path.name for path in (tmp_path / "out" / feed.ACCEPTED).glob("change_day=*"))
     assert days == ["change_day=2025-01-01", "change_day=2025-01-02"]
+
+
+def stored_deletions(spark, table):
+    return spark.read.parquet(f"{table}/*.changes").where(DELETED).count()
+
+
+def test_journals_that_were_never_listed_are_never_deleted(spark, deliver, tmp_path):
+    for batch, amount in enumerate([5.0, 1.0, -6.0, 0.001]):
+        balanced = [line for n in range(50) for line in journal(f"{batch}-{n}", 1.0, -1.0)]
+        files = deliver("general_ledger", *balanced, *journal("J", amount))
+    paced = Arrivals(files.path, files_per_batch=1)
+    assert ledger.unbalanced_journals(spark, paced, f"{tmp_path}/out").isEmpty()
+    assert stored_deletions(spark, tmp_path / "out" / ledger.UNBALANCED) == 1
+
+
+def test_changes_in_order_never_reread_the_received_lines(spark, deliver, tmp_path):
+    for batch, hours in enumerate([0, 0, 1, 2]):
+        lines = [Line(amount=1.0), *journal(f"balanced {batch}", 1.0, -1.0)]
+        rows = [change(3 * batch + n, "I", line, hours) for n, line in enumerate(lines)]
+        alerts = monitors.overdue_journals(spark, deliver("ledger_feed", *rows), f"{tmp_path}/out")
+        for file in (tmp_path / "out" / monitors.RECEIPTS).glob("*/part-*"):
+            file.write_text("made unreadable for the test")
+    assert_rows(alerts, [("J", NEW_YEAR, 3.0, 4.0, False)])
+    assert stored_deletions(spark, tmp_path / "out" / monitors.ALERTS) == 0
+
+
+def test_an_earlier_opening_makes_lines_late_that_were_in_time(spark, deliver, tmp_path):
+    in_time = [change(n, "I", line, made=n) for n, line in enumerate(journal("J", 5.0, -5.0), 1)]
+    alert = ("J", NEW_YEAR, 5.0, 0.0, True)
+    for arriving, expected in [(in_time, []), ([change(3, "I", Line())], [alert])]:
+        files = deliver("ledger_feed", *arriving)
+        assert_rows(monitors.overdue_journals(spark, files, f"{tmp_path}/out"), expected)
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, 11), (3, 3)])
+def test_state_partitions_do_not_depend_on_the_first_files(
+    spark, deliver, tmp_path, monkeypatch, chosen, expected
+):
+    monkeypatch.setitem(running.STATE_DEFAULTS, running.PARTITIONS, "11")
+    other = spark.newSession()
+    other.conf.unset(running.PARTITIONS)
+    files = Arrivals(deliver("general_ledger", Line(amount=1.0)).path, state_partitions=chosen)
+    ledger.unbalanced_journals(other, files, f"{tmp_path}/out")
+    assert len(list(tmp_path.glob(f"out/{CHECKPOINTS}/*/state/0/[0-9]*"))) == expected
+
+
+def test_a_file_without_amounts_stops_a_stream_whenever_it_arrives(spark, deliver, tmp_path):
+    files = deliver("general_ledger", Line(amount=1.0))
+    lines = files.read(spark, LEDGER)
+    spoiled = tables.arrow("general_ledger", [Line()]).drop_columns(AMOUNT)
+    pq.write_table(spoiled, f"{files.path}/later.parquet")
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {AMOUNT}"):
+        files.run(spark, f"{tmp_path}/a", {"lines": running.appending(lines, f"{tmp_path}/a/gl")})
+    with pytest.raises(ValueError, match=f"expected {AMOUNT}"):
+        ledger.unbalanced_journals(spark, files, f"{tmp_path}/b")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmark import session
 from tickmark.plans import reports, sql
 from tickmark.plans.books import Books
 from tickmark.sources.schemas import ADDRESS, AMOUNT
 from tickmark.streaming import feed, ledger, monitors
-from tickmark.streaming.running import Arrivals
+from tickmark.streaming.running import PARTITIONS, Arrivals
 
 _INSERTS = f"""inserts as (
     select distinct *, {sql.exact("gl_local_amount")} as amount
@@ -17,7 +18,7 @@ _INSERTS = f"""inserts as (
 def stream_unbalanced_journals(spark: SparkSession, folder: str) -> DataFrame:
     """The list of unbalanced journals that is kept current while ledger files arrive."""
     books = Books(spark, folder)
-    return ledger.unbalanced_journals(spark, Arrivals(books.gl), books.new_output())
+    return ledger.unbalanced_journals(spark, _lines(books), books.new_output())
 
 
 STREAM_UNBALANCED_JOURNALS_SQL = reports.UNBALANCED_JOURNALS_SQL
@@ -26,7 +27,7 @@ STREAM_UNBALANCED_JOURNALS_SQL = reports.UNBALANCED_JOURNALS_SQL
 def stream_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """The reconciliation of arriving ledger files against the fixed trial balance."""
     books = Books(spark, folder)
-    return ledger.completeness(spark, Arrivals(books.gl), books.tb, books.new_output())
+    return ledger.completeness(spark, _lines(books), books.tb, books.new_output())
 
 
 STREAM_COMPLETENESS_SQL = f"""
@@ -94,5 +95,14 @@ select gl_journal_id, opened_at,
 from opened group by all having abs(total_at_deadline) >= 0.005"""
 
 
+def _lines(books: Books) -> Arrivals:
+    return _so_far(books.spark, books.gl)
+
+
 def _changes(books: Books) -> Arrivals:
-    return Arrivals(books.path("ledger_feed"))
+    return _so_far(books.spark, books.path("ledger_feed"))
+
+
+def _so_far(spark: SparkSession, path: str) -> Arrivals:
+    """These streams are never resumed, so their state needs room only for what has arrived."""
+    return Arrivals(path, state_partitions=int(session.sized_for(spark, [path])[PARTITIONS]))

@@ -6,8 +6,9 @@ upsert costs as much as its batch however large the table is. Nothing is ever re
 numbered below the latest full one are no longer read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmark.operators.joins import Groups
+from tickmark.operators.ordering import sort_rows
 from tickmark.sources import folders
 
 MARKER = "_COMMITTED"
@@ -53,17 +55,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.folder} holds no finished version")
-        full = self.spark.read.parquet(versions.pop(0).path) if versions[0].is_full else None
-        if not versions:
-            return full
-        changes = self._latest_changes(versions)
-        current = changes.where(~F.col(DELETED)).drop(DELETED, "_version")
-        if full is None:
-            return current
-        return Groups.of(changes.select(*self.keys), self.keys).excluding(full).unionByName(current)
+        return self._read(lambda rows: rows)
+
+    def read_near(self, wanted: Groups) -> DataFrame:
+        """The current rows with these keys, and few others. Nothing else is shuffled.
+
+        Files outside the keys' range are not even read, as far as the table is sorted.
+        """
+        extremes = wanted.table.agg(*[F.array(F.min(key), F.max(key)) for key in self.keys]).first()
+        in_range = [F.col(key).between(*bounds) for key, bounds in zip(self.keys, extremes)]
+        return self._read(lambda rows: wanted.candidates(reduce(DataFrame.where, in_range, rows)))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or no rows of the given schema if nothing has been stored yet."""
@@ -98,12 +99,25 @@ class StoredTable:
             return
         base, *changes = [folders.size_in_bytes(self.spark, each.path) for each in [first, *later]]
         if sum(changes) >= COMPACT_AT_SHARE * base or len(changes) >= MAX_VERSIONS:
-            self._commit(self.read(), later[-1].number, "full")
+            self._commit(sort_rows(self.read(), self.keys), later[-1].number, "full")
+
+    def _read(self, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"{self.folder} holds no finished version")
+        scan = self.spark.read.parquet
+        full = narrowed(scan(versions.pop(0).path)) if versions[0].is_full else None
+        if not versions:
+            return full
+        changes = narrowed(scan(*[version.path for version in versions]))
+        changes = self._latest(changes) if len(versions) > 1 else changes
+        current = changes.where(~F.col(DELETED)).drop(DELETED, "_version")
+        if full is None:
+            return current
+        replaced = Groups.of(changes.select(*self.keys), self.keys).against(full)
+        return replaced.excluding(full).unionByName(current)
 
-    def _latest_changes(self, versions: list[Version]) -> DataFrame:
-        changes = self.spark.read.parquet(*[version.path for version in versions])
-        if len(versions) == 1:
-            return changes
+    def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").drop("_age")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tickmark.functions import money
 from tickmark.functions.keys import all_present
 from tickmark.operators import totals, unbalanced
+from tickmark.operators.joins import Groups
+from tickmark.operators.ordering import sort_rows
 from tickmark.operators.totals import DIFFERENCE, FIGURES, REPORT_FIGURES
 from tickmark.sources import folders, readers
 from tickmark.sources.schemas import ACCOUNT_KEY, JOURNAL, LEDGER
@@ -16,13 +18,23 @@ UNBALANCED = "unbalanced_journals"
 COMPLETENESS = "completeness"
 BALANCES = "balances"
 
+# A batch of lines tends to cover few years, so the stored balances are laid out by year first.
+BALANCE_ORDER = ["fiscal_year", "business_unit_code", "account_number"]
+
 
 def unbalanced_journals(spark: SparkSession, gl: Arrivals, output: str) -> DataFrame:
     """Keep a list of the journals that are off by a cent, dropping those that come into balance."""
     table = StoredTable(spark, folders.target(spark, output, UNBALANCED, [gl.path]), [JOURNAL])
     judged = unbalanced.judged_journals(gl.read(spark, LEDGER))
     journals = judged.withColumn(DELETED, ~F.col("unbalanced")).drop("unbalanced")
-    gl.run(spark, output, {UNBALANCED: upserting(journals, table)})
+
+    def news(changed: DataFrame, version: int) -> DataFrame:
+        """Most journals balance and were never listed, so there is nothing to delete."""
+        listed = table.read_or_empty(journals.schema).select(JOURNAL, F.lit(True).alias("listed"))
+        known = Groups.of(listed, [JOURNAL]).look_up(changed)
+        return known.where(f"listed or not {DELETED}").drop("listed")
+
+    gl.run(spark, output, {UNBALANCED: upserting(journals, table, prepare=news)})
     return table.read_or_empty(journals.schema)
 
 
@@ -38,13 +50,14 @@ def completeness(spark: SparkSession, gl: Arrivals, tb: str, output: str) -> Dat
     )
     is_whole = all_present(ACCOUNT_KEY)
     if not balances.versions():
-        balances.replace(totals.stated(readers.read_balance(spark, tb)).where(is_whole))
-    stated = balances.read()
+        stated = totals.stated(readers.read_balance(spark, tb)).where(is_whole)
+        balances.replace(sort_rows(stated, BALANCE_ORDER))
     if not report.versions():
-        report.replace(_reported(stated.withColumn("activity", F.lit(0))))
+        report.replace(_reported(balances.read().withColumn("activity", F.lit(0))))
 
-    def reconciled(changed: DataFrame, version: int) -> DataFrame:
-        return _reported(changed.join(stated, ACCOUNT_KEY, "left"))
+    def reconciled(batch: DataFrame, version: int) -> DataFrame:
+        changed = Groups.of(batch, ACCOUNT_KEY)
+        return _reported(changed.table.join(balances.read_near(changed), ACCOUNT_KEY, "left"))
 
     posted = totals.posted(gl.read(spark, LEDGER)).where(is_whole)
     gl.run(spark, output, {COMPLETENESS: upserting(posted, report, prepare=reconciled)})

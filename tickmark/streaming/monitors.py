@@ -5,14 +5,14 @@ Only inserts count, each once however often it is delivered. Null, NaN and infin
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmark.functions import dates, money
 from tickmark.functions.keys import null_as_value
 from tickmark.operators import changes
 from tickmark.operators.joins import Groups
-from tickmark.sources import folders
+from tickmark.sources import folders, scratch
 from tickmark.sources.schemas import AMOUNT, FEED, JOURNAL, UNIT
 from tickmark.sources.stored import DELETED, StoredTable
 from tickmark.sources.writers import write_dataset
@@ -22,6 +22,7 @@ WINDOWS = "posting_windows"
 LATE = "late_changes.parquet"
 ALERTS = "overdue_journals"
 RECEIPTS = "received_lines"
+STANDINGS = "journal_standings"
 
 LATE_AFTER = timedelta(hours=24)
 DUE_WITHIN = timedelta(hours=1)
@@ -30,6 +31,10 @@ ALERT_SCHEMA = (
     f"{JOURNAL} string, opened_at timestamp, total_at_deadline double, final_total double,"
     " resolved boolean"
 )
+STANDING_SCHEMA = (
+    f"{JOURNAL} string, opened_at timestamp, line_count long, total_at_deadline {money.MONEY},"
+    f" final_total {money.MONEY}"
+)
 
 
 def posting_windows(spark: SparkSession, feed: Arrivals, output: str) -> DataFrame:
@@ -66,12 +71,15 @@ def posting_windows(spark: SparkSession, feed: Arrivals, output: str) -> DataFra
 def overdue_journals(spark: SparkSession, feed: Arrivals, output: str) -> DataFrame:
     """Keep one alert per journal that did not balance an hour after its first line was received.
 
-    A file delivered out of order can move a journal's opening, and with it the lines that were in
-    time. So the received lines are kept in a table, where a journal of any size is spread over many
-    tasks. Each batch scans that table, but shuffles and judges only the journals that it touches.
+    Each journal's opening and its two totals are stored, and each batch is added to them. A file
+    delivered out of order can move an opening back, so that lines which were in time no longer are.
+    The received lines are kept for that case, and are read again only for such journals.
     """
     receipts = folders.target(spark, output, RECEIPTS, [feed.path])
-    table = StoredTable(spark, folders.target(spark, output, ALERTS, [feed.path]), [JOURNAL])
+    alerts, standings = (
+        StoredTable(spark, folders.target(spark, output, name, [feed.path]), [JOURNAL])
+        for name in (ALERTS, STANDINGS)
+    )
     lines = (
         feed.read(spark, FEED)
         .where(changes.is_of_type(changes.INSERT) & F.col(JOURNAL).isNotNull())
@@ -80,30 +88,77 @@ def overdue_journals(spark: SparkSession, feed: Arrivals, output: str) -> DataFr
         .drop("change_id")
     )
 
-    def judged(batch: DataFrame, version: int) -> DataFrame:
+    def advanced(batch: DataFrame, version: int) -> DataFrame:
         arrived = write_dataset(batch, folders.child(receipts, f"{version:08d}"))
-        touched = Groups.of(arrived.select(JOURNAL).distinct(), [JOURNAL])
-        so_far = spark.read.schema(batch.schema).parquet(receipts, recursiveFileLookup=True)
-        return _alerts(touched.candidates(so_far))
+        journals = _openings(arrived, standings)
+        moved = Groups.of(journals.table.where("has_moved"), [JOURNAL], "line_count")
+        if moved.count:
+            earlier = [folders.child(receipts, f"{number:08d}") for number in range(1, version)]
+            arrived = arrived.unionByName(moved.matching(spark.read.parquet(*earlier)))
+        current = scratch.checkpoint(_standings(arrived, journals))
+        # The alerts are stored first, so that a replayed batch finds the standings it began with.
+        alerts.upsert(_alerts(current), version)
+        alerts.compact_if_due()
+        return current.drop("had_alert")
+
+    feed.run(spark, output, {ALERTS: upserting(lines, standings, advanced)})
+    return alerts.read_or_empty(ALERT_SCHEMA)
+
+
+def _openings(arrived: DataFrame, standings: StoredTable) -> Groups:
+    """A batch's journals with their opening, whether it `has_moved`, and `prior` standing."""
+    touched = arrived.groupBy(JOURNAL).agg(
+        F.min("received_at").alias("first_received"), F.count("*").alias("new_lines")
+    )
+    if standings.versions():
+        stored = standings.read_near(Groups.of(touched, [JOURNAL]))
+    else:
+        stored = standings.read_or_empty(STANDING_SCHEMA)
+    journals = touched.join(stored.select(JOURNAL, F.struct("*").alias("prior")), JOURNAL, "left")
+    journals = journals.selectExpr(
+        JOURNAL,
+        "least(first_received, prior.opened_at) as opened_at",
+        "new_lines + zeroifnull(prior.line_count) as line_count",
+        "(first_received < prior.opened_at) is true as has_moved",
+        "prior",
+    )
+    return Groups.of(journals, [JOURNAL], "line_count")
 
-    feed.run(spark, output, {ALERTS: upserting(lines, table, judged)})
-    return table.read_or_empty(ALERT_SCHEMA)
 
+def _standings(lines: DataFrame, journals: Groups) -> DataFrame:
+    """Add the lines to the prior totals. For a journal that has moved, they are all its lines."""
+
+    def total(name: str) -> Column:
+        carried = f"if(has_moved, 0, zeroifnull(prior.{name}))"
+        return F.expr(f"cast({carried} + {name} as {money.MONEY}) as {name}")
 
-def _alerts(lines: DataFrame) -> DataFrame:
-    """An alert for each journal among the lines, marked as deleted if it balanced in time."""
-    openings = lines.groupBy(JOURNAL).agg(
-        F.min("received_at").alias("opened_at"), F.count("*").alias("line_count")
-    )
     return (
-        Groups.of(openings, [JOURNAL], "line_count")
-        .look_up(lines)
+        journals.look_up(lines)
         .withColumn("in_time", dates.is_within("opened_at", "received_at", DUE_WITHIN).cast("int"))
-        .groupBy(JOURNAL, "opened_at")
+        .groupBy(JOURNAL)
         .agg(
-            money.finite_sum(AMOUNT, times="in_time").alias("total_at_deadline"),
-            money.finite_sum(AMOUNT).alias("final_total"),
+            money.exact_sum(AMOUNT, times="in_time").alias("total_at_deadline"),
+            money.exact_sum(AMOUNT).alias("final_total"),
+        )
+        .join(journals.table, JOURNAL)
+        .select(
+            JOURNAL,
+            "opened_at",
+            "line_count",
+            total("total_at_deadline"),
+            total("final_total"),
+            money.is_off("prior.total_at_deadline").alias("had_alert"),
         )
-        .withColumn("resolved", ~money.is_off("final_total"))
-        .withColumn(DELETED, ~money.is_off("total_at_deadline"))
+    )
+
+
+def _alerts(standings: DataFrame) -> DataFrame:
+    """The alerts to raise or update, and marked as deleted those to withdraw."""
+    is_overdue = money.is_off("total_at_deadline")
+    return standings.where(is_overdue | F.col("had_alert")).select(
+        JOURNAL,
+        "opened_at",
+        *money.as_doubles("total_at_deadline", "final_total"),
+        (~money.is_off("final_total")).alias("resolved"),
+        (~is_overdue).alias(DELETED),
     )

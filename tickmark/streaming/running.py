@@ -8,17 +8,22 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickmark import session
-from tickmark.sources import folders
+from tickmark.sources import folders, readers, scratch
 from tickmark.sources.stored import StoredTable
 
 CHECKPOINTS = "checkpoints"
 
+# Spark fixes this number for good when a stream first starts, so the default leaves room to grow.
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 STATE_DEFAULTS = {
+    PARTITIONS: "512",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,36 +39,52 @@ LOCAL_DEFAULTS = {
     ),
 }
 
+# What a column of each type is read as in a file that lacks it, in place of an innocent null.
+ABSENT = {
+    "string": "'\\0absent column\\0'",
+    "double": "-1.7976931348623157E308D",
+    "bigint": "-9223372036854775807L",
+    "timestamp": "TIMESTAMP '9999-12-31 23:59:59.999997Z'",
+}
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """The Parquet files that arrive at a path, which may be a file, a folder or a glob.
 
     Without an `interval`, such as '1 minute', a stream takes in what has arrived and then ends.
+    A new stream's state gets `state_partitions`, or else the session's number of shuffle partitions
+    if one was set, or else the default. How much has arrived so far plays no part in that.
     """
 
     path: str
     files_per_batch: int = 10_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Check the files that are there. One that arrives without a column stops the stream."""
+        if folders.exists(spark, self.path):
+            readers.require_schema(spark, self.path, schema)
+        marked = StructType([_with_default(field) for field in schema])
         # Spark streams only from folders and globs, so a single file is written as a glob.
         is_file = folders.is_file(spark, self.path)
         path = re.sub(r"[^/]+$", r"{\g<0>}", self.path) if is_file else self.path
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = spark.readStream.schema(marked).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark passes over a file whose modification time is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return reader.option("maxFileAge", "36500d").parquet(path).select(*map(_required, schema))
 
     def run(self, spark: SparkSession, output: str, sinks: Mapping[str, DataStreamWriter]) -> None:
         """Run named streams over these files side by side, each resuming from its checkpoint."""
         checkpoints = folders.target(spark, output, CHECKPOINTS, [self.path])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = session.DEFAULTS | STATE_DEFAULTS | session.sized_for(spark, [self.path])
+        settings = session.DEFAULTS | STATE_DEFAULTS
+        chosen = {PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         if folders.qualified(spark, checkpoints).startswith("file:"):
             settings |= LOCAL_DEFAULTS
         running = []
         try:
-            with session.defaults(spark, settings):
+            with session.defaults(spark, settings), session.overridden(spark, chosen):
                 for name, sink in sinks.items():
                     checkpoint = folders.child(checkpoints, name)
                     running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -88,7 +109,19 @@ def upserting(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        table.upsert(prepare(batch, version), version)
-        table.compact_if_due()
+        with scratch.released(table.spark):
+            table.upsert(prepare(batch, version), version)
+            table.compact_if_due()
 
     return rows.writeStream.outputMode("update").foreachBatch(store)
+
+
+def _with_default(field: StructField) -> StructField:
+    absent = ABSENT[field.dataType.simpleString()]
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+
+
+def _required(field: StructField) -> Column:
+    is_absent = f"{field.name} = {ABSENT[field.dataType.simpleString()]}"
+    error = f"raise_error('an arriving file lacks the column {field.name}')"
+    return F.expr(f"if({is_absent}, {error}, {field.name}) as {field.name}")
