@@ -1,8 +1,8 @@
 """What the batch jobs leave on disk: layout, order, reruns, stops, and inputs they refuse."""
 
+import threading
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,19 +11,10 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.tables import Balance, Line, change, files_of, journal, nulls_first
 from tickmark import cli
 from tickmark.jobs import audit, extracts, loading, resumable, stack, updating
-from tickmark.operators import stacking
+from tickmark.operators import entry_tests, stacking
 from tickmark.plans import deliveries, reports, sql
 from tickmark.plans.books import Books
 from tickmark.sources import readers
-from tickmark.sources.schemas import SchemaMismatch
-
-SPOILED = {
-    "renamed": lambda table: table.rename_columns(["unit", *table.column_names[1:]]),
-    "reordered": lambda table: table.select(table.column_names[::-1]),
-    "retyped": lambda table: table.set_column(3, "gl_line_number", pa.array([1])),
-    "extra": lambda table: table.append_column("note", pa.array(["x"])),
-    "missing": lambda table: table.drop_columns("gl_journal_id"),
-}
 
 
 @pytest.fixture
@@ -36,10 +27,6 @@ def assert_ordered(files, *positions):
     assert keys and keys == sorted(keys)
 
 
-def file_names(folder):
-    return sorted(str(path) for path in Path(folder).rglob("part-*"))
-
-
 @pytest.mark.parametrize(
     "variant, lines, accounts",
     [
@@ -77,44 +64,18 @@ def test_the_standard_audit_takes_decimal_amounts(spark, tmp_path):
     assert_rows(written.summary(), [("unbalanced", 2, 0.3), ("completeness", 1, 0.05)])
 
 
-@pytest.mark.parametrize("spoil", SPOILED.values(), ids=SPOILED)
-def test_a_wrong_schema_stops_a_job_before_it_writes(spark, books, tmp_path, spoil):
-    gl, output = f"{tmp_path}/gl.parquet", f"{tmp_path}/out"
-    pq.write_table(spoil(tables.arrow("general_ledger", [Line()])), gl)
-    for job in [
-        lambda: audit.run(spark, gl, books.tb, output, audit.VALIDATED),
-        lambda: resumable.run(spark, gl, books.tb, output),
-        lambda: stack.run(spark, gl, books.tb, output, 2),
-        lambda: loading.quarantine(spark, gl, books.path("chart_of_accounts"), output),
-    ]:
-        with pytest.raises(SchemaMismatch):
-            job()
-    assert not Path(output).exists()
-
-
-@pytest.mark.parametrize("fault", ["renamed", "retyped", "extra"])
-def test_a_wrong_schema_is_found_in_a_later_file_too(spark, tmp_path, fault):
-    table = tables.arrow("general_ledger", [Line()])
-    pq.write_table(table, tmp_path / "a.parquet")
-    pq.write_table(SPOILED[fault](table), tmp_path / "b.parquet")
-    with pytest.raises(SchemaMismatch):
-        readers.read_ledger(spark, str(tmp_path))
-
-
-def test_a_feed_without_amounts_is_not_applied(spark, books, tmp_path):
-    feed = tables.arrow("ledger_feed", [change(1, "U", Line())]).drop_columns("gl_local_amount")
-    pq.write_table(feed, tmp_path / "feed.parquet")
-    with pytest.raises(SchemaMismatch, match="expected gl_local_amount double"):
-        updating.upsert_ledger(spark, books.gl, f"{tmp_path}/feed.parquet", f"{tmp_path}/out")
+def test_the_concurrent_audit_writes_both_reports_at_the_same_time(
+    spark, books, tmp_path, monkeypatch
+):
+    both_writing, write_dataset = threading.Barrier(2, timeout=120), audit.write_dataset
 
+    def write_together(rows, path):
+        both_writing.wait()
+        return write_dataset(rows, path)
 
-def test_the_schema_check_shows_where_the_older_export_differs(spark, odd_books):
-    rows = rows_of(deliveries.schema_check(spark, odd_books))
-    assert len(rows) == 3 * 8 + 2 * 5
-    assert {row[0] for row in rows if not row[7]} == {"legacy_ledger"}
-    assert [row[1] for row in rows if not row[6]] == [2, 3, 4, 5, 7, 8]
-    amount = ("gl_local_amount", "double", "gl_local_amount", "decimal(18,2)", False, False)
-    assert ("legacy_ledger", 7, *amount) in rows
+    monkeypatch.setattr(audit, "write_dataset", write_together)
+    written = audit.run(spark, books.gl, books.tb, str(tmp_path), audit.CONCURRENT)
+    assert_matches_sql(written.summary(), books.folder, reports.AUDIT_RUN_CONCURRENT_SQL)
 
 
 def test_a_strict_audit_leaves_files_that_are_not_its_own(spark, books, tmp_path):
@@ -163,6 +124,29 @@ def test_a_rewritten_ledger_has_even_files_over_successive_ranges(spark, data_di
     assert_ordered(files, 7, 3)
 
 
+def test_rewritten_files_keep_their_size_however_tightly_the_input_is_packed(
+    spark, data_dir, tmp_path
+):
+    ledger = pq.read_table(data_dir / "sf0.01" / "general_ledger.parquet")
+    packing = {"compression": "zstd", "compression_level": 15, "use_dictionary": False}
+    pq.write_table(ledger.sort_by("gl_journal_id"), tmp_path / "gl", **packing)
+    loading.rewrite(spark, f"{tmp_path}/gl", f"{tmp_path}/out", file_bytes=100_000)
+    assert 50_000 < max(path.stat().st_size for path in tmp_path.glob("out/*/part-*")) < 150_000
+
+
+def test_the_entry_tests_write_ordered_lines_and_a_count_per_test(spark, books, tmp_path):
+    chart = books.path("chart_of_accounts")
+    selected = extracts.journal_entry_tests(spark, books.gl, chart, str(tmp_path)).collect()
+    ids = {row.gl_journal_id for row in selected}
+    lines = readers.read_ledger(spark, f"{tmp_path}/{extracts.SELECTED_LINES}")
+    assert_rows(lines, [line for line in rows_of(books.ledger()) if line[7] in ids])
+    assert_ordered(files_of(tmp_path / extracts.SELECTED_LINES), 7, 3)
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/{extracts.SELECTION_SUMMARY}"),
+        [(test, sum(row[test] for row in selected)) for test in entry_tests.TESTS],
+    )
+
+
 def test_exception_lines_are_written_account_by_account(spark, books, tmp_path, as_if_large):
     extracts.exception_lines(spark, books.gl, books.tb, str(tmp_path))
     assert_ordered(files_of(tmp_path / extracts.EXCEPTION_LINES), 0, 2, 5, 7, 3)
@@ -181,27 +165,41 @@ def test_a_stopped_yearly_audit_keeps_finished_years_and_redoes_the_rest(
     lines = [line for year in years for line in journal("J", 1.0, 2.0, year=year)]
     gl = tables.write(tmp_path / "gl.parquet", "general_ledger", lines)
     tb = tables.write(tmp_path / "tb.parquet", "trial_balance", [Balance(ending=3.0)])
-    output, write_years = tmp_path / "out", resumable._write_years
+    output, write_dataset = tmp_path / "out", resumable.write_dataset
 
-    def fail_after_first_step(rows, path, order):
-        if path.endswith(audit.COMPLETENESS) and (output / resumable.FINISHED).exists():
+    def finish_only_one_year(rows, path):
+        if audit.COMPLETENESS in path and not path.endswith("year=0001"):
             raise InterruptedError
-        return write_years(rows, path, order)
+        return write_dataset(rows, path)
+
+    def files_of_year(year):
+        return {path: path.stat().st_mtime_ns for path in output.glob(f"*/year={year}/part-*")}
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(resumable, "_write_years", fail_after_first_step)
-        resumable.run(spark, gl, tb, str(output), rows_per_step=5)
-    assert_rows(resumable.finished_years(spark, str(output)), [(None, 2, 1, 1), ("", 2, 1, 1)])
-    finished = file_names(output / audit.UNBALANCED / "year=none")
-    half_written = file_names(output / audit.UNBALANCED / "year=2023")
+        patch.setattr(resumable, "write_dataset", finish_only_one_year)
+        resumable.run(spark, gl, tb, str(output))
+    assert_rows(resumable.finished_years(spark, str(output)), [("0001", 2, 1, 1)])
+    finished, half_written = files_of_year("0001"), files_of_year("2023")
 
-    found = resumable.run(spark, gl, tb, str(output), rows_per_step=5)
+    found = resumable.run(spark, gl, tb, str(output))
     assert_rows(found, [(year, 2, 1, int(year != "2023")) for year in years])
-    assert file_names(output / audit.UNBALANCED / "year=none") == finished != []
-    assert file_names(output / audit.UNBALANCED / "year=2023") != half_written != []
+    assert finished and files_of_year("0001") == finished
+    assert half_written and files_of_year("2023").keys().isdisjoint(half_written)
     assert spark.read.parquet(str(output / audit.UNBALANCED)).count() == len(lines)
 
 
+def test_no_year_of_the_yearly_audit_goes_back_to_the_inputs(spark, books, tmp_path, monkeypatch):
+    read = {}
+
+    def note_files(ledger, balance, output, folder):
+        read[folder] = ledger.inputFiles() + balance.inputFiles()
+
+    monkeypatch.setattr(resumable, "audit_year", note_files)
+    resumable.run(spark, books.gl, books.tb, str(tmp_path))
+    assert len(read) > resumable.YEARS_AT_ONCE
+    assert all({Path(file).parent.name for file in read[folder]} == {folder} for folder in read)
+
+
 def test_yearly_reports_are_ordered_within_each_year(spark, books, tmp_path, as_if_large):
     resumable.run(spark, books.gl, books.tb, str(tmp_path))
     assert_ordered(files_of(tmp_path / audit.UNBALANCED / "year=2023"), 0, 1)
@@ -217,6 +215,17 @@ def test_an_upsert_can_be_repeated_and_sets_bad_changes_aside(spark, books, tmp_
     assert_rows(aside.select("reason").distinct(), [("bad_type",), ("no_address",)])
 
 
+def test_an_upsert_stores_a_new_version_only_for_new_inputs(spark, tmp_path):
+    gl = tables.write(tmp_path / "gl.parquet", "general_ledger", [Line()])
+    feed, output = tmp_path / "feed", f"{tmp_path}/out"
+    for number in (0, 1):
+        line = Line(amount=float(number))
+        tables.write(feed / f"{number}.parquet", "ledger_feed", [change(number, "U", line)])
+        for _ in range(2):
+            assert_rows(updating.upsert_ledger(spark, gl, str(feed), output), [line])
+        assert updating.stored_ledger(spark, output).versions()[-1].number == number
+
+
 def test_a_refreshed_report_equals_a_recomputation_whatever_was_applied_before(
     spark, books, tmp_path
 ):

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ JOBS: dict[str, Callable] = {
     "rewrite": loading.rewrite,
     "upsert": updating.upsert_ledger,
     "refresh": updating.refresh_completeness,
+    "history": updating.line_history,
+    "entry-tests": extracts.journal_entry_tests,
     "exception-lines": extracts.exception_lines,
     "corrections": extracts.corrections,
     "stream-unbalanced": ledger.unbalanced_journals,
@@ -63,23 +66,24 @@ OPTIONS = {
     "--name": {"help": "the query", "choices": QUERIES, "metavar": "QUERY"},
     "--number": {"help": "how many copies to make", "type": int},
     "--chunks": {"help": "how many copies may share a file (default 10)", "type": int},
-    "--rows-per-step": {"help": "how many input rows the years of one step may have", "type": int},
-    "--file-bytes": {"help": "how much stored input goes into each file", "type": int},
+    "--file-bytes": {"help": "the size to aim at for each file", "type": int},
 }
 STREAM_OPTIONS = {
     "--files-per-batch": {"help": "the most files to take in at once", "type": int},
     "--interval": {"help": "keep running and look for new files this often, like '1 minute'"},
+    "--state-partitions": {"help": "how many parts a new stream's state gets", "type": int},
 }
-INPUTS = ["gl", "tb", "feed", "legacy", "books"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(_parser().parse_args(arguments))
     name = given.pop("job")
-    spark = session.create(f"tickmark {name}", [given[key] for key in INPUTS if key in given])
+    inputs = [given[key] for key in session.INPUTS if key in given]
+    is_stream = any(parameter.annotation is Arrivals for parameter in _parameters(JOBS[name]))
+    spark = session.create(f"tickmark {name}", [] if is_stream else inputs)
     if "variant" in given:
         given["variant"] = audit.VARIANTS[given["variant"]]
-    pace = {key: given.pop(key) for key in ("files_per_batch", "interval") if key in given}
+    pace = {each.name: given.pop(each.name) for each in fields(Arrivals) if each.name in given}
     for parameter in _parameters(JOBS[name]):
         if parameter.annotation is Arrivals:
             given[parameter.name] = Arrivals(given[parameter.name], **pace)

@@ -1,17 +1,23 @@
-"""Jobs that write working papers: evidence, corrections and the report on an old export."""
+"""Jobs that write working papers: evidence, selections, corrections and an old export's report."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmark import session
 from tickmark.jobs import audit
-from tickmark.operators import accounts, imbalances, quality, unbalanced
+from tickmark.operators import accounts, entry_tests, imbalances, quality, unbalanced
+from tickmark.operators.joins import Groups
 from tickmark.operators.ordering import sort_rows
-from tickmark.sources import folders, readers
+from tickmark.sources import folders, readers, schemas
 from tickmark.sources.writers import write_dataset
 
 EXCEPTION_LINES = "exception_lines.parquet"
 CORRECTIONS = "corrections.parquet"
+SELECTED_JOURNALS = "selected_journals.parquet"
+SELECTED_LINES = "selected_lines.parquet"
+SELECTION_SUMMARY = "selection_summary.parquet"
 
 
+@session.tuned
 def exception_lines(spark: SparkSession, gl: str, tb: str, output: str) -> DataFrame:
     """Write the ledger lines of the accounts that fail to reconcile, account by account."""
     path = folders.target(spark, output, EXCEPTION_LINES, [gl, tb])
@@ -20,12 +26,30 @@ def exception_lines(spark: SparkSession, gl: str, tb: str, output: str) -> DataF
     return write_dataset(sort_rows(lines, accounts.EVIDENCE_ORDER), path)
 
 
+@session.tuned
+def journal_entry_tests(spark: SparkSession, gl: str, chart: str, output: str) -> DataFrame:
+    """Write the journals that the entry tests select, all their lines, and a count per test."""
+    journals_path, lines_path, summary_path = (
+        folders.target(spark, output, name, [gl, chart])
+        for name in (SELECTED_JOURNALS, SELECTED_LINES, SELECTION_SUMMARY)
+    )
+    ledger = readers.read_ledger(spark, gl)
+    types = readers.read_checked(spark, chart, schemas.CHART)
+    selected = write_dataset(entry_tests.selected_journals(ledger, types), journals_path)
+    ids = Groups.of(selected.select(schemas.JOURNAL, "line_count"), [schemas.JOURNAL], "line_count")
+    write_dataset(sort_rows(ids.matching(ledger), schemas.ADDRESS), lines_path)
+    write_dataset(entry_tests.summary(selected), summary_path)
+    return selected
+
+
+@session.tuned
 def corrections(spark: SparkSession, gl: str, output: str) -> DataFrame:
     """Write a balancing line for each unbalanced journal, apart from the ledger."""
     path = folders.target(spark, output, CORRECTIONS, [gl])
     return write_dataset(imbalances.corrections(readers.read_ledger(spark, gl)), path)
 
 
+@session.tuned
 def legacy_unbalanced(spark: SparkSession, legacy: str, output: str) -> DataFrame:
     """Write the unbalanced-journal report on an export with decimal amounts and no journal ids."""
     path = folders.target(spark, output, audit.UNBALANCED, [legacy])

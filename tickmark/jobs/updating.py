@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmark import session
 from tickmark.functions import money
 from tickmark.operators import accounts, changes
+from tickmark.operators.joins import Groups
 from tickmark.operators.totals import DIFFERENCE, REPORT_FIGURES
 from tickmark.sources import folders, readers, scratch
 from tickmark.sources.schemas import ACCOUNT_KEY, ADDRESS
@@ -19,6 +20,7 @@ from tickmark.sources.writers import write_dataset
 LEDGER = "ledger"
 UNUSABLE = "unusable_changes.parquet"
 COMPLETENESS = "completeness"
+HISTORY = "line_history.parquet"
 
 # What the stored report keeps per account, so that the feed's part can be replaced on its own.
 _AMOUNTS = ["opening_balance", "exported_activity", "fed_activity", "ending_balance"]
@@ -30,20 +32,40 @@ def stored_ledger(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, folders.child(output, LEDGER), ADDRESS)
 
 
+@session.tuned
 def upsert_ledger(spark: SparkSession, gl: str, feed: str, output: str) -> DataFrame:
-    """Store the ledger with the feed applied as a new version, and set unusable changes aside."""
+    """Store the ledger with the feed applied as a new version, and set unusable changes aside.
+
+    If the latest version was made from the very same files, no further one is stored.
+    """
     folders.target(spark, output, LEDGER, [gl, feed])
     unusable_path = folders.target(spark, output, UNUSABLE, [gl, feed])
     ledger, delivered = readers.read_ledger(spark, gl), readers.read_feed(spark, feed)
     table = stored_ledger(spark, output)
+    made_from = f"_INPUTS_{folders.digest(spark, gl)}_{folders.digest(spark, feed)}"
+
+    def store() -> None:
+        versions = table.versions()
+        if not versions or made_from not in folders.names_in(spark, versions[-1].path):
+            table.replace(changes.apply_feed(ledger, delivered))
+            folders.touch(spark, folders.child(table.versions()[-1].path, made_from))
+
     session.side_by_side(
-        spark,
-        lambda: table.replace(changes.apply_feed(ledger, delivered)),
-        lambda: write_dataset(changes.unusable(delivered), unusable_path),
+        spark, store, lambda: write_dataset(changes.unusable(delivered), unusable_path)
     )
     return table.read()
 
 
+@session.tuned
+def line_history(spark: SparkSession, gl: str, feed: str, output: str) -> DataFrame:
+    """Write every version of every ledger line, with the changes that began and ended it."""
+    path = folders.target(spark, output, HISTORY, [gl, feed])
+    ledger, delivered = readers.read_ledger(spark, gl), readers.read_feed(spark, feed)
+    with scratch.released(spark):
+        return write_dataset(changes.line_history(ledger, delivered), path)
+
+
+@session.tuned
 def refresh_completeness(
     spark: SparkSession, gl: str, tb: str, feed: str, output: str
 ) -> DataFrame:
@@ -53,6 +75,7 @@ def refresh_completeness(
     feed points at.
     """
     ledger, balance = readers.read_ledger(spark, gl), readers.read_balance(spark, tb)
+    delivered = readers.read_feed(spark, feed)
     path = folders.target(spark, output, COMPLETENESS, [gl, tb, feed])
     table = StoredTable(spark, path, ACCOUNT_KEY)
 
@@ -67,12 +90,14 @@ def refresh_completeness(
     stored, movements = session.side_by_side(
         spark,
         stored_report,
-        lambda: changes.account_movements(ledger, readers.read_feed(spark, feed)),
+        lambda: Groups.of(changes.account_movements(ledger, delivered), ACCOUNT_KEY),
     )
+    was_fed = F.expr("fed_activity != 0 or fed_lines != 0")
     touched = scratch.checkpoint(
-        stored.withColumnsRenamed({"fed_activity": "was_activity", "fed_lines": "was_lines"})
-        .join(movements, ACCOUNT_KEY, "full")
-        .where("fed_lines is not null or was_activity != 0 or was_lines != 0")
+        stored.where(was_fed)
+        .unionByName(movements.matching(stored.where(~was_fed)))
+        .withColumnsRenamed({"fed_activity": "was_activity", "fed_lines": "was_lines"})
+        .join(movements.table, ACCOUNT_KEY, "full")
     )
     is_stale = " or ".join(
         f"zeroifnull(fed_{name}) != zeroifnull(was_{name})" for name in ("activity", "lines")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickmark.functions import money
 from tickmark.functions.keys import all_present, renamed
 from tickmark.operators.joins import Groups
+from tickmark.operators.ordering import with_maxima_before
 from tickmark.sources.schemas import ACCOUNT_KEY, ADDRESS, AMOUNT, JOURNAL, LEDGER, LEDGER_KEY
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
@@ -59,7 +60,7 @@ def winners(feed: DataFrame) -> DataFrame:
 
 def apply_feed(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """The ledger after the changes."""
-    return _addresses(feed).excluding(ledger).unionByName(_added_lines(feed))
+    return _addresses(ledger, feed).excluding(ledger).unionByName(_added_lines(feed))
 
 
 def account_movements(ledger: DataFrame, feed: DataFrame) -> DataFrame:
@@ -94,8 +95,34 @@ def status_changes(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _addresses(feed: DataFrame) -> Groups:
-    return Groups.of(usable(feed).select(*ADDRESS).distinct(), ADDRESS)
+def line_history(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every exported line and every inserted or updated one, with the changes around its life.
+
+    A version is ended by the usable change to its address with the next higher id. Exported lines
+    have no `from_change_id` and `valid_from`, and current ones no `to_change_id` and `valid_to`.
+    """
+    # Inverted ids put the latest change first, so the greatest before a change is its successor.
+    changes = usable(feed).distinct().withColumn("inverted", F.bitwise_not("change_id"))
+    stamp = F.struct("inverted", "change_id", "changed_at")
+    firsts = Groups.of(changes.groupBy(*ADDRESS).agg(F.max(stamp).alias("next")), ADDRESS)
+    firsts = firsts.against(ledger)
+    return (
+        with_maxima_before(changes, ADDRESS, ["inverted"], next=stamp)
+        .where(~is_of_type(DELETE))
+        .unionByName(firsts.attach(ledger), allowMissingColumns=True)
+        .unionByName(firsts.excluding(ledger), allowMissingColumns=True)
+        .selectExpr(
+            *LEDGER.names,
+            "change_id as from_change_id",
+            "changed_at as valid_from",
+            "next.change_id as to_change_id",
+            "next.changed_at as valid_to",
+        )
+    )
+
+
+def _addresses(ledger: DataFrame, feed: DataFrame) -> Groups:
+    return Groups.of(usable(feed).select(*ADDRESS).distinct(), ADDRESS).against(ledger)
 
 
 def _added_lines(feed: DataFrame) -> DataFrame:
@@ -104,6 +131,6 @@ def _added_lines(feed: DataFrame) -> DataFrame:
 
 def _effects(ledger: DataFrame, feed: DataFrame, columns: list[str]) -> DataFrame:
     """The lines that the feed removes, with `sign` -1, and those it adds, with `sign` 1."""
-    removed = _addresses(feed).matching(ledger.select(*ADDRESS, *columns))
+    removed = _addresses(ledger, feed).matching(ledger.select(*ADDRESS, *columns))
     added = _added_lines(feed).select(*ADDRESS, *columns)
     return removed.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))

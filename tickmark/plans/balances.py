@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmark.jobs import extracts
-from tickmark.operators import accounts, explaining, hierarchy
+from tickmark.operators import accounts, aging, explaining, hierarchy
 from tickmark.plans import sql
 from tickmark.plans.books import Books
 
@@ -197,3 +197,33 @@ with recursive {sql.ENTRIES},
 select top as business_unit_code, fiscal_year, account_number, count(distinct member) as unit_count,
     {sql.FIGURES}
 from entries join covers on member = business_unit_code where {sql.WHOLE_KEY} group by all"""
+
+
+def balance_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Each asset and liability balance at year end, by the age of the postings still open in it."""
+    books = Books(spark, folder)
+    return aging.balance_aging(books.ledger(), books.balance(), books.chart())
+
+
+BALANCE_AGING_SQL = f"""
+with {sql.ENTRIES}, open_accounts as (
+    select {sql.KEY}, sum(opening + amount) as balance
+    from entries join chart_of_accounts using (account_number)
+    where {sql.WHOLE_KEY} and regexp_full_match(fiscal_year, '[0-9]{{4}}')
+        and account_type in ('asset', 'liability')
+    group by all having abs(balance) >= 0.005
+), allotted as (
+    select {sql.KEY}, try_cast(fiscal_year || '-12-31' as date) - day as age,
+        sign(balance) * greatest(0, least(abs(amount), abs(balance) + abs(amount) - sum(abs(amount))
+            over (partition by {sql.KEY} order by day desc rows unbounded preceding))) as part
+    from lines join open_accounts using ({sql.KEY})
+    where day is not null and sign(amount) = sign(balance)
+)
+select {sql.KEY}, balance::double as balance,
+    sum(if(age <= 30, part, 0))::double as days_0_30,
+    sum(if(age between 31 and 60, part, 0))::double as days_31_60,
+    sum(if(age between 61 and 90, part, 0))::double as days_61_90,
+    sum(if(age > 90, part, 0))::double as days_over_90,
+    (open_accounts.balance - coalesce(sum(part), 0))::double as undated
+from open_accounts left join allotted using ({sql.KEY})
+group by {sql.KEY}, open_accounts.balance"""

@@ -200,3 +200,27 @@ select gl_journal_id, sum(earlier)::double as old_total, sum(later)::double as n
     if(abs(sum(earlier)) >= 0.005, 'repaired', 'broken') as status
 from both_times where gl_journal_id is not null group by all
 having (abs(sum(earlier)) >= 0.005) != (abs(sum(later)) >= 0.005)"""
+
+
+def ledger_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every version of every line, with the changes that began and ended it."""
+    books = Books(spark, folder)
+    return updating.line_history(spark, books.gl, books.path("ledger_feed"), books.new_output())
+
+
+LEDGER_LINE_HISTORY_SQL = f"""
+with usable as (
+    select distinct * from ledger_feed
+    where change_type in ('I', 'U', 'D') and gl_journal_id || gl_line_number is not null
+), versions as (
+    select *, null::bigint as from_change_id, null::timestamp as valid_from from general_ledger
+    union all
+    select {sql.LEDGER_COLUMNS}, change_id, changed_at from usable where change_type != 'D'
+), ended as (
+    select *, (
+        select min(change_id) from usable
+        where gl_journal_id = versions.gl_journal_id and gl_line_number = versions.gl_line_number
+            and coalesce(change_id > from_change_id, true)) as to_change_id
+    from versions
+)
+select ended.*, changed_at as valid_to from ended left join usable on to_change_id = change_id"""

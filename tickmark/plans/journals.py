@@ -181,3 +181,27 @@ select a.id as journal_id_a, b.id as journal_id_b,
     count(*) / (a.size + b.size - count(*)) as similarity
 from members a join members b on a.triple = b.triple and a.id < b.id
 group by a.id, b.id, a.size, b.size having count(*) * 10 >= (a.size + b.size - count(*)) * 7"""
+
+
+def journal_entry_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the selection of the standard entry tests, and return the journals with their flags."""
+    books = Books(spark, folder)
+    chart = books.path("chart_of_accounts")
+    return extracts.journal_entry_tests(spark, books.gl, chart, books.new_output())
+
+
+JOURNAL_ENTRY_TESTS_SQL = f"""
+with {sql.LINES}, used as (
+    select *, count(distinct gl_journal_id) over (partition by business_unit_code, account_number)
+        as users
+    from lines left join chart_of_accounts using (account_number) where gl_journal_id is not null
+)
+select gl_journal_id, count(*) as line_count, sum(greatest(amount, 0))::double as debit_total,
+    count(*) filter (isodow(day) > 5) > 0 as on_weekend,
+    count(*) filter (regexp_full_match(fiscal_year, '[0-9]{{4}}')
+        and day >= try_cast(fiscal_year || '-12-29' as date)) > 0 as at_year_end,
+    count(*) filter (amount != 0 and amount % 1000 = 0) > 0 as round_amount,
+    count(business_unit_code || account_number) filter (users = 1) > 0 as one_off_account,
+    count(*) filter (amount > 0 and account_type = 'revenue') > 0 as revenue_debit
+from used group by all
+having on_weekend or at_year_end or round_amount or one_off_account or revenue_debit"""
