@@ -72,7 +72,7 @@ def test_the_automaton_of_any_merges_does_what_merging_in_turn_does(seed):
 
 
 def test_odd_rows_encode_and_decode(spark, library, tokenizer_file):
-    rows = with_odd_rows(["a<|endoftext|>b", "x" * 20_000, "it's", prose(1, 50_000)])
+    rows = with_odd_rows(["a<|endoftext|>b", "x" * 1_000_000, "it's", prose(1, 50_000)])
     encoded = bpe.encode(frame(spark, rows), tokenizer_file)
     assert bag(encoded) == bag((doc_id, ids_of(library, text)) for doc_id, text in rows)
     assert bag(bpe.decode(encoded, tokenizer_file)) == bag((i, text or "") for i, text in rows)

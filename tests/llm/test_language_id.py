@@ -80,3 +80,9 @@ def test_texts_in_no_learned_language_are_rejected(spark, filters):
     docs = frame(spark, [*known, (2, speech("xyz", 1)), (3, None), (4, "12 34")])
     kept = language_id.keep_identified(docs, filters)
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(known)
+
+
+def test_without_labels_only_texts_without_letters_are_rejected(spark):
+    docs = frame(spark, [(1, "é"), (2, "12"), (3, None)])
+    kept = language_id.keep_identified(docs, language_id.fit(labelled(spark).limit(0)))
+    assert bag(kept.select("doc_id")) == bag([(1,)])

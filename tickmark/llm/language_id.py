@@ -116,7 +116,12 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The rows, with all their columns, to which `identify` gives a language and `min_score`."""
+    """The rows, with all their columns, to which `identify` gives a language and `min_score`.
+
+    If no language was learned there is nothing to judge by, and all texts with a letter stay.
+    """
+    if not filters.languages:
+        return docs.where(documents.text().rlike(r"\p{L}"))
     tasks.prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 

@@ -25,10 +25,10 @@ SPANS = "spans array<struct<kind string, start int, end int, disguised boolean>>
 # An address is sought from its "@", and an IP address from the start of a number. That gives the
 # same matches as trying every position, without quadratic time on a long run of letters or digits.
 MAILBOX_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 NUMERIC_RUN = re.compile(r"[0-9+][\x20().0-9+-]{6,}")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
-CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Cyrillic and Greek letters and punctuation, over the ASCII characters that they pass for.

@@ -19,6 +19,8 @@ from tickmark.llm import arrays
 
 # No label. As an index it finds the extra last entry of each table by label.
 NONE = -1
+# Stepping together pays only for more words than this.
+FEW_WORDS = 16
 
 
 class Merge(NamedTuple):
@@ -68,7 +70,7 @@ class TokenAutomaton:
         path = np.full(len(data), NONE)
         starts, ends = offsets[:-1], offsets[1:]
         at, label = starts, longest[starts]
-        while len(at):
+        while len(at) > FEW_WORDS:
             previous = np.where(at > starts, path[at - 1], NONE)
             taken, stuck = self.has_arc(self.targets[previous], label), label == NONE
             at = at + taken * self.lengths[label]
@@ -79,6 +81,8 @@ class TokenAutomaton:
             label = np.where(taken, longest[at], shorter)
             going = np.flatnonzero(at < ends)
             at, label, starts, ends = at[going], label[going], starts[going], ends[going]
+        for word in np.stack([starts, at, ends, label], axis=1).tolist():
+            self._finish(longest.data, path.data, *word)
         arc_ends = np.flatnonzero(path != NONE)
         return path[arc_ends], np.searchsorted(arc_ends, offsets)
 
@@ -87,6 +91,23 @@ class TokenAutomaton:
         data, label_offsets = arrays.flat_bytes(self.labels.take(ids))
         return arrays.as_binaries(data, label_offsets[offsets])
 
+    def _finish(
+        self, longest: memoryview, path: memoryview, start: int, at: int, end: int, label: int
+    ) -> None:
+        """Take one word's remaining steps alone, which a very long word has millions of."""
+        targets, columns, missing = self.targets.data, self.columns.data, self.missing.data
+        lengths, shorter = self.lengths.data, self.spellings.shorter.data
+        while at < end:
+            previous, column = path[at - 1] if at > start else NONE, columns[label]
+            if label == NONE:
+                path[at - 1] = NONE
+                at, label = at - lengths[previous], shorter[previous]
+            elif missing[targets[previous], column >> 3] >> (column & 7) & 1:
+                label = shorter[label]
+            else:
+                at += lengths[label]
+                path[at - 1], label = label, longest[at]
+
 
 def _columns(
     count: int, single_bytes: Sequence[int], merges: Sequence[Merge]
