@@ -5,6 +5,7 @@ A suffix is named by its `sequence` and `offset`, and is earlier than another if
 All sorts break ties by that pair, so equal suffixes in any number spread over many tasks.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 
@@ -111,14 +112,20 @@ def _renamed(suffixes: DataFrame) -> DataFrame:
     """Sort by `head` and `tail`, and append to `names` one number for each distinct pair.
 
     A pair whose rows span several partitions takes its number from the last of them. That needs
-    only each partition's first row, so the broadcast has at most one row per partition.
+    only each partition's first row, which is all that is gathered and broadcast.
     """
     ordered = suffixes.orderBy("head", "tail", *SUFFIX)
     numbered = ordered.withColumn("name", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("opens", F.col("name") % (1 << ROW_BITS) == 0)
-    fields = numbered.schema.toNullable().toDDL()
-    named = scratch.table(tasks.map_partitions(numbered, _first_of_ties, fields))
-    spanning = named.where("opens").groupBy("head", "tail").agg(F.max("name").alias("shared"))
+    opens_partition = f"name % {1 << ROW_BITS} = 0"
+    named, measured = scratch.measured(
+        scratch.table,
+        tasks.map_partitions(numbered, _first_of_ties, numbered.schema.toNullable().toDDL()),
+        firsts=f"to_json(collect_set(if({opens_partition}, array(head, tail, name), null)))",
+    )
+    shared = {tuple(row[:2]): row for row in sorted(json.loads(measured["firsts"]))}
+    columns = tasks.transposed(shared.values(), 3)
+    spanning = tasks.as_batch(columns, tasks.arrow_schema("head long, tail long, shared long"))
+    spanning = suffixes.sparkSession.createDataFrame(pa.table(spanning))
     return (
         named.join(F.broadcast(spanning), ["head", "tail"], "left")
         .withColumn("names", F.array_append("names", F.coalesce("shared", "name")))
