@@ -52,6 +52,7 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
     ("kind", "disguise"),
     [
         ("email", "jo.doe [at] mail [dot] example [dot] org"),
+        ("email", "jo @ example.org"),
         ("email", "jo(AT)example.org"),
         ("email", "jo dot doe at example dot org"),
         ("email", "jo at mail.example DOT org"),

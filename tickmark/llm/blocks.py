@@ -53,7 +53,8 @@ class Parcels:
 class Blocks:
     """Keyed documents in `count` blocks. Every pass sees a block's rows in the order of their keys.
 
-    All passes belong to one query, so Spark reads the same shuffle for each.
+    All passes belong to one query, so Spark reads the same shuffle for each. Copies of a text are
+    spread by their ids; only rows equal in both id and text always share a block.
     """
 
     rows: DataFrame

@@ -21,7 +21,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Far too long for a character's number, and possibly for `int` as well.
-HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+HUGE_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
 # Elements by their part in HTML's syntax.
 INLINE = set(
@@ -92,7 +92,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            text = html.unescape(HUGE_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
         if self._open_tags["a"]:
             self._link_chars += len(text)

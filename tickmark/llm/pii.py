@@ -140,7 +140,7 @@ def _transducers() -> list[Transducer]:
     digit = "|".join(DIGIT_WORDS)
     bracketed = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?".format
     dot = rf"{bracketed('dot|[.]')}| dot "
-    at = rf"{bracketed('at|@')}| at (?=[a-z0-9.-]{{1,253}}(?:{dot})[a-z])"
+    at = rf"{bracketed('at|@')}| @ | at (?=[a-z0-9.-]{{1,253}}(?:{dot})[a-z])"
     spelled = rf"\b(?:(?:{digit})\b|plus(?= (?:[0-9]|(?:{digit})\b)) )"
     between_digits = r"(?<=\b[0-9]),? (?=[0-9]\b)"
     flags = re.ASCII | re.IGNORECASE
@@ -151,7 +151,7 @@ def _transducers() -> list[Transducer]:
             lambda match: SPELLED[match[0].lower().strip()],
             re.compile("|".join(SPELLED)),
         ),
-        Transducer(re.compile(at, flags), lambda _: "@", re.compile(r"[\[({<]|dot")),
+        Transducer(re.compile(at, flags), lambda _: "@", re.compile(r"[\[({<@]|dot")),
         Transducer(re.compile(dot, flags), lambda _: ".", re.compile(r"[\[({<]|dot")),
         Transducer(re.compile(between_digits, flags), lambda _: "", re.compile("[0-9],? [0-9]")),
     ]

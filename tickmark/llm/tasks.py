@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import Context
 from pathlib import Path
 from typing import Any
 
@@ -33,7 +34,8 @@ def prepare(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = folders.child(scratch.new_folder(spark, "code"), ARCHIVE)
+    # Executors that join later fetch it too, so it must outlast any `scratch.released` block.
+    path = folders.child(Context().run(scratch.new_folder, spark, "code"), ARCHIVE)
     folders.write_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(folders.qualified(spark, path))
 
