@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tickmark import session
 from tickmark.llm import bpe, decontamination, language_id, line_dedup, simhash
 from tickmark.llm.queries import read_table
-from tickmark.sources import scratch
+from tickmark.sources import folders, scratch
+from tickmark.sources.writers import write_dataset
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn. Each one's result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = folders.child(scratch.new_folder(spark, name), "rows")
+        with scratch.released(spark):
+            docs = write_dataset(stage(spark, docs, sf_dir), path)
     return docs
 
 
