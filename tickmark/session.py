@@ -84,12 +84,13 @@ def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
 
 
 def tuned(job: Callable) -> Callable:
-    """Run a batch job with the settings that `create` would give it, and then take them back."""
+    """Run a batch job with the settings that `create` would give it. Only `REQUIRED` stays set."""
 
     @wraps(job)
     def run(spark: SparkSession, *arguments: Any, **named: Any) -> Any:
         given = inspect.signature(job).bind(spark, *arguments, **named).arguments
         inputs = [given[name] for name in INPUTS if name in given]
+        set_defaults(spark, REQUIRED)
         with defaults(spark, DEFAULTS | sized_for(spark, inputs)):
             return job(spark, *arguments, **named)
 
