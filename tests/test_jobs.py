@@ -91,10 +91,11 @@ def test_a_job_refuses_to_write_over_or_into_its_input(spark, books):
             loading.rewrite(spark, books.gl, output)
 
 
-@pytest.mark.parametrize("partition_rows", [4_000_000, 500])
+@pytest.mark.parametrize("partition_rows, run_rows", [(4_000_000, 9999), (500, 9999), (500, 5)])
 def test_stacked_files_are_sorted_and_never_mix_chunks(
-    spark, books, tmp_path, monkeypatch, partition_rows
+    spark, books, tmp_path, monkeypatch, partition_rows, run_rows
 ):
+    monkeypatch.setattr(stacking, "MAX_RUN_ROWS", run_rows)
     monkeypatch.setattr(stacking, "MAX_PARTITION_ROWS", partition_rows)
     inputs = ["--gl", books.gl, "--tb", books.tb]
     cli.main(["stack", *inputs, "--output", str(tmp_path), "--number", "5", "--chunks", "2"])

@@ -18,6 +18,9 @@ LEDGER_ORDER = [UNIT, DOCUMENT, YEAR, LINE]
 MAX_PARTITION_ROWS = 4_000_000
 MIN_PARTITION_ROWS = 50_000
 
+# The most seed rows that are held as one list, to be copied in one piece.
+MAX_RUN_ROWS = 100_000
+
 
 def stack_ledger(seed: DataFrame, copies: int, per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """The ledger once per copy, with the copy's number as fiscal year and journal ids to match.
@@ -42,7 +45,9 @@ def stack_balance(seed: DataFrame, copies: int, per_chunk: int = COPIES_PER_CHUN
 def _copied(seed: DataFrame, year: str, order: list[str], copies: int, per_chunk: int) -> DataFrame:
     """Shuffle the seed once per chunk, and make the chunk's copies only in the receiving task.
 
-    The seed is sorted first, which leaves the copies so nearly in order that sorting them is cheap.
+    Seed rows that agree in the columns sorted before the year, like a document's lines, form a
+    run. Sorted runs that are each copied whole come out in order, so the copies need no sorting.
+    They are sorted only if some run is too long to hold.
     """
     if copies < 0 or per_chunk < 1:
         raise ValueError(f"cannot make {copies} copies in chunks of {per_chunk}")
@@ -50,7 +55,11 @@ def _copied(seed: DataFrame, year: str, order: list[str], copies: int, per_chunk
         return seed.limit(0)
     cores = seed.sparkSession.sparkContext.defaultParallelism
     chunks = math.ceil(copies / per_chunk)
-    chunk_rows = seed.count() * min(copies, per_chunk)
+    run = order[: order.index(year)]
+    seed_rows, longest_run = seed.groupBy(run).count().agg(F.sum("count"), F.max("count")).first()
+    if not seed_rows:
+        return seed
+    chunk_rows = seed_rows * min(copies, per_chunk)
     for_idle_cores = min(math.ceil(cores / chunks), chunk_rows // MIN_PARTITION_ROWS)
     parts = max(math.ceil(chunk_rows / MAX_PARTITION_ROWS), for_idle_cores, 1)
     # A small seed is read by one task, which must not be left to send it to many chunks alone.
@@ -62,12 +71,22 @@ def _copied(seed: DataFrame, year: str, order: list[str], copies: int, per_chunk
     first_copy = f"_chunk * {per_chunk}"
     numbers = f"sequence({first_copy}, least({first_copy} + {per_chunk}, {copies}) - 1)"
     partition = f"int(_chunk * {parts} + _slice div {slices // parts})"
-    return (
+    years = F.sort_array(F.transform(F.expr(numbers), year_text))
+    dealt = (
         sliced.withColumn("_chunk", F.expr(f"explode(sequence(0, {chunks - 1}))"))
-        .repartitionById(chunks * parts, F.expr(partition))
-        .sortWithinPartitions(*seed_order)
-        .withColumn("_copy", F.explode(F.expr(numbers)))
-        .withColumn(year, year_text(F.col("_copy")))
+        .withColumn("_partition", F.expr(partition))
+        .repartitionById(chunks * parts, "_partition")
+    )
+    if longest_run > MAX_RUN_ROWS:
+        copied = dealt.withColumn(year, F.explode(years))
+        return copied.select(seed.columns).sortWithinPartitions(*order)
+    others = [name for name in seed.columns if name.lower() not in order]
+    member = F.struct(*seed_order[len(run) :], *others)
+    return (
+        dealt.groupBy("_partition", "_chunk", *run)
+        .agg(F.sort_array(F.collect_list(member)).alias("_members"))
+        .sortWithinPartitions(*run)
+        .withColumn(year, F.explode(years))
+        .select(*run, year, F.inline("_members"))
         .select(seed.columns)
-        .sortWithinPartitions(*order)
     )
