@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,6)"
+PARTS = ["millions", "units", "millionths"]
 
 # The two audit thresholds: the least amount that rounds to a cent, and the most that is noise.
 HALF_CENT = Decimal("0.005")
@@ -58,9 +59,18 @@ def exact_sum(amount: str, times: str = "1") -> Column:
     return F.expr(_as_decimal(*_sums(amount, times)))
 
 
+def summed_parts(amount: str, in_cents: bool = False) -> list[Column]:
+    """Aggregates: `exact_sum` as integer `PARTS`, which add and subtract faster than decimals."""
+    parts = _sums(amount, "1")
+    if in_cents:
+        total = f"round({_as_decimal(*parts)}, 2)"
+        parts = [f"{total} div 1000000", "0L", f"bigint({total} % 1000000 * 1000000)"]
+    return [F.expr(part) for part in parts]
+
+
 def finite_sum(amount: str, times: str = "1") -> Column:
     """Aggregate: `exact_sum` as the nearest double."""
-    return F.expr(_as_double(*_sums(amount, times)))
+    return F.expr(joined_parts(*_sums(amount, times)))
 
 
 def non_finite_sum(amount: str) -> Column:
@@ -103,6 +113,16 @@ def as_doubles(*totals: str) -> list[Column]:
     return [F.expr(f"double({name}) as {name}") for name in totals]
 
 
+def joined_parts(millions: str, units: str, millionths: str) -> str:
+    """SQL text for the double nearest to the sum of these `PARTS`.
+
+    While the millionths of the whole fit a double's 53 bits, one division rounds correctly.
+    """
+    fits = f"abs({millions}) < 3e3 and abs({units}) < 3e9 and abs({millionths}) < 3e15"
+    in_binary = f"(({millions} * 1000000 + {units}) * 1000000 + {millionths}) / 1e6"
+    return f"if({fits}, {in_binary}, double({_as_decimal(millions, units, millionths)}))"
+
+
 def _is_finite(amount: str) -> str:
     return f"(abs({amount}) < double('Infinity'))"
 
@@ -145,10 +165,3 @@ def _sums(amount: str, times: str) -> list[str]:
 
 def _as_decimal(millions: str, units: str, millionths: str) -> str:
     return _as_money(f"{millions} * 1000000BD + {units} + {millionths} * 0.000001BD")
-
-
-def _as_double(millions: str, units: str, millionths: str) -> str:
-    """While the millionths of the whole fit a double's 53 bits, one division rounds correctly."""
-    fits = f"abs({millions}) < 3e3 and abs({units}) < 3e9 and abs({millionths}) < 3e15"
-    in_binary = f"(({millions} * 1000000 + {units}) * 1000000 + {millionths}) / 1e6"
-    return f"if({fits}, {in_binary}, double({_as_decimal(millions, units, millionths)}))"

@@ -13,6 +13,7 @@ from tickmark.operators.totals import FIGURES, REPORT_FIGURES
 from tickmark.sources.schemas import ACCOUNT_KEY
 
 REPORT_ORDER = ACCOUNT_KEY
+_PARTS = [*money.PARTS, "rest"]
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,12 @@ class Reconciliation:
     in_cents: bool = False
 
     def sums(self, amount: str, figure: str) -> list[Column]:
-        """The exact sum of the finite amounts, and as `<figure>_rest` that of the others."""
-        exact = money.exact_sum(amount)
+        """The exact sum of the finite amounts in `money.PARTS`, and the `rest` of the others."""
         rest = money.non_finite_sum(money.without_nan(amount) if self.nan == "skipped" else amount)
-        if self.in_cents:
-            exact = money.in_cents(exact)
+        sums = [*money.summed_parts(amount, self.in_cents), rest]
         if self.nan == "zeroes":
-            exact, rest = [F.when(~F.isnan(rest), part) for part in (exact, rest)]
-        return [exact.alias(figure), rest.alias(f"{figure}_rest")]
+            sums = [F.when(~F.isnan(rest), part) for part in sums]
+        return [each.alias(f"{figure}_{part}") for each, part in zip(sums, _PARTS)]
 
 
 COALESCED = Reconciliation()
@@ -72,8 +71,8 @@ def reconciled_accounts(ledger: DataFrame, balance: DataFrame, how: Reconciliati
     if not how.null_keys:
         sides = [side.where(all_present(ACCOUNT_KEY)) for side in sides]
 
-    rests = [f"{name}_rest" for name in FIGURES]
-    rests.append("({} + {} - {})".format(*rests))
+    terms = [[f"{name}_{part}" for part in _PARTS] for name in FIGURES]
+    terms.append(["({} + {} - {})".format(*alike) for alike in zip(*terms)])
     has_balance, has_lines = "row_count > 0", "line_count > 0"
     known_if = {
         "zero": ["true"] * 4,
@@ -81,10 +80,10 @@ def reconciled_accounts(ledger: DataFrame, balance: DataFrame, how: Reconciliati
         "unknown": [has_balance, has_lines, has_balance, f"{has_balance} and {has_lines}"],
     }
     figures = [
-        f"if({is_known}, double({name}) + {rest}, null) as {name}"
-        for name, rest, is_known in zip(REPORT_FIGURES, rests, known_if[how.missing])
+        f"if({is_known}, {money.joined_parts(*parts)} + {rest}, null) as {name}"
+        for name, (*parts, rest), is_known in zip(REPORT_FIGURES, terms, known_if[how.missing])
     ]
-    return totals.matched(*sides).selectExpr(*ACCOUNT_KEY, *figures, f"{has_balance} has_balance")
+    return totals.paired(*sides).selectExpr(*ACCOUNT_KEY, *figures, f"{has_balance} has_balance")
 
 
 def as_report(accounts: DataFrame, how: Reconciliation) -> DataFrame:

@@ -45,7 +45,14 @@ def stated(rows: DataFrame, key: Sequence[str] = ACCOUNT_KEY, how: Summing = exa
 def matched(
     ours: DataFrame, theirs: DataFrame, key: Sequence[str] = ACCOUNT_KEY, nulls_match: bool = False
 ) -> DataFrame:
-    """The keys of `posted` or `stated` totals, with 0 for what one lacks, and the `difference`."""
+    """The `paired` totals with their `difference`."""
+    return paired(ours, theirs, key, nulls_match).selectExpr("*", f"{DIFFERENCE} as difference")
+
+
+def paired(
+    ours: DataFrame, theirs: DataFrame, key: Sequence[str] = ACCOUNT_KEY, nulls_match: bool = False
+) -> DataFrame:
+    """The keys of `posted` or `stated` totals with the sums of both, 0 for what one lacks."""
     equals = "<=>" if nulls_match else "="
     same_key = " and ".join(f"ours.{name} {equals} theirs.{name}" for name in key)
     sums = [name for name in [*ours.columns, *theirs.columns] if name not in key]
@@ -56,7 +63,6 @@ def matched(
             *[f"coalesce(ours.{name}, theirs.{name}) as {name}" for name in key],
             *[f"coalesce({name}, 0) as {name}" for name in sums],
         )
-        .selectExpr("*", f"{DIFFERENCE} as difference")
     )
 
 
