@@ -17,7 +17,7 @@ from tickmark import session
 from tickmark.sources import folders, scratch
 
 # A task's working arrays are some tens of times its batch, so this is what bounds its memory.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 ARCHIVE = "tickmark.zip"
 
 # One list, numpy array or Arrow array for each field of a schema.
