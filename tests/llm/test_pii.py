@@ -58,6 +58,10 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "jo at mail.example DOT org"),
         ("email", "jо＠ехаmple．org"),
         ("email", "j\N{ZERO WIDTH SPACE}o@\N{ZERO WIDTH SPACE}example.org"),
+        ("email", "jo AT example.org"),
+        ("email", "jo_at_example_dot_org"),
+        ("email", "jo%40example.org"),
+        ("email", "jo&#64;example&#46;org"),
         ("ip", "192 dot 0 dot 2 dot 44"),
         ("ip", "192[.]0[.]2[.]44"),
         ("ip", "one nine two dot zero dot two dot four"),
@@ -65,6 +69,10 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("card", "four" + ", one" * 15),
         ("card", "4111-1111-1111-one-one-one-One"),
         ("phone", "plus one two zero two five five five zero one four three"),
+        ("phone", "plus one two oh two triple five oh one double four"),
+        ("phone", "plus un deux zéro deux cinq cinq cinq zéro un quatre trois"),
+        ("phone", "+1 202 fünf fünf fünf null eins vier drei"),
+        ("phone", "+1 dos-cero-dos 555 cero, uno, cuatro, tres"),
         ("phone", "+𝟏 (٢٠٢) 555–0143"),
     ],
 )
@@ -79,6 +87,8 @@ def test_a_disguise_is_found_at_its_place_in_the_source(kind, disguise):
     [
         "We meet at noon. The site is hosted at example.org, on the dot of two.",
         "Someone counted one, two, three; the dot com years were 1995 - 2000.",
+        "VISIT US AT EXAMPLE.ORG, or open look_at_this.txt.",
+        "Oh, un deux trois: la version 1.2.3.un est double.",
         "Привет, это обычный текст.",
     ],
 )
@@ -86,7 +96,13 @@ def test_ordinary_prose_has_no_spans(text):
     assert pii.find_spans(text) == []
 
 
-@pytest.mark.parametrize("piece", ["a", "9", "9.", "@", "a@", "+1", " at ", "one ", "(", "а"])
+def test_an_everyday_word_after_a_number_is_no_digit():
+    assert pii.find_spans("+1 202 555 0143 un jour") == [pii.Span("phone", 0, 15)]
+
+
+@pytest.mark.parametrize(
+    "piece", ["a", "9", "9.", "@", "a@", "+1", " at ", "one ", "(", "а", "double ", "un ", "_at_"]
+)
 def test_long_runs_take_linear_time(piece):
     started = time.process_time()
     pii.find_spans(piece * 100_000)

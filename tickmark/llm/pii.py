@@ -40,6 +40,21 @@ LOOK_ALIKES = str.maketrans(
 INVISIBLE = [0x00AD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF]
 DIGIT_WORDS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
 SPELLED = {word: str(digit) for digit, word in enumerate(DIGIT_WORDS)} | {"plus": "+"}
+# The French, German and Spanish digits, and what English dictation uses for zero. Some are also
+# everyday words, so they count only within a run of digit words.
+OTHER_DIGIT_WORDS = [
+    "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+    ["oh"],
+]
+DICTATED = {
+    word: str(digit)
+    for words in [DIGIT_WORDS, *OTHER_DIGIT_WORDS]
+    for digit, word in enumerate(words)
+}
+# How often the digit after one of these words is meant.
+REPEATS = {"double": 2, "triple": 3}
 
 
 class Span(NamedTuple):
@@ -109,7 +124,7 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Copies a text, but emits one character or none for each match of its pattern.
+    """Copies a text, but emits a replacement, which may be empty, for each match of its pattern.
 
     A text in whose lower-case form `cue` is not found has no match, and is not searched further.
     """
@@ -139,24 +154,34 @@ def _transducers() -> list[Transducer]:
     plain = _plain_forms()
     digit = "|".join(DIGIT_WORDS)
     bracketed = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?".format
-    dot = rf"{bracketed('dot|[.]')}| dot "
-    at = rf"{bracketed('at|@')}| @ | at (?=[a-z0-9.-]{{1,253}}(?:{dot})[a-z])"
+    dot = rf"{bracketed('dot|[.]')}| dot |_dot_|&#46;"
+    bare_at = rf"(?: at |_at_)(?=[a-z0-9.-]{{1,253}}(?:{dot})[a-z])"
+    capital_at = r"(?-i: AT (?<=[a-z0-9] AT )(?=[a-z0-9]))"
+    at = rf"{bracketed('at|@')}| @ |%40|&#64;|{bare_at}|{capital_at}"
+    dictated = rf"(?:(?:{'|'.join(REPEATS)}) )?(?:{'|'.join(DICTATED)})\b"
     spelled = rf"\b(?:(?:{digit})\b|plus(?= (?:[0-9]|(?:{digit})\b)) )"
     between_digits = r"(?<=\b[0-9]),? (?=[0-9]\b)"
     flags = re.ASCII | re.IGNORECASE
     return [
         Transducer(_any_of(plain), lambda match: plain.get(ord(match[0]), match[0])),
+        Transducer(re.compile(rf"\b{dictated}(?:(?:,? |-){dictated}){{2,}}+", flags), _dictated),
         Transducer(
             re.compile(spelled, flags),
             lambda match: SPELLED[match[0].lower().strip()],
             re.compile("|".join(SPELLED)),
         ),
-        Transducer(re.compile(at, flags), lambda _: "@", re.compile(r"[\[({<@]|dot")),
-        Transducer(re.compile(dot, flags), lambda _: ".", re.compile(r"[\[({<]|dot")),
+        Transducer(re.compile(at, flags), lambda _: "@", re.compile(r"[\[({<@%&]|dot| at ")),
+        Transducer(re.compile(dot, flags), lambda _: ".", re.compile(r"[\[({<&]|dot")),
         Transducer(re.compile(between_digits, flags), lambda _: "", re.compile("[0-9],? [0-9]")),
     ]
 
 
+def _dictated(run: re.Match) -> str:
+    words = re.split("[, -]+", run[0].lower())
+    times = [REPEATS.get(word, 1) for word in ["", *words]]
+    return "".join(DICTATED.get(word, "") * count for word, count in zip(words, times))
+
+
 def _plain_forms() -> dict[int, str]:
     """What each look-alike stands for. Wide, styled and foreign forms follow from Unicode."""
     forms = {}
