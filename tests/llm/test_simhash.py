@@ -1,4 +1,6 @@
+import math
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -79,6 +81,23 @@ def test_crowded_buckets_lose_no_link(spark, salted, monkeypatch):
     assert found == plain_components(values, close_pairs(values))
 
 
+def test_a_huge_bucket_is_split_and_keeps_its_close_pairs_together(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "CELL_SIZE", 16)
+    chance = random.Random(1)
+    # A third of the values also agree in every fifth bit, so one part has to be split again.
+    fifths = sum(1 << bit for bit in range(24, 64, 5))
+    values = [chance.getrandbits(40) << 24 | fifths * (at % 3 == 0) for at in range(1200)]
+    values += [v ^ sum(1 << bit for bit in chance.sample(range(24, 64), 4)) for v in values[:300]]
+    values = [value - 2**63 for value in values]
+    entries = spark.createDataFrame([(v, 0) for v in values], "fingerprint long, bucket long")
+    buckets = defaultdict(list)
+    for cell in simhash._cells(entries, 4).collect():
+        buckets[cell.bucket] += cell.members
+    compared = {pair for members in buckets.values() for pair in combinations(sorted(members), 2)}
+    assert compared >= set(close_pairs(sorted(values)))
+    assert len(compared) < math.comb(len(values), 2) / 20
+
+
 @pytest.mark.parametrize("count", [10, 10**10, 10**12])
 def test_close_fingerprints_agree_on_some_choice_of_blocks(count):
     masks, chance = simhash._block_masks(count, 4), random.Random(count)

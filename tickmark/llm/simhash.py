@@ -2,8 +2,11 @@
 
 A fingerprint is cut into blocks. Two that differ in at most d bits agree in all but d blocks, so
 joining on every choice of that many blocks loses no pair. (Manku, Jain and Das Sarma, "Detecting
-near-duplicates for web crawling", 2007.) Only distinct fingerprints are joined. A crowded bucket is
-cut into cells, and each pair of cells returns a spanning forest of its links instead of the links.
+near-duplicates for web crawling", 2007.) Only distinct fingerprints are joined.
+
+The same argument holds within a crowded bucket for the bits in which its members vary, so it is
+split by blocks of those for as long as that saves comparisons. What stays crowded is cut into
+cells, and each pair of cells returns a spanning forest of its links instead of the links.
 """
 
 from functools import partial
@@ -12,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmark.llm import components, documents, skew, tasks
@@ -22,6 +25,8 @@ from tickmark.sources import scratch
 BITS = 64
 SEED = 42
 CELL_SIZE = 512
+# Up to this many cells, comparing a bucket costs less than another pass to split it.
+FEW_CELLS = 16
 MAX_AGREEING_BLOCKS = 4
 
 
@@ -76,19 +81,7 @@ def links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
         for mask in _block_masks(count, max_distance)
     ]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("uses"), F.ceil(F.count("*") / CELL_SIZE).alias("cells"))
-        .where("cells > 1")
-    )
-    cells = (
-        skew.salted_join(entries, crowded, "bucket", ["fingerprint"], "left")
-        .fillna({"cells": 1})
-        .groupBy("bucket", "cells", F.pmod(F.xxhash64("fingerprint"), "cells").alias("cell"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where("cells > 1 or size(members) > 1")
-    )
-    cells = scratch.table(cells)
+    cells = scratch.table(_cells(entries, max_distance))
     pairs = cells.selectExpr("bucket", "explode(sequence(0, cell)) as cell", "members").join(
         cells.selectExpr("bucket", "cell", "members as others"), ["bucket", "cell"]
     )
@@ -133,6 +126,61 @@ def _block_masks(count: int, max_distance: int) -> list[int]:
     return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
+def _cells(entries: DataFrame, max_distance: int) -> DataFrame:
+    """The `members` of each `cell` of each `bucket`. Close members of a bucket still share one."""
+    varying = "bit_or(fingerprint) ^ bit_and(fingerprint)"
+    crowded = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("uses"), F.expr(varying).alias("varying"))
+        .withColumn("cells", F.ceil(F.col("uses") / CELL_SIZE))
+        .where("cells > 1")
+    )
+    crowded, measured = scratch.measured(scratch.table, crowded, most="coalesce(max(cells), 0)")
+
+    def joined(buckets: DataFrame, how: str) -> DataFrame:
+        return skew.salted_join(entries, buckets, "bucket", ["fingerprint"], how)
+
+    if measured["most"] <= FEW_CELLS:
+        return _dealt(joined(crowded, "left"))
+    large = crowded.where(F.col("cells") > FEW_CELLS).withColumn("masks", _masks(max_distance + 1))
+    cheaper = (
+        _parts(joined(large, "inner"))
+        .groupBy("bucket", "part")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr(f"sum(double(count) * ceil(count / {CELL_SIZE})) as work"))
+        .join(large, "bucket")
+        .where("2 * work < double(uses) * cells")
+    )
+    cheaper = scratch.table(cheaper.select("bucket", "uses", "masks"))
+    parts = _parts(joined(cheaper, "inner")).selectExpr("fingerprint", "part as bucket")
+    whole = joined(crowded.join(cheaper.drop("uses"), "bucket", "left"), "left")
+    return _dealt(whole.where("masks is null")).union(_cells(scratch.table(parts), max_distance))
+
+
+def _masks(count: int) -> Column:
+    """The bits of `varying`, dealt in turn to this many masks."""
+    bits = "filter(sequence(0, 63), bit -> getbit(varying, bit) = 1)"
+    own = f"filter({bits}, (bit, at) -> at % {count} = block)"
+    mask = f"aggregate({own}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {count - 1}), block -> {mask})")
+
+
+def _parts(entries: DataFrame) -> DataFrame:
+    """Each entry once per mask of its bucket, in the `part` that agrees with it on that mask."""
+    masked = entries.select("bucket", "fingerprint", F.explode("masks").alias("mask"))
+    return masked.withColumn("part", F.expr("xxhash64(bucket, mask, fingerprint & mask)"))
+
+
+def _dealt(entries: DataFrame) -> DataFrame:
+    return (
+        entries.fillna({"cells": 1})
+        .groupBy("bucket", "cells", F.pmod(F.xxhash64("fingerprint"), "cells").alias("cell"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .where("cells > 1 or size(members) > 1")
+    )
+
+
 def _verified(batch: pa.RecordBatch, max_distance: int) -> tasks.Columns:
     edges = [np.empty((2, 0), np.int64)]
     for members, others in zip(batch["members"], batch["others"]):
