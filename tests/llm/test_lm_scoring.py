@@ -12,13 +12,13 @@ from tickmark.llm import arrays, lm_scoring, queries
 from tickmark.llm.attention import Network
 from tickmark.llm.subword_model import SubwordModel
 
-TINY = Network(stride=3, overlap=2, width=4, hidden=5, inputs=7, classes=6, batch_windows=2)
+TINY = Network(stride=3, overlap=2, width=4, hidden=5, classes=4, members=3, batch_windows=2)
 
 
 def random_case(lengths):
     chance = np.random.default_rng(1)
-    weights = chance.normal(0, 0.6, len(TINY.initial_weights(np.ones(TINY.classes))))
-    inputs, targets = [chance.integers(0, top, sum(lengths)) for top in (TINY.inputs, TINY.classes)]
+    weights = chance.normal(0, 0.6, len(TINY.initial_weights(np.ones(TINY.symbols))))
+    inputs, targets = chance.integers(0, TINY.symbols, (2, sum(lengths)))
     return weights, inputs, targets, arrays.offsets_of(lengths)
 
 
@@ -28,8 +28,9 @@ def plain_log_probability(weights, seen, target):
     attention = np.exp(keys @ layers["query"] @ keys[-1] + layers["distance"][: len(seen)][::-1])
     attended = attention @ keys / attention.sum()
     hidden = np.maximum(layers["token"] @ keys[-1] + layers["context"] @ attended, 0)
-    scores = layers["output"] @ [1, *hidden[1:]]
-    return scores[target] - np.log(np.exp(scores).sum())
+    classes, members = [np.exp(layers[name] @ [1, *hidden[1:]]) for name in ("class", "member")]
+    chances = classes[:, None] / classes.sum() * members / members.sum(axis=1, keepdims=True)
+    return np.log(chances.ravel()[target])
 
 
 def assert_base_scores(found, rows, is_held_out):
@@ -69,11 +70,20 @@ def test_the_gradient_matches_finite_differences():
         assert TINY.gradient(weights, batch) == pytest.approx(np.sum(slopes, 1) / 2e-6, abs=1e-6)
 
 
-def test_the_subwords_of_each_class_share_it_fully():
+def test_the_subwords_of_each_symbol_share_it_fully():
     chance = np.random.default_rng(1)
     model = SubwordModel.untrained(TINY, chance.zipf(1.5, 200) - 1.0, chance.permutation(200))
-    shares = np.bincount(model.classes, np.exp(model.log_shares))
-    assert shares[shares > 0] == pytest.approx(1, abs=1e-5) and model.symbols.max() < TINY.inputs
+    shares = np.bincount(model.symbols, np.exp(model.log_shares))
+    assert shares[shares > 0] == pytest.approx(1, abs=1e-5) and model.symbols.max() < TINY.symbols
+
+
+def test_the_next_subword_has_a_proper_distribution_whatever_the_weights():
+    chance = np.random.default_rng(1)
+    model = SubwordModel.untrained(TINY, chance.zipf(1.5, 200) - 1.0, chance.permutation(200))
+    texts = model.symbols[np.column_stack([np.tile([7, 90, 3, 150], (200, 1)), np.arange(200)])]
+    batches = TINY.batches(texts[:, :-1].ravel(), texts[:, 1:].ravel(), np.arange(0, 801, 4))
+    logs = np.concatenate([TINY.log_probabilities(random_case([])[0], batch) for batch in batches])
+    assert np.exp(logs[3::4] + model.log_shares).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_query_counts_exactly_and_beats_subword_counts(spark, data_dir, tokenizer_file):

@@ -1,12 +1,15 @@
 """A small causal self-attention model: one head with relative positions, then a hidden layer.
 
 Activations have a column per token, so that numpy's loops run along the long axis. With one head,
-the key and value projections fold into the `query` and `context` matrices.
+the key and value projections fold into the `query` and `context` matrices. The next symbol is
+predicted in two small steps, its class and then the member of that class, in place of one large
+softmax. (Goodman, "Classes for fast maximum entropy training", 2001.)
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +30,51 @@ class Batch(NamedTuple):
     opens_text: np.ndarray
 
 
+class _Choice(NamedTuple):
+    """A softmax down each column, and the flat places of the right answers."""
+
+    odds: np.ndarray
+    totals: np.ndarray
+    picks: np.ndarray
+
+    @classmethod
+    def of(cls, scores: np.ndarray, answers: np.ndarray) -> "_Choice":
+        odds, count = _exp(scores), np.intp(len(answers))
+        return cls(odds, odds.sum(axis=0), answers * count + np.arange(count))
+
+    def logs(self) -> np.ndarray:
+        return np.log(self.odds.take(self.picks) / self.totals)
+
+    def slopes(self, real: np.ndarray) -> np.ndarray:
+        """The gradient of the real columns' negative `logs` by their scores. Uses up the odds."""
+        slopes = np.multiply(self.odds, real / self.totals, out=self.odds)
+        slopes.ravel()[self.picks] -= real
+        return slopes
+
+
+class _ByClass(NamedTuple):
+    """The `order` that sorts tokens by target class, the way `back`, and each class's run."""
+
+    order: np.ndarray
+    back: np.ndarray
+    runs: list[slice]
+
+    @classmethod
+    def of(cls, classes: np.ndarray, count: int) -> "_ByClass":
+        order = np.argsort(classes.astype(np.min_scalar_type(count)), kind="stable")
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        bounds = arrays.offsets_of(np.bincount(classes, minlength=count)).tolist()
+        return cls(order, back, [slice(*run) for run in pairwise(bounds)])
+
+    def times(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Multiply the sorted columns of each class by that class's matrix."""
+        product = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+        for matrix, run in zip(matrices, self.runs):
+            np.matmul(matrix, columns[:, run], out=product[:, run])
+        return product
+
+
 class _Activations(NamedTuple):
     tokens: np.ndarray
     keys: np.ndarray
@@ -34,14 +82,15 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-    picks: np.ndarray
+    by_class: _ByClass
+    sorted_hidden: np.ndarray
+    class_choice: _Choice
+    member_choice: _Choice
 
 
 @dataclass(frozen=True)
 class Network:
-    """The model's shape. It reads one of `inputs` symbols at a time and predicts one of `classes`.
+    """The model's shape. It reads and predicts symbols, numbered `class * members + member`.
 
     A window holds `overlap + stride` tokens and predicts at its last `stride` places only. Windows
     start a stride apart, so each token is predicted once. The weights are one flat vector.
@@ -51,22 +100,28 @@ class Network:
     overlap: int = 4
     width: int = 8
     hidden: int = 16
-    inputs: int = 1024
-    classes: int = 16
+    classes: int = 32
+    members: int = 32
     batch_windows: int = 340
 
     def __post_init__(self) -> None:
-        if not (0 < self.overlap <= self.stride and self.classes <= self.inputs):
-            raise ValueError("overlap must be from 1 to stride, and classes at most inputs")
+        if not 0 < self.overlap <= self.stride:
+            raise ValueError("overlap must be from 1 to stride")
+
+    @property
+    def symbols(self) -> int:
+        return self.classes * self.members
 
-    def initial_weights(self, class_shares: np.ndarray) -> np.ndarray:
-        """Weights that predict these shares whatever the context."""
+    def initial_weights(self, shares: np.ndarray) -> np.ndarray:
+        """Weights that predict these shares of the symbols whatever the context."""
         size = sum(np.prod(shape) for shape in self._shapes.values())
         weights = np.random.default_rng(0).normal(0, self.width**-0.5, size).astype(np.float32)
         layers = self._layers(weights)
         layers["distance"][:] = -np.log1p(np.arange(self.overlap + self.stride))
-        layers["output"][:] = 0
-        layers["output"][:, 0] = np.log(np.maximum(class_shares, np.exp(-MAX_SCORE)))
+        shares = np.maximum(shares, np.exp(-MAX_SCORE)).reshape(self.classes, self.members)
+        layers["class"][:] = layers["member"][:] = 0
+        layers["class"][:, 0] = np.log(shares.sum(axis=1))
+        layers["member"][..., 0] = np.log(shares / shares.sum(axis=1, keepdims=True))
         return weights
 
     def batches(
@@ -93,19 +148,23 @@ class Network:
     def log_probabilities(self, weights: np.ndarray, batch: Batch) -> np.ndarray:
         """The natural logarithm of each real target's probability."""
         state = self._forward(self._layers(weights), batch)
-        return np.log(state.odds.take(state.picks) / state.totals)[batch.real]
+        logs = state.class_choice.logs() + state.member_choice.logs()[state.by_class.back]
+        return logs[batch.real]
 
     def gradient(self, weights: np.ndarray, batch: Batch) -> np.ndarray:
         """The gradient of the summed negative `log_probabilities`."""
         layers, slopes = self._layers(weights), {}
         state = self._forward(layers, batch)
-        by_window = self._by_window
-
-        d_scores = state.odds
-        d_scores *= batch.real / state.totals
-        d_scores.ravel()[state.picks] -= batch.real
-        slopes["output"] = d_scores @ state.hidden.T
-        d_hidden = layers["output"].T @ d_scores
+        by_window, by_class = self._by_window, state.by_class
+
+        d_classes = state.class_choice.slopes(batch.real)
+        d_members = state.member_choice.slopes(batch.real[by_class.order])
+        slopes["class"] = d_classes @ state.hidden.T
+        slopes["member"] = np.array(
+            [d_members[:, run] @ state.sorted_hidden[:, run].T for run in by_class.runs]
+        )
+        d_hidden = by_class.times(layers["member"].mT, d_members).take(by_class.back, axis=1)
+        d_hidden += layers["class"].T @ d_classes
         d_hidden *= state.hidden > 0
         d_hidden[0] = 0
         slopes["token"] = d_hidden @ state.tokens
@@ -128,7 +187,7 @@ class Network:
         strides[:-1, -self.overlap :] += d_keys[1:, : self.overlap]
         d_embedded = np.concatenate([d_keys[0, : self.overlap], d_tokens])
         symbols = batch.inputs.astype(np.intp)
-        by_symbol = [np.bincount(symbols, column, self.inputs) for column in d_embedded.T]
+        by_symbol = [np.bincount(symbols, column, self.symbols) for column in d_embedded.T]
         slopes["embedding"] = np.stack(by_symbol, axis=1)
         return np.concatenate([slopes[name].ravel() for name in layers], dtype=weights.dtype)
 
@@ -149,12 +208,19 @@ class Network:
         hidden = layers["token"] @ tokens.T
         hidden += layers["context"] @ attended
         hidden.clip(0, np.inf, out=hidden)
-        # A constant unit gives the output layer its bias.
+        # A constant unit gives the output layers their bias.
         hidden[0] = 1
-        odds = _exp(layers["output"] @ hidden)
-        picks = batch.targets * np.intp(len(tokens)) + np.arange(len(tokens))
-        totals = odds.sum(axis=0)
-        return _Activations(tokens, keys, queries, attention, attended, hidden, odds, totals, picks)
+
+        classes, members = np.divmod(batch.targets, self.members)
+        by_class = _ByClass.of(classes, self.classes)
+        sorted_hidden = hidden.take(by_class.order, axis=1)
+        choices = (
+            _Choice.of(layers["class"] @ hidden, classes),
+            _Choice.of(by_class.times(layers["member"], sorted_hidden), members[by_class.order]),
+        )
+        return _Activations(
+            tokens, keys, queries, attention, attended, hidden, by_class, sorted_hidden, *choices
+        )
 
     def _per_window(self, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Multiply the columns of each window's tokens by that window's matrix."""
@@ -172,12 +238,13 @@ class Network:
     @cached_property
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         return {
-            "embedding": (self.inputs, self.width),
+            "embedding": (self.symbols, self.width),
             "query": (self.width, self.width),
             "distance": (self.overlap + self.stride,),
             "token": (self.hidden, self.width),
             "context": (self.hidden, self.width),
-            "output": (self.classes, self.hidden),
+            "class": (self.classes, self.hidden),
+            "member": (self.classes, self.members, self.hidden),
         }
 
     @cached_property

@@ -1,8 +1,8 @@
 """Training the attention network on a table of subword ids, and scoring with it.
 
-A subword's probability is that of its class given the context, times its share of the class. The
-classes are runs of subwords in spelling order that occur about equally often. This is a proper
-distribution over the whole vocabulary, without a softmax over all of it.
+The network's classes are runs of subwords in spelling order. The most frequent subwords each have a
+symbol of their own. The rare ones of a class share its last symbol, and divide that symbol's
+probability by their counts. This is a proper distribution over the whole vocabulary.
 
 Training is one pass over all training rows, in several parts. In each part every task trains its
 own copy of the weights on its rows, and Spark averages the copies.
@@ -20,7 +20,7 @@ from tickmark.llm import arrays, tasks
 from tickmark.llm.attention import Adam, Batch, Network
 
 # The percentage of the rows in each part, and its learning rate. Copies drift apart fastest early.
-SCHEDULE = [(8, 0.02), (17, 0.02), (30, 0.01), (45, 0.004)]
+SCHEDULE = [(8, 0.06), (17, 0.06), (30, 0.03), (45, 0.012)]
 SMOOTHING = 0.01
 # Weights are averaged as multiples of this, so that the order of addition does not matter.
 WEIGHT_UNIT = 2.0**-16
@@ -28,7 +28,7 @@ WEIGHT_UNIT = 2.0**-16
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A network with its weights, and for each id its input symbol, class and share of the class.
+    """A network with its weights, and for each id its symbol and its share of that symbol.
 
     A text is given as packed ids of `id_type`. It ends with the highest id, which marks the end.
     """
@@ -36,21 +36,20 @@ class SubwordModel:
     network: Network
     weights: np.ndarray
     symbols: np.ndarray
-    classes: np.ndarray
     log_shares: np.ndarray
 
     @classmethod
     def untrained(cls, network: Network, counts: np.ndarray, order: np.ndarray) -> "SubwordModel":
         """The unigram model of these counts by id. `order` lists the ids by spelling."""
         shares = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
-        classes = np.empty(len(counts), np.int32)
-        classes[order] = (np.cumsum(shares[order]) - shares[order] / 2) * network.classes
-        class_shares = np.bincount(classes, shares, network.classes)
-        # The most frequent subwords have their own input symbols, the others that of their class.
-        own_symbols = np.argsort(np.argsort(-counts, kind="stable")) + network.classes
-        symbols = np.where(own_symbols < network.inputs, own_symbols, classes).astype(np.int32)
-        log_shares = np.log(shares / class_shares[classes]).astype(np.float32)
-        return cls(network, network.initial_weights(class_shares), symbols, classes, log_shares)
+        own = network.members - 1
+        is_frequent = np.argsort(np.argsort(-counts[order], kind="stable")) < network.classes * own
+        classes, members = np.divmod(np.maximum(np.cumsum(is_frequent) - 1, 0), own)
+        symbols = np.empty(len(counts), np.int32)
+        symbols[order] = classes * network.members + np.where(is_frequent, members, own)
+        symbol_shares = np.bincount(symbols, shares, network.symbols)
+        log_shares = np.log(shares / symbol_shares[symbols]).astype(np.float32)
+        return cls(network, network.initial_weights(symbol_shares), symbols, log_shares)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The base-10 logarithm of each text's probability."""
@@ -85,7 +84,8 @@ class SubwordModel:
 
     def _batches(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[Batch]:
         """Since every text ends with the end mark, that is also what the next text starts from."""
-        return self.network.batches(np.roll(self.symbols[ids], 1), self.classes[ids], offsets)
+        symbols = self.symbols[ids]
+        return self.network.batches(np.roll(symbols, 1), symbols, offsets)
 
 
 def fit(texts: DataFrame, order: np.ndarray, network: Network) -> SubwordModel:
