@@ -76,6 +76,19 @@ def test_the_subwords_of_each_class_share_it_fully():
     assert shares[shares > 0] == pytest.approx(1, abs=1e-5) and model.symbols.max() < TINY.inputs
 
 
+def test_pair_counts_move_shares_only_within_a_class():
+    chance = np.random.default_rng(1)
+    ids = chance.zipf(1.2, 5000) % 200
+    network = Network(inputs=30, classes=4)
+    model = SubwordModel.untrained(network, np.bincount(ids), chance.permutation(200))
+    model = model.with_pairs(np.bincount(model.pairs(np.sort(ids)), minlength=30 * 30))
+    lifts = model.log_lifts.reshape(30, 30)
+    assert lifts[model.symbols[1], model.symbols[1]] > 0
+    for after_one in lifts:
+        shares = np.exp(model.log_shares + after_one[model.symbols])
+        assert np.bincount(model.classes, shares) == pytest.approx(1, abs=1e-5)
+
+
 def test_the_query_counts_exactly_and_beats_subword_counts(spark, data_dir, tokenizer_file):
     folder = str(data_dir / "sf0.01")
     rows = read(folder, "documents", "doc_id", "text")

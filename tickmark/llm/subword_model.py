@@ -1,14 +1,15 @@
 """Training the attention network on a table of subword ids, and scoring with it.
 
-A subword's probability is that of its class given the context, times its share of the class. The
-classes are runs of subwords in spelling order that occur about equally often. This is a proper
-distribution over the whole vocabulary, without a softmax over all of it.
+A subword's probability is that of its class, which the network predicts from the context, times its
+counted share of that class after the subword before it. The classes are runs of subwords in
+spelling order that occur about equally often. This is a proper distribution over the whole
+vocabulary, without a softmax over all of it.
 
 Training is one pass over all training rows, in several parts. In each part every task trains its
 own copy of the weights on its rows, and Spark averages the copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,8 +21,10 @@ from tickmark.llm import arrays, tasks
 from tickmark.llm.attention import Adam, Batch, Network
 
 # The percentage of the rows in each part, and its learning rate. Copies drift apart fastest early.
-SCHEDULE = [(8, 0.02), (17, 0.02), (30, 0.01), (45, 0.004)]
+SCHEDULE = [(8, 0.06), (17, 0.06), (30, 0.03), (45, 0.012)]
 SMOOTHING = 0.01
+# A class's overall shares weigh as much as this many of its subwords seen after a given symbol.
+PRIOR_PAIRS = 10
 # Weights are averaged as multiples of this, so that the order of addition does not matter.
 WEIGHT_UNIT = 2.0**-16
 
@@ -30,6 +33,7 @@ WEIGHT_UNIT = 2.0**-16
 class SubwordModel:
     """A network with its weights, and for each id its input symbol, class and share of the class.
 
+    `log_lifts` says for each pair of symbols how the first changes the share of the second.
     A text is given as packed ids of `id_type`. It ends with the highest id, which marks the end.
     """
 
@@ -38,6 +42,7 @@ class SubwordModel:
     symbols: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    log_lifts: np.ndarray
 
     @classmethod
     def untrained(cls, network: Network, counts: np.ndarray, order: np.ndarray) -> "SubwordModel":
@@ -50,14 +55,33 @@ class SubwordModel:
         own_symbols = np.argsort(np.argsort(-counts, kind="stable")) + network.classes
         symbols = np.where(own_symbols < network.inputs, own_symbols, classes).astype(np.int32)
         log_shares = np.log(shares / class_shares[classes]).astype(np.float32)
-        return cls(network, network.initial_weights(class_shares), symbols, classes, log_shares)
+        log_lifts = np.zeros(network.inputs**2, np.float32)
+        weights = network.initial_weights(class_shares)
+        return cls(network, weights, symbols, classes, log_shares, log_lifts)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The base-10 logarithm of each text's probability."""
         ids, offsets = unpack(texts, len(self.symbols))
         batches = self._batches(ids, offsets)
         logs = np.concatenate([self.network.log_probabilities(self.weights, b) for b in batches])
-        return arrays.row_sums(logs + self.log_shares[ids], offsets, np.float64) / np.log(10)
+        logs += self.log_shares[ids] + self.log_lifts.take(self.pairs(ids))
+        return arrays.row_sums(logs, offsets, np.float64) / np.log(10)
+
+    def pairs(self, ids: np.ndarray) -> np.ndarray:
+        """For each id of some whole texts, the number of the pair of symbols that ends with it."""
+        symbols = self.symbols[ids]
+        return np.roll(symbols, 1) * self.network.inputs + symbols
+
+    def with_pairs(self, counts: np.ndarray) -> "SubwordModel":
+        """The model whose shares follow these counts of `pairs`. Each class's still add up to 1."""
+        size = self.network.inputs
+        counts = counts.reshape(size, size)
+        shares = np.bincount(self.symbols, np.exp(self.log_shares), size)
+        classes = np.zeros(size, np.intp)
+        classes[self.symbols] = self.classes
+        in_class = (counts @ np.eye(self.network.classes)[classes])[:, classes]
+        lifts = (counts / np.where(shares > 0, shares, 1) + PRIOR_PAIRS) / (in_class + PRIOR_PAIRS)
+        return replace(self, log_lifts=np.log(lifts).astype(np.float32).ravel())
 
     def trained_on(self, texts: DataFrame, rate: float) -> "SubwordModel":
         """The average, weighted by their steps, of the copies that the partitions train."""
@@ -89,22 +113,13 @@ class SubwordModel:
 
 
 def fit(texts: DataFrame, order: np.ndarray, network: Network) -> SubwordModel:
-    """Count the subwords of all rows' `ids` and train on all rows, in parts by their `doc`."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-        found = np.zeros(len(order), np.int64)
-        for batch in batches:
-            found += np.bincount(unpack(batch["ids"], len(order))[0], minlength=len(order))
-        yield np.flatnonzero(found), found[found > 0]
-
-    partial_counts = tasks.map_partitions(texts.select("ids"), count, "id long, count long")
-    totals = partial_counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.bincount(totals["id"].to_numpy(), totals["count"].to_numpy(), len(order))
+    """Count the subwords and pairs of all rows' `ids`, and train on all rows in parts by `doc`."""
+    counts = _counted(texts, len(order), lambda ids: ids, len(order))
     model, done = SubwordModel.untrained(network, counts, order), 0
     for percent, rate in SCHEDULE:
         in_part = F.pmod(F.xxhash64("doc"), F.lit(100)).between(done, done + percent - 1)
         model, done = model.trained_on(texts.where(in_part), rate), done + percent
-    return model
+    return model.with_pairs(_counted(texts, len(order), model.pairs, network.inputs**2))
 
 
 def id_type(id_count: int) -> np.dtype:
@@ -120,3 +135,19 @@ def pack(ids: np.ndarray, offsets: np.ndarray, id_count: int) -> pa.Array:
 def unpack(texts: pa.Array, id_count: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flat_bytes(texts)
     return data.view(id_type(id_count)).astype(np.intp), offsets // id_type(id_count).itemsize
+
+
+def _counted(
+    texts: DataFrame, id_count: int, cells: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """How many of all rows' ids fall into each cell of a table of a fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        found = np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(found, cells(unpack(batch["ids"], id_count)[0]), 1)
+        yield np.flatnonzero(found), found[found > 0]
+
+    partial_counts = tasks.map_partitions(texts.select("ids"), count, "cell int, count long")
+    totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), size)
