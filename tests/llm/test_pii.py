@@ -1,5 +1,6 @@
 """All addresses and numbers here are made up for the tests."""
 
+import random
 import re
 import time
 
@@ -96,6 +97,21 @@ def test_ordinary_prose_has_no_spans(text):
     assert pii.find_spans(text) == []
 
 
+DISGUISE_PIECES = [
+    *" ,-.+1а＠𝟏",
+    *["one", "Two", "PLUS ", "zéro", "fünf", "double ", "oh ", "un ", "jo", "org", "555 0143"],
+    *[" at ", " AT ", "_at_", "(at)", "%40", " dot ", "[.]", "&#46;"],
+]
+
+
+def test_cues_pass_over_no_text_that_a_transducer_would_change():
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(DISGUISE_PIECES, k=8)) for _ in range(20_000)]
+    for transducer in pii._transducers():
+        changed = {row for row, text in enumerate(texts) if transducer.apply(text)[1].edits}
+        assert changed and changed <= set(transducer.cued(texts))
+
+
 def test_an_everyday_word_after_a_number_is_no_digit():
     assert pii.find_spans("+1 202 555 0143 un jour") == [pii.Span("phone", 0, 15)]
 

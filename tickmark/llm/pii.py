@@ -14,6 +14,7 @@ from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +76,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     has no spans. Repeated rows and null ids each get their row, and other columns are ignored.
     """
     texts = documents.texts(docs)
-    return tasks.map_column(
-        texts, "text", lambda batch: [[find_spans(text) for text in batch.to_pylist()]], SPANS
-    )
+    return tasks.map_column(texts, "text", lambda batch: [spans_of(batch.to_pylist())], SPANS)
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -85,26 +84,27 @@ def redact(docs: DataFrame) -> DataFrame:
     tasks.prepare(docs.sparkSession)
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text) for text in texts.to_pylist()], pa.string())
+    def redacted(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        return pa.array(map(_redacted, texts, spans_of(texts)), pa.string())
 
     return docs.withColumn("text", F.when(F.isnotnull("text"), redacted(documents.text())))
 
 
 def find_spans(text: str) -> list[Span]:
     """The plain and the disguised identifiers of one text."""
-    spans = set(_detect(text))
-    alignments = []
+    return spans_of([text])[0]
+
+
+def spans_of(texts: list[str]) -> list[list[Span]]:
+    """`find_spans` for a batch, which passes through each transducer together."""
+    normal_forms, alignments = list(texts), [[] for _ in texts]
     for transducer in _transducers():
-        text, alignment = transducer.apply(text)
-        if alignment.edits:
-            alignments.append(alignment)
-    for kind, start, end, _ in _detect(text) if alignments else []:
-        for alignment in reversed(alignments):
-            start, end = alignment.source_of(start)[0], alignment.source_of(end - 1)[1]
-        if Span(kind, start, end) not in spans:
-            spans.add(Span(kind, start, end, disguised=True))
-    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
+        for row in transducer.cued(normal_forms):
+            normal_forms[row], alignment = transducer.apply(normal_forms[row])
+            if alignment.edits:
+                alignments[row].append(alignment)
+    return list(map(_source_spans, texts, normal_forms, alignments))
 
 
 @dataclass(frozen=True)
@@ -126,16 +126,20 @@ class Alignment:
 class Transducer:
     """Copies a text, but emits a replacement, which may be empty, for each match of its pattern.
 
-    A text in whose lower-case form `cue` is not found has no match, and is not searched further.
+    `cue` is a looser pattern without look-arounds, found in every text that has a match. Arrow
+    seeks it with a finite automaton, many times faster than `pattern` can be sought.
     """
 
     pattern: re.Pattern
     emit: Callable[[re.Match], str]
-    cue: re.Pattern | None = None
+    cue: str
+
+    def cued(self, texts: list[str]) -> list[int]:
+        """The places of the texts that `apply` may change."""
+        found = pc.match_substring_regex(pa.array(texts, pa.string()), self.cue, ignore_case=True)
+        return pc.indices_nonzero(found).to_pylist()
 
     def apply(self, text: str) -> tuple[str, Alignment]:
-        if self.cue and not self.cue.search(text.lower()):
-            return text, Alignment([])
         edits, shift = [], 0
 
         def edit(match: re.Match) -> str:
@@ -157,22 +161,26 @@ def _transducers() -> list[Transducer]:
     dot = rf"{bracketed('dot|[.]')}| dot |_dot_|&#46;"
     bare_at = rf"(?: at |_at_)(?=[a-z0-9.-]{{1,253}}(?:{dot})[a-z])"
     capital_at = r"(?-i: AT (?<=[a-z0-9] AT )(?=[a-z0-9]))"
-    at = rf"{bracketed('at|@')}| @ |%40|&#64;|{bare_at}|{capital_at}"
+    signs = rf"{bracketed('at|@')}| @ |%40|&#64;"
+    at = f"{signs}|{bare_at}|{capital_at}"
     dictated = rf"(?:(?:{'|'.join(REPEATS)}) )?(?:{'|'.join(DICTATED)})\b"
     spelled = rf"\b(?:(?:{digit})\b|plus(?= (?:[0-9]|(?:{digit})\b)) )"
     between_digits = r"(?<=\b[0-9]),? (?=[0-9]\b)"
+    dictation = rf"\b{dictated}(?:(?:,? |-){dictated}){{2,}}"
+    at_cue = rf"{signs}|(?: at |_at_)[a-z0-9.-]+(?:{dot})|(?-i: AT )"
+    look_alike = _any_of(plain)
     flags = re.ASCII | re.IGNORECASE
     return [
-        Transducer(_any_of(plain), lambda match: plain.get(ord(match[0]), match[0])),
-        Transducer(re.compile(rf"\b{dictated}(?:(?:,? |-){dictated}){{2,}}+", flags), _dictated),
+        Transducer(re.compile(look_alike), lambda match: match[0].translate(plain), look_alike),
+        Transducer(re.compile(f"{dictation}+", flags), _dictated, dictation),
         Transducer(
             re.compile(spelled, flags),
             lambda match: SPELLED[match[0].lower().strip()],
-            re.compile("|".join(SPELLED)),
+            rf"\b(?:(?:{digit})\b|plus [0-9])",
         ),
-        Transducer(re.compile(at, flags), lambda _: "@", re.compile(r"[\[({<@%&]|dot| at ")),
-        Transducer(re.compile(dot, flags), lambda _: ".", re.compile(r"[\[({<&]|dot")),
-        Transducer(re.compile(between_digits, flags), lambda _: "", re.compile("[0-9],? [0-9]")),
+        Transducer(re.compile(at, flags), lambda _: "@", at_cue),
+        Transducer(re.compile(dot, flags), lambda _: ".", dot),
+        Transducer(re.compile(between_digits, flags), lambda _: "", r"\b[0-9],? [0-9]\b"),
     ]
 
 
@@ -194,10 +202,20 @@ def _plain_forms() -> dict[int, str]:
     return forms | listed | dict.fromkeys(INVISIBLE, "")
 
 
-def _any_of(points: dict[int, str]) -> re.Pattern:
+def _any_of(points: dict[int, str]) -> str:
     """Matches these characters and all beyond 16 bits, for which a single range is far quicker."""
     narrow = "".join(chr(point) for point in points if point <= 0xFFFF)
-    return re.compile(f"[{narrow}\U00010000-\U0001ffff]")
+    return f"(?-i:[{narrow}\U00010000-\U0001ffff])"
+
+
+def _source_spans(text: str, normal_form: str, alignments: list[Alignment]) -> list[Span]:
+    spans = set(_detect(text))
+    for kind, start, end, _ in _detect(normal_form) if alignments else []:
+        for alignment in reversed(alignments):
+            start, end = alignment.source_of(start)[0], alignment.source_of(end - 1)[1]
+        if Span(kind, start, end) not in spans:
+            spans.add(Span(kind, start, end, disguised=True))
+    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span))
 
 
 def _detect(text: str) -> Iterator[Span]:
@@ -229,9 +247,9 @@ def _is_phone(found: str) -> bool:
     return 9 <= sum(map(str.isdigit, found)) <= 15
 
 
-def _redacted(text: str) -> str:
+def _redacted(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
-    for kind, start, end, _ in sorted(find_spans(text), key=lambda span: span.start):
+    for kind, start, end, _ in sorted(spans, key=lambda span: span.start):
         if start >= done:
             parts += [text[done:start], f"<{kind}>"]
         done = max(done, end)
