@@ -1,6 +1,8 @@
 import random
+import string
 from os.path import commonprefix
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, prose, with_odd_rows
@@ -26,14 +28,14 @@ def longest_earlier(sequences):
     return found
 
 
-def expected_rows(docs, min_lines=1, min_chars=30):
+def expected_rows(docs, min_lines=1, min_chars=1):
     rows = docs.select(*documents.key(), "doc_id", "text").collect()
     distinct = sorted(set(rows))
     texts = [row.text.split("\n") if row.text else [] for row in distinct]
     for row, lines, matches in zip(distinct, texts, longest_earlier(texts)):
         removed, runs = set(), []
         for at, length in enumerate(matches):
-            chars = sum(len(line.strip(" ")) for line in lines[at : at + length])
+            chars = sum(len(line.strip(string.whitespace)) for line in lines[at : at + length])
             if length >= min_lines and chars >= min_chars and at + length - 1 not in removed:
                 runs.append((at, length))
                 removed.update(range(at, at + length))
@@ -62,13 +64,25 @@ def test_the_suffix_array_and_its_matches_agree_with_brute_force(spark):
     )
 
 
-def test_odd_rows_match_brute_force(spark, salted):
+@pytest.mark.parametrize("least", [{}, {"min_chars": 30}])
+def test_odd_rows_match_brute_force(spark, salted, least):
     chance = random.Random(2)
     stock = ["Yes.", "No.", "", "ten letters", *[prose(seed, 8) for seed in range(4)]]
     texts = ["\n".join([prose(-at, 9), *chance.choices(stock, k=6)]) for at in range(10, 40)]
     texts += ["again and again\n" * 30, "\n".join(prose(100, 3000).split()), prose(101, 30_000)]
     docs = frame(spark, with_odd_rows(texts))
-    assert bag(line_dedup.repeated_lines(docs)) == bag(expected_rows(docs))
+    assert bag(line_dedup.repeated_lines(docs, **least)) == bag(expected_rows(docs, **least))
+
+
+def test_repeated_lines_go_however_short_and_paragraph_breaks_stay(spark):
+    # The documents and their notice are made up for the test.
+    text = "a{0}\nAll rights reserved.\nb{0}\n\nc{0}\n*\nd{0}\n\t\r\ne{0}"
+    left = "a2\nb2\n\nc2\nd2\n\t\r\ne2"
+    docs = frame(spark, [(1, text.format(1)), (2, text.format(2))])
+    expected = [(1, 9, 0, [], text.format(1)), (2, 9, 2, [(1, 1), (5, 1)], left)]
+    assert bag(line_dedup.repeated_lines(docs)) == bag(expected)
+    kept = line_dedup.remove_repeated_lines(docs).select("doc_id", "text")
+    assert bag(kept) == bag([(1, text.format(1)), (2, left)])
 
 
 def test_short_repeats_stay_and_emptied_documents_go(spark):

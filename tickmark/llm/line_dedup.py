@@ -11,14 +11,17 @@ from tickmark.llm import documents, skew, suffix_array
 from tickmark.llm.documents import KEY
 from tickmark.sources import scratch
 
+BLANKS = " \t\r\f\v"
 
-def repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30) -> DataFrame:
+
+def repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Per row `doc_id`, `n_lines`, `n_removed`, the deleted `runs` and the `text` that is left.
 
     Lines end at line feeds and are compared exactly. A run is deleted if the same lines in the same
     order start earlier, in this document or one with a smaller id, and if at its fullest it has
-    `min_lines` lines and `min_chars` characters. So a short line that recurs by chance stays, but
-    goes as part of a copied passage. Each run has its `first_line`, from 0, and its `n_lines`.
+    `min_lines` lines and `min_chars` characters, not counting white space around its lines. By
+    default that is every run with any text: blank lines go only as part of a copied passage. Each
+    run has its `first_line`, from 0, and its `n_lines`.
 
     A null or empty text has no lines and stays as it is. Rows equal in id and text are one document
     and get the same result, rows that share only the id are ordered by a hash of their texts, and a
@@ -34,7 +37,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30) ->
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """The rows with all their columns and the text that `repeated_lines` leaves.
 
     A row goes if deleting its runs leaves only white space. Null and empty texts lose nothing, and
@@ -67,10 +70,11 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     `symbols` are their lines' ids, and `ends` a running count of characters around each line.
     """
     digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+    chars = F.length(F.btrim("line", F.lit(BLANKS)))
     lines = scratch.table(
         docs.select(*documents.key(), F.split(F.nullif("text", F.lit("")), "\n").alias("lines"))
         .select(*KEY, F.posexplode("lines").alias("number", "line"))
-        .select(*KEY, "number", digest.alias("digest"), F.length(F.trim("line")).alias("chars"))
+        .select(*KEY, "number", digest.alias("digest"), chars.alias("chars"))
     )
     line_ids = (
         lines.groupBy("digest.high", "digest.low")
