@@ -65,6 +65,24 @@ def test_odd_rows_and_hosts_of_copies_keep_their_text(spark):
     assert not extracted(spark, [])
 
 
+def test_copies_of_an_article_keep_the_elements_that_only_they_have(spark, salted):
+    elements = ["<blockquote>so true</blockquote>", "<h2>so true</h2>", "<ul><li>so<li>true</ul>"]
+    cases = []
+    for host, element in enumerate(elements):
+        for at in range(12):
+            is_copy = at < 4
+            seed = 0 if is_copy else at
+            # The first host's copies are exact, and the others' differ in their date.
+            date = f"day {at if host else seed}"
+            title, body = prose(seed, 5), prose(100 + seed, 60)
+            plea = "<div class=x>Tell a friend.</div>" * (at % 2)
+            source = f"""<div class=a>The Example</div><div class=b>{prose(200 + at, 20)}</div>
+                <article><h1>{title}</h1><p>{date}<p>{body}</p>{element * is_copy}{plea}"""
+            text = " ".join([title, date, body, *["so true"] * is_copy])
+            cases.append((at, f"//{host}.example/{at}", source, text))
+    assert extracted(spark, [case[:3] for case in cases]) == bag((*c[:2], c[3]) for c in cases)
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [

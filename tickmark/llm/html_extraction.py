@@ -40,26 +40,33 @@ SUMS = ["pages", "occurrences", "vector", "prose", "link_chars"]
 
 @dataclass(frozen=True)
 class Template:
-    """The tokens of a host's `fixed` texts and `link_lists`, and its slots' mean `prose`."""
+    """The tokens of a host's `fixed` texts and `link_lists`, and its slots' mean `prose`.
+
+    The `optional` texts are fixed, but only on some pages. The `recurring` ones are frequent data.
+    """
 
     fixed: frozenset[int] = frozenset()
     link_lists: frozenset[int] = frozenset()
     prose: dict[int, float] = field(default_factory=dict)
+    optional: frozenset[int] = frozenset()
+    recurring: frozenset[int] = frozenset()
 
     def to_json(self) -> str:
-        return json.dumps([sorted(self.fixed), sorted(self.link_lists), sorted(self.prose.items())])
+        parts = self.fixed, self.link_lists, self.prose.items(), self.optional, self.recurring
+        return json.dumps([sorted(part) for part in parts])
 
     @classmethod
     @lru_cache(maxsize=256)
     def from_json(cls, text: str | None) -> "Template":
-        fixed, link_lists, prose = json.loads(text) if text else ([], [], [])
-        return cls(frozenset(fixed), frozenset(link_lists), dict(prose))
+        fixed, link_lists, prose, *texts = json.loads(text) if text else ([], [], [])
+        return cls(frozenset(fixed), frozenset(link_lists), dict(prose), *map(frozenset, texts))
 
 
 def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
     """Per row of `page_id`, `url` and `html`, the first two and the article's `text`.
 
     A class belongs to a template if `min_pages` pages and `min_share` of the host's pages have it.
+    Its text is not taken for the template's if those pages are all copies of one article.
     A page without a template, as on a host with fewer pages or a null url, is its own evidence.
     Whatever a page itself marks as a menu, advert, comment or the like is left out as well. Blocks
     are decoded, trimmed and joined by single spaces. Null or empty html gives an empty text.
@@ -84,16 +91,18 @@ def extract_articles(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     return tasks.map_column(rows, "page", extract, "text string")
 
 
-def deduce_template(tokens: list[dict]) -> Template:
+def deduce_template(tokens: list[dict], copied: frozenset[int] = frozenset()) -> Template:
     """Group a host's frequent tokens into classes, and nest the valid ones from the root down.
 
     A class is valid if it has tags, and all of its outermost tags lie within one valid class. Its
-    texts are fixed if they lie within its tags; texts that merely occur together are data.
+    texts are fixed if they lie within its tags; texts that merely occur together are data. So are
+    the `copied` texts, which only the copies of one article have.
     """
     below = defaultdict(list)
     for token in tokens:
         token["class"] = token["pages"], token["occurrences"], token["vector"]
-        below[token["parent"]].append(token)
+        if token["token"] not in copied:
+            below[token["parent"]].append(token)
     sizes = Counter(token["class"] for token in tokens if not token["is_text"])
 
     fixed, link_lists, prose, enclosing = set(), set(), {}, {}
@@ -116,11 +125,19 @@ def deduce_template(tokens: list[dict]) -> Template:
     all_prose = sum(token["prose"] for token in tokens if not token["is_text"])
     if sum(t["prose"] for t in tokens if t["token"] in fixed) > MAX_FIXED_SHARE * all_prose:
         return Template()
-    return Template(frozenset(fixed), frozenset(link_lists), prose)
+    total = max((token["pages"] for token in tokens), default=0)
+    texts = {token["token"]: token["pages"] for token in tokens if token["is_text"]}
+    optional = frozenset(token for token in fixed if texts[token] < total)
+    recurring = frozenset(texts) - fixed
+    return Template(frozenset(fixed), frozenset(link_lists), prose, optional, recurring)
 
 
 def article(page: Page, template: Template) -> str:
     """The text in the slots of the page's main part, and a headline that stands before that."""
+    return " ".join(block.text for block in _article_blocks(page, template))
+
+
+def _article_blocks(page: Page, template: Template) -> list[Block]:
     blocks = [block for block in _unmarked(page) if block.token not in template.fixed]
     prose, link_chars = Counter(), Counter()
     for block in blocks:
@@ -138,7 +155,7 @@ def article(page: Page, template: Template) -> str:
     kept = [at for at, block in enumerate(blocks) if block.path in slots]
     if kept and not any(path.tag == "h1" for path in slots):
         kept[:0] = [at for at in range(kept[0]) if blocks[at].path.tag == "h1"][-1:]
-    return " ".join(blocks[at].text for at in kept)
+    return [blocks[at] for at in kept]
 
 
 def _templates(rows: DataFrame, min_pages: int, min_share: float) -> DataFrame:
@@ -155,17 +172,60 @@ def _templates(rows: DataFrame, min_pages: int, min_share: float) -> DataFrame:
         .where(F.col("pages") >= min_pages)
     )
     hosts = tokens.groupBy("host").agg(F.max("pages").alias("total"), F.count("*").alias("uses"))
-    frequent = (
+    frequent = scratch.table(
         skew.salted_join(tokens, hosts, "host", ["token"])
         .where(F.col("pages") >= min_share * F.col("total"))
         .groupBy("host", F.col("total").alias("uses"))
         .agg(F.sort_array(F.collect_list(F.struct(*tokens.columns))).alias("tokens"))
     )
 
-    def deduce(lists: pa.Array) -> tasks.Columns:
-        return [[deduce_template(found.as_py()).to_json() for found in lists]]
+    def deduce(batch: pa.StructArray) -> tasks.Columns:
+        pairs = ((found["tokens"].as_py(), found["copied"].as_py() or []) for found in batch)
+        return [[deduce_template(found, frozenset(copied)).to_json() for found, copied in pairs]]
+
+    evidence = frequent.join(_copied_texts(rows, frequent), "host", "left")
+    evidence = evidence.select("host", "uses", F.struct("tokens", "copied").alias("found"))
+    return tasks.map_column(evidence, "found", deduce, "template string")
+
+
+def _copied_texts(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per host the texts that look fixed but are `copied`: all their pages have the same article.
+
+    The articles are read by a draft of the template, on the hosts whose draft has optional texts.
+    """
+
+    def draft(lists: pa.Array) -> tasks.Columns:
+        templates = (deduce_template(found.as_py()) for found in lists)
+        return [[template.to_json() if template.optional else None for template in templates]]
+
+    drafts = tasks.map_column(frequent, "tokens", draft, "draft string").where("draft is not null")
+    pages = skew.salted_join(rows, drafts, "host", ["page_id", "url"])
+    fields = "host long, token long, article long"
+    return (
+        tasks.map_batches(pages.select("host", "html", "draft"), _articles_by_text, fields)
+        .groupBy("host", "token")
+        .agg((F.min("article") == F.max("article")).alias("is_copied"))
+        .where("is_copied")
+        .groupBy("host")
+        .agg(F.collect_list("token").alias("copied"))
+    )
+
+
+def _articles_by_text(batch: pa.RecordBatch) -> tasks.Columns:
+    """The host and token of each optional text, with a hash of each article that it comes with.
 
-    return tasks.map_column(frequent, "tokens", deduce, "template string")
+    An article of nearly all recurring text is named by that text, so copies may differ in a date.
+    """
+    found = set()
+    for host, html, draft in zip(*[column.to_pylist() for column in batch.columns]):
+        page, template = Page(html), Template.from_json(draft)
+        blocks = _article_blocks(page, template)
+        shared = [block for block in blocks if block.token in template.recurring]
+        if sum(len(b.text) for b in shared) > MAX_FIXED_SHARE * sum(len(b.text) for b in blocks):
+            blocks = shared
+        name = hash(tuple(block.token for block in blocks))
+        found.update((host, b.token, name) for b in page.blocks if b.token in template.optional)
+    return tasks.transposed(found, 3)
 
 
 def _counted_tokens(batch: pa.RecordBatch) -> tasks.Columns:
