@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, prose, read, with_odd_rows, words_of
-from tickmark.llm import arrays, lm_scoring, queries
+from tickmark.llm import arrays, lm_scoring, queries, subword_model
 from tickmark.llm.attention import Network
 from tickmark.llm.subword_model import SubwordModel
 
@@ -22,6 +23,18 @@ def random_case(lengths):
     return weights, inputs, targets, arrays.offsets_of(lengths)
 
 
+def random_model(id_count):
+    chance = np.random.default_rng(1)
+    counts, order = chance.zipf(2, id_count) - 1.0, chance.permutation(id_count)
+    model = SubwordModel.untrained(replace(TINY, inputs=None), counts, order)
+    return replace(model, weights=model.weights + chance.normal(0, 0.4, len(model.weights)))
+
+
+def packed(texts, id_count):
+    offsets = arrays.offsets_of([len(text) for text in texts])
+    return subword_model.pack(np.concatenate(texts), offsets, id_count)
+
+
 def plain_log_probability(weights, seen, target):
     layers = TINY._layers(weights)
     keys = layers["embedding"][seen]
@@ -89,6 +102,42 @@ def test_pair_counts_move_shares_only_within_a_class():
         assert np.bincount(model.classes, shares) == pytest.approx(1, abs=1e-5)
 
 
+def test_the_network_gives_a_distribution_over_the_whole_vocabulary():
+    model = random_model(60)
+    texts = subword_model.unpack(packed([[7, 31, last] for last in range(60)], 60), 60)
+    logs = [model.network.log_probabilities(model.weights, b) for b in model._batches(*texts)]
+    assert np.exp(np.concatenate(logs)[2::4]).sum() == pytest.approx(1)
+
+
+def test_the_gradient_of_whole_subwords_matches_finite_differences():
+    model = random_model(30)
+    network, weights = model.network, model.weights
+    texts = packed([[3, 17, 3, 3, 8, 21, 17, 0], [5], [28, 11, 11]], 30)
+    for batch in model._batches(*subword_model.unpack(texts, 30)):
+        slopes = [
+            network.log_probabilities(weights - d, batch).sum()
+            - network.log_probabilities(weights + d, batch).sum()
+            for d in 1e-6 * np.eye(len(weights))
+        ]
+        assert network.gradient(weights, batch) == pytest.approx(np.divide(slopes, 2e-6), abs=1e-6)
+
+
+def test_every_subword_is_read_as_itself():
+    model = SubwordModel.untrained(Network(), np.ones(70_000), np.arange(70_000))
+    assert len(set(model.symbols)) == model.network.inputs == 70_000
+
+
+def test_earlier_context_decides_between_subwords_of_one_class(spark, monkeypatch):
+    monkeypatch.setattr(subword_model, "MIN_COPY_TOKENS", 10_000)
+    monkeypatch.setattr(subword_model, "COPY_TOKENS", 10_000)
+    seen, swapped = [[0, 2, 2, 3], [1, 2, 2, 4]], [[0, 2, 2, 4], [1, 2, 2, 3]]
+    rows = list(enumerate(packed(seen * 10_000, 6).to_pylist()))
+    texts = spark.createDataFrame(rows, "doc long, ids binary")
+    model = subword_model.fit(texts, np.arange(6), Network(classes=1, batch_windows=16))
+    assert model.scores(packed(seen, 6)) == pytest.approx(math.log10(0.5), abs=0.1)
+    assert model.scores(packed(swapped, 6)).max() < -2
+
+
 def test_the_query_counts_exactly_and_beats_subword_counts(spark, data_dir, tokenizer_file):
     folder = str(data_dir / "sf0.01")
     rows = read(folder, "documents", "doc_id", "text")
