@@ -135,6 +135,18 @@ def test_rewritten_files_keep_their_size_however_tightly_the_input_is_packed(
     assert 50_000 < max(path.stat().st_size for path in tmp_path.glob("out/*/part-*")) < 150_000
 
 
+def test_a_ledger_that_compresses_well_is_sorted_in_ranges_that_fit_in_memory(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loading, "SORT_BYTES", 500_000, raising=False)
+    lines = [Line._make([*Line()[:7], f"{n * 7 % 3000:01000}"]) for n in range(3000)]
+    tables.write(tmp_path / "gl" / "lines.parquet", "general_ledger", lines)
+    assert_rows(loading.rewrite(spark, f"{tmp_path}/gl", f"{tmp_path}/out"), lines)
+    files = files_of(tmp_path / "out" / loading.LEDGER)
+    assert max(sum(len(line[7]) for line in file) for file in files) < 1.5 * loading.SORT_BYTES
+    assert_ordered(files, 7, 3)
+
+
 def test_the_entry_tests_write_ordered_lines_and_a_count_per_test(spark, books, tmp_path):
     chart = books.path("chart_of_accounts")
     selected = extracts.journal_entry_tests(spark, books.gl, chart, str(tmp_path)).collect()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickmark import session
 from tickmark.operators import quality
+from tickmark.operators.joins import row_bytes
 from tickmark.operators.ordering import sort_rows
 from tickmark.sources import folders, footers, readers, schemas, scratch
 from tickmark.sources.writers import write_dataset
@@ -24,6 +25,9 @@ QUARANTINE = "quarantine.parquet"
 FILE_BYTES = 64_000_000
 MAX_OVERSHOOT = 1.5
 MIN_FILE_BYTES = 1 << 20
+# The memory that the rows of one range take while a task sorts them. Ledgers compress tenfold and
+# more, so the size of a file is no bound on that.
+SORT_BYTES = 192 << 20
 # About so many rows are written on trial, to learn how much room a row takes.
 TRIAL_ROWS = 200_000
 
@@ -87,18 +91,23 @@ def rewrite(spark: SparkSession, gl: str, output: str, file_bytes: int = FILE_BY
     path = folders.target(spark, output, LEDGER, [gl])
     ledger = readers.read_ledger(spark, gl)
     count = ledger.count()
-    row_bytes = _written_row_bytes(ledger.sample(TRIAL_ROWS / max(count, TRIAL_ROWS), seed=0))
-    size = math.ceil(count * row_bytes)
+    on_disk, in_memory = _row_sizes(ledger.sample(TRIAL_ROWS / max(count, TRIAL_ROWS), seed=0))
+    size = math.ceil(count * on_disk)
     for_idle_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
-    files = max(math.ceil(size / file_bytes), for_idle_cores, 1)
-    most_rows = math.ceil(MAX_OVERSHOOT * file_bytes / row_bytes)
+    for_memory = math.ceil(count * in_memory / SORT_BYTES)
+    files = max(math.ceil(size / file_bytes), for_memory, for_idle_cores, 1)
+    most_rows = math.ceil(MAX_OVERSHOOT * file_bytes / on_disk)
     return write_dataset(sort_rows(ledger, schemas.ADDRESS, files), path, most_rows)
 
 
-def _written_row_bytes(trial: DataFrame) -> float:
-    """Scattered rows compress worse than neighbours, so this errs towards smaller files."""
+def _row_sizes(trial: DataFrame) -> tuple[float, float]:
+    """The mean bytes of a row in a file, and in memory.
+
+    Scattered rows compress worse than neighbours, so this errs towards smaller files.
+    """
     spark = trial.sparkSession
     with scratch.released(spark):
         path = folders.child(scratch.new_folder(spark, "trial"), "rows")
         written = write_dataset(trial.repartition(1).sortWithinPartitions(*schemas.ADDRESS), path)
-        return folders.size_in_bytes(spark, path) / max(written.count(), 1)
+        count, in_memory = written.selectExpr("count(*)", f"avg({row_bytes(written)})").first()
+        return folders.size_in_bytes(spark, path) / max(count, 1), in_memory or 0
