@@ -1,6 +1,7 @@
 """The joins and running figures give plain Spark's rows, and spread a hot key over many tasks."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tickmark import session
-from tickmark.operators import joins, ordering
+from tickmark.operators import flows, joins, ordering
 from tickmark.operators.joins import Groups, blocked_join
 from tickmark.plans import analytics
 
@@ -147,6 +148,20 @@ def test_the_monetary_unit_sample_shuffles_the_lines_once(spark, odd_books, caps
     assert not any("from_json" in line or "ExistingRDD" in line for line in plan)
 
 
+def test_journals_are_netted_in_more_tasks_as_the_ledger_grows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(flows, "LINES_PER_TASK", 100, raising=False)
+    ledger = spark.range(4000).selectExpr(
+        "string(id div 2) as gl_journal_id",
+        "if(id % 2 = 0, 'cash', 'sales') as gl_account_number",
+        "if(id % 2 = 0, 5D, -5D) as gl_local_amount",
+    )
+    pairs = flows.account_pair_flows(ledger)
+    pairs.explain()
+    [tasks] = re.findall(r"hashpartitioning\(gl_journal_id#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) >= 40
+    assert_rows(pairs, [("cash", "sales", 2000, 10_000.0)])
+
+
 def test_pairing_off_leaves_the_surplus_of_the_longer_side(spark, as_if_large):
     members = [("g", True, n) for n in range(300)] + [("g", False, -n) for n in range(200)]
     random.Random(5).shuffle(members)
