@@ -1,9 +1,11 @@
+import itertools
 import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -127,6 +129,34 @@ def test_every_subword_is_read_as_itself():
     assert len(set(model.symbols)) == model.network.inputs == 70_000
 
 
+def test_layers_multiply_a_long_batch_in_slabs():
+    sizes = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            inputs = [x.view(np.ndarray) if isinstance(x, Watched) else x for x in inputs]
+            if ufunc is np.matmul:
+                sizes.extend(size for x in inputs for size in x.shape[-2:])
+            return getattr(ufunc, method)(*inputs, **options)
+
+    model = SubwordModel.untrained(Network(), np.ones(500), np.arange(500))
+    batch = next(model._batches(*subword_model.unpack(packed([np.arange(4000) % 499], 500), 500)))
+    model.network.slopes(model.weights.view(Watched), batch)
+    assert max(sizes) < 1000 < len(batch.targets)
+
+
+def test_long_and_short_batches_give_the_same_scores_and_gradient():
+    model, chance = random_model(60), np.random.default_rng(2)
+    texts = packed([chance.integers(0, 59, length) for length in (700, 1, 1500, 2, 300)], 60)
+    found = []
+    for windows in (7, 384):
+        sized = replace(model, network=replace(model.network, batch_windows=windows))
+        batches = sized._batches(*subword_model.unpack(texts, 60))
+        gradient = sum(sized.network.gradient(sized.weights, batch) for batch in batches)
+        found.append(np.append(sized.scores(texts), gradient))
+    assert found[1] == pytest.approx(found[0], rel=1e-9, abs=1e-9)
+
+
 def test_earlier_context_decides_between_subwords_of_one_class(spark, monkeypatch):
     monkeypatch.setattr(subword_model, "MIN_COPY_TOKENS", 10_000)
     monkeypatch.setattr(subword_model, "COPY_TOKENS", 10_000)
@@ -153,6 +183,15 @@ def test_the_query_counts_exactly_and_beats_subword_counts(spark, data_dir, toke
     assert 0.95 * unigram < sum(row.score for row in held_out) < 0.5 * unigram
 
 
+def test_any_white_space_between_words_reads_as_one_space():
+    pieces = [b"", b" ", b"\t\n\v\f\r", b"Ab", "\x1c\xa0Ä".encode()]
+    texts = [b"".join(parts) for parts in itertools.product(pieces, repeat=3)]
+    words = lm_scoring._Words.of(pa.table({"text": texts}), shards=3)
+    expected = [b"".join(b" " + word for word in text.lower().split()) for text in texts]
+    assert words.texts.to_pylist() == expected
+    assert np.diff(words.offsets).tolist() == [len(text.split()) for text in texts]
+
+
 def test_odd_rows_are_counted_and_equal_texts_score_alike(spark):
     rows = with_odd_rows([prose(1, 30), prose(2, 40), prose(3, 50), prose(4, 50_000)])
     found = lm_scoring.score(frame(spark, rows), F.col("doc_id") % 3 == 2).collect()
